@@ -26,7 +26,7 @@ def _hash(seed: int, field: str, key) -> Column:
 
 def draw_unit(seed: int, field: str, key) -> Column:
     """Uniform double in [0, 1)."""
-    return F.bitwise_and(_hash(seed, field, key), F.lit(_MASK53)).cast("double") / float(1 << 53)
+    return _hash(seed, field, key).bitwiseAND(F.lit(_MASK53)).cast("double") / float(1 << 53)
 
 
 def draw_int(seed: int, field: str, key, low: int, high: int) -> Column:

@@ -8,6 +8,7 @@ same definition of clean sessions, facts and marts serves every result.
 from __future__ import annotations
 
 
+import os
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from voltlake.plans import features as feat
 from voltlake.plans import models, quality, recommend, reports, warehouse
 from voltlake.plans.layers import Layers
-from voltlake.session import scratch_path
+from voltlake.session import scratch_path, use_utc
 from voltlake.sources.schemas import OPERATIONAL_KEYS
 
 # ------------------------------------------------------------------ stage
@@ -318,3 +319,275 @@ def network_overview(spark: SparkSession, root: str, state: str = "CA") -> DataF
     return reports.network_overview(summary, recommend.recommend_stations(snap, req))
 
 
+
+
+# --------------------------------------------------------------- retrieval
+
+
+def _stop_words(spark: SparkSession, stop_words):
+    from voltlake.plans import retrieval
+
+    return retrieval.default_stop_words(spark) if stop_words is None else list(stop_words)
+
+
+def build_corpus(spark: SparkSession, root: str, procedures: DataFrame | None = None) -> DataFrame:
+    from voltlake.plans import retrieval
+
+    L = Layers(spark, root)
+    return retrieval.build_corpus(L.raw.maintenance_notes, L.raw.maintenance_tickets, procedures)
+
+
+def _index(spark: SparkSession, root: str, procedures=None, stop_words=None):
+    from voltlake.plans import retrieval
+
+    corpus = build_corpus(spark, root, procedures)
+    vocab, postings = retrieval.tfidf_index(corpus, _stop_words(spark, stop_words))
+    return corpus, vocab, postings
+
+
+def build_maintenance_index(spark: SparkSession, root: str, procedures=None, stop_words=None) -> DataFrame:
+    return _index(spark, root, procedures, stop_words)[2]
+
+
+def corpus_stats(spark: SparkSession, root: str) -> DataFrame:
+    from voltlake.plans import retrieval
+
+    return retrieval.corpus_stats(build_corpus(spark, root))
+
+
+def retrieve_maintenance_documents(spark: SparkSession, root: str, questions: DataFrame, stop_words=None) -> DataFrame:
+    """Top documents for a table of (query_id, text, top_k) questions."""
+    from voltlake.plans import retrieval
+
+    sw = _stop_words(spark, stop_words)
+    corpus, vocab, postings = _index(spark, root, None, sw)
+    hits = retrieval.retrieve_documents(questions, corpus, vocab, postings, sw)
+    return hits.drop("content")
+
+
+def _hits(spark, root, questions, stop_words=None):
+    from voltlake.plans import retrieval
+
+    sw = _stop_words(spark, stop_words)
+    corpus, vocab, postings = _index(spark, root, None, sw)
+    return retrieval.retrieve_documents(questions, corpus, vocab, postings, sw)
+
+
+def answer_maintenance_questions(spark: SparkSession, root: str, questions: DataFrame) -> DataFrame:
+    from voltlake.plans import retrieval
+
+    return retrieval.extractive_answers(questions, _hits(spark, root, questions))
+
+
+def grounding_context(spark: SparkSession, root: str, questions: DataFrame) -> DataFrame:
+    from voltlake.plans import retrieval
+
+    return retrieval.grounding_context(questions, _hits(spark, root, questions))
+
+
+# -------------------------------------------------------------- generation
+
+GENERATION_SEED = 42
+
+
+def augment_stations(spark: SparkSession, root: str, seed: int = GENERATION_SEED) -> DataFrame:
+    from voltlake.plans import generate
+
+    return generate.augment_stations(Layers(spark, root).stage_stations, seed)
+
+
+def generate_users(spark: SparkSession, root: str, seed: int = GENERATION_SEED) -> DataFrame:
+    from voltlake.plans import generate
+
+    return generate.generate_users(Layers(spark, root).raw.site_profiles, seed)
+
+
+def generate_vehicles(spark: SparkSession, root: str, seed: int = GENERATION_SEED) -> DataFrame:
+    from voltlake.plans import generate
+
+    return generate.generate_vehicles(Layers(spark, root).raw.drivers, seed)
+
+
+def generate_sessions(spark: SparkSession, root: str, seed: int = GENERATION_SEED) -> DataFrame:
+    from voltlake.plans import generate
+
+    L = Layers(spark, root)
+    return generate.generate_sessions(L.raw.site_profiles, L.raw.drivers, L.raw.vehicles, seed)
+
+
+def generate_telemetry(spark: SparkSession, root: str, seed: int = GENERATION_SEED) -> DataFrame:
+    from voltlake.plans import generate
+
+    return generate.generate_telemetry(Layers(spark, root).clean_sessions, seed)
+
+
+def generate_queue_events(spark: SparkSession, root: str, seed: int = GENERATION_SEED) -> DataFrame:
+    from voltlake.plans import generate
+
+    return generate.generate_queue_events(Layers(spark, root).clean_sessions, seed)
+
+
+def generate_failures(spark: SparkSession, root: str, seed: int = GENERATION_SEED) -> DataFrame:
+    from voltlake.plans import generate
+
+    L = Layers(spark, root)
+    return generate.generate_failures(L.raw.site_profiles, L.clean_sessions, seed)
+
+
+def generate_tickets(spark: SparkSession, root: str, seed: int = GENERATION_SEED) -> DataFrame:
+    from voltlake.plans import generate
+
+    L = Layers(spark, root)
+    return generate.generate_tickets(L.raw.site_profiles, L.raw.failure_events, seed)
+
+
+def generate_notes(spark: SparkSession, root: str, seed: int = GENERATION_SEED) -> DataFrame:
+    from voltlake.plans import generate
+
+    L = Layers(spark, root)
+    return generate.generate_notes(L.raw.maintenance_tickets, L.raw.failure_events, seed)
+
+
+def generation_manifest(spark: SparkSession, root: str, seed: int = GENERATION_SEED) -> DataFrame:
+    from voltlake.plans import generate
+
+    r = Layers(spark, root).raw
+    tables = {
+        "stations": r.site_profiles, "users": r.drivers, "vehicles": r.vehicles, "sessions": r.charge_sessions,
+        "telemetry_events": r.telemetry_events, "queue_events": r.queue_events, "failure_events": r.failure_events,
+        "maintenance_tickets": r.maintenance_tickets, "maintenance_notes": r.maintenance_notes,
+    }
+    return generate.generation_manifest(r.station_feed, tables, seed)
+
+
+# ----------------------------------------------------------------- history
+
+
+def merge_grid_history(spark: SparkSession, root: str) -> DataFrame:
+    from voltlake.plans import history
+
+    return history.merge_grid_history(Layers(spark, root).raw.grid_feed)
+
+
+def merge_weather_history(spark: SparkSession, root: str) -> DataFrame:
+    from voltlake.plans import history
+
+    return history.merge_weather_history(Layers(spark, root).raw.weather_feed)
+
+
+def state_daily_demand_history(spark: SparkSession, root: str) -> DataFrame:
+    from voltlake.plans import history
+
+    L = Layers(spark, root)
+    return history.state_daily_demand_history(
+        L.sessions, L.registry, history.merge_weather_history(L.raw.weather_feed), history.merge_grid_history(L.raw.grid_feed)
+    )
+
+
+# ------------------------------------------------------------- approximate
+
+
+def approx_session_duration_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    from voltlake.plans import approx
+
+    return approx.session_quantiles(Layers(spark, root).sessions)
+
+
+def approx_daily_active_drivers(spark: SparkSession, root: str) -> DataFrame:
+    from voltlake.plans import approx
+
+    L = Layers(spark, root)
+    return approx.daily_active_drivers(L.sessions, L.registry)
+
+
+# --------------------------------------------------------- land and build
+
+
+def land_feed_snapshot(spark: SparkSession, root: str, landing_root: str | None = None) -> DataFrame:
+    """Lands all three feeds per source and snapshot, then summarises what was landed."""
+    from voltlake.sources import landing
+    from voltlake.sources.schemas import TABLES
+    from pyspark.sql.types import StringType, StructField, StructType
+
+    L = Layers(spark, root)
+    landing_root = landing_root or scratch_path(spark, "landing")
+    for table, source in landing.FEED_SOURCES.items():
+        landing.land_snapshots(getattr(L.raw, table), landing_root, source)
+    parts = []
+    for table, source in landing.FEED_SOURCES.items():
+        schema = StructType(list(TABLES[table].fields) + [StructField("landed_source", StringType())])
+        back = landing.read_landed(spark, landing_root, source, schema)
+        parts.append(back.groupBy(F.lit(source).alias("source"), "snapshot_id").agg(
+            F.count(F.lit(1)).cast("long").alias("row_count"), F.min("fetched_at").alias("first_fetched_at")
+        ))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def build_warehouse(spark: SparkSession, root: str, out_base: str | None = None) -> DataFrame:
+    from voltlake.plans import build
+
+    return build.build_warehouse(spark, root, out_base or scratch_path(spark, "warehouse"))
+
+
+def export_bi_bundle(spark: SparkSession, root: str, export_root: str | None = None, prefix: str = "") -> DataFrame:
+    """Refreshes the recommendation snapshot, then exports six CSV files."""
+    from voltlake.plans import build
+
+    L, preds, snap = _snapshot(spark, root)
+    snap_path = scratch_path(spark, "recommendation-snapshot")
+    snap.write.mode("overwrite").parquet(snap_path)
+    tables = {
+        "station_daily_metrics": L.station_daily(),
+        "state_daily_demand": L.state_daily,
+        "station_health": L.health,
+        "station_day_features": L.station_day_features,
+        "failure_predictions": preds,
+        "recommendation_snapshot": spark.read.parquet(snap_path),
+    }
+    return build.export_bi_bundle(spark, tables, export_root or scratch_path(spark, "bi-export"), prefix)
+
+
+def incremental_station_daily_refresh(spark: SparkSession, root: str, batches: list[tuple[str, DataFrame]], store_root: str | None = None) -> DataFrame:
+    """Applies session batches in order to a station-day store; returns the final mart."""
+    from voltlake.plans.incremental import StationDailyStore
+
+    L = Layers(spark, root)
+    store = StationDailyStore(spark, store_root or scratch_path(spark, "station-daily"), L.registry, L.queue, L.failures)
+    for batch_id, batch in batches:
+        store.apply(batch, batch_id)
+    return store.current()
+
+
+# --------------------------------------------------------------- streaming
+
+
+def stream_station_daily_metrics(spark: SparkSession, root: str, source_folder: str | None = None, glob: str | None = "charge_sessions.parquet", work: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Runs the station-day stream over the session files until caught up; returns the mart."""
+    from voltlake.plans.incremental import StationDailyStore
+    from voltlake.streaming.jobs import station_daily_stream
+
+    L = Layers(spark, root)
+    work = work or scratch_path(spark, "stream-station-daily")
+    store = StationDailyStore(spark, os.path.join(work, "store"), L.registry, L.queue, L.failures)
+    station_daily_stream(spark, source_folder or root, store, os.path.join(work, "checkpoint"), glob, max_files)
+    return store.current()
+
+
+def stream_telemetry_station_health(spark: SparkSession, root: str, source_folder: str | None = None, glob: str | None = "telemetry_events.parquet", work: str | None = None, max_files: int | None = None) -> DataFrame:
+    from voltlake.streaming.jobs import KeyedTable, telemetry_health_stream
+
+    use_utc(spark)
+    work = work or scratch_path(spark, "stream-telemetry")
+    table = KeyedTable(spark, os.path.join(work, "table"), ["station_id"])
+    telemetry_health_stream(spark, source_folder or root, table, os.path.join(work, "checkpoint"), glob, max_files)
+    return table.latest()
+
+
+def stream_queue_pressure_hourly(spark: SparkSession, root: str, source_folder: str | None = None, glob: str | None = "queue_events.parquet", work: str | None = None, max_files: int | None = None) -> DataFrame:
+    from voltlake.streaming.jobs import KeyedTable, queue_pressure_stream
+
+    use_utc(spark)
+    work = work or scratch_path(spark, "stream-queue")
+    table = KeyedTable(spark, os.path.join(work, "table"), ["station_id", "window_start"])
+    queue_pressure_stream(spark, source_folder or root, table, os.path.join(work, "checkpoint"), glob, max_files)
+    return table.latest()
