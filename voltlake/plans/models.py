@@ -36,7 +36,11 @@ def feature_plan(train: DataFrame, candidates: list[str], categorical=CATEGORICA
 
 
 def preprocessing_stages(usable: list[str], fills: dict, categorical=CATEGORICAL, output: str = "features"):
-    """Stages that impute, one-hot encode categories and assemble the vector."""
+    """Stages that impute, one-hot encode categories and assemble the vector.
+
+    The indexer puts unseen categories in an extra last bucket, which the
+    encoder drops, so an unseen category encodes as all zeros.
+    """
     exprs = []
     for c in usable:
         kind, value = fills[c]
@@ -56,7 +60,6 @@ def preprocessing_stages(usable: list[str], fills: dict, categorical=CATEGORICAL
         stages.append(
             OneHotEncoder(
                 inputCols=[f"{c}__idx" for c in cats], outputCols=[f"{c}__ohe" for c in cats], dropLast=True,
-                handleInvalid="keep",
             )
         )
     inputs = [f"{c}__ohe" for c in cats] + [f"{c}__filled" for c in nums]
