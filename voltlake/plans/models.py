@@ -78,6 +78,18 @@ def feature_vectors(model: PipelineModel, df: DataFrame, keep: list[str]) -> Dat
 # --------------------------------------------------------------- failure
 
 
+ROWS_PER_TRAINING_PARTITION = 500_000
+
+
+def training_partitions(n_rows: int) -> int:
+    """Partitions for a cached training set: one per half-million rows.
+
+    Iterative solvers run one distributed pass per iteration; on small inputs
+    the per-task overhead dominates, on large ones the work spreads out.
+    """
+    return max(1, -(-n_rows // ROWS_PER_TRAINING_PARTITION))
+
+
 def class_weights(train: DataFrame, label: str) -> DataFrame:
     """Weight n / (2 x class count) per row, as a column ``_weight``."""
     g = train.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col(label) == 1).alias("pos")).first()
@@ -101,9 +113,8 @@ def train_failure_model(rows: DataFrame, candidates: list[str], label: str = "fa
         standardization=False, maxIter=max_iter, fitIntercept=True, probabilityCol="_prob",
         rawPredictionCol="_raw", predictionCol="_pred",
     )
-    model = Pipeline(stages=[*preprocessing_stages(usable, fills), lr]).fit(
-        weighted.withColumn(label, F.col(label).cast("double"))
-    )
+    fit_input = weighted.withColumn(label, F.col(label).cast("double")).repartition(training_partitions(n))
+    model = Pipeline(stages=[*preprocessing_stages(usable, fills), lr]).fit(fit_input)
     train.unpersist()
     return model, usable, fills, n
 
@@ -184,8 +195,9 @@ def train_demand_model(rows: DataFrame, candidates: list[str], label: str = "ses
         featuresCol="features", labelCol=label, predictionCol="_pred", numTrees=250, maxDepth=8,
         minInstancesPerNode=2, featureSubsetStrategy="all", seed=seed,
     )
+    n = train.count()
     model = Pipeline(stages=[*preprocessing_stages(usable, fills), rf]).fit(
-        train.withColumn(label, F.col(label).cast("double"))
+        train.withColumn(label, F.col(label).cast("double")).repartition(training_partitions(n))
     )
     train.unpersist()
     return model, usable, fills

@@ -69,19 +69,26 @@ def corpus_stats(corpus: DataFrame) -> DataFrame:
     return corpus.rollup("source_type").agg(F.count(F.lit(1)).cast("long").alias("document_count"))
 
 
-def terms_of(text: Column, stop_words: list[str]) -> Column:
-    """Array of unigram and bigram terms of a text column."""
+def tokens_of(text: Column, stop_words: list[str]) -> Column:
+    """Lower-cased tokens of a text column with stop words removed."""
     stops = F.array(*[F.lit(w) for w in stop_words]) if stop_words else F.array().cast("array<string>")
-    toks = F.filter(F.regexp_extract_all(F.lower(text), F.lit(TOKEN_PATTERN), 0), lambda t: ~F.array_contains(stops, t))
+    return F.filter(F.regexp_extract_all(F.lower(text), F.lit(TOKEN_PATTERN), 0), lambda t: ~F.array_contains(stops, t))
+
+
+def terms_from_tokens(toks: Column) -> Column:
+    """Unigrams followed by bigrams of adjacent tokens (``toks`` must be a column reference)."""
     bigrams = F.when(
         F.size(toks) >= 2,
-        F.transform(F.sequence(F.lit(0), F.size(toks) - 2), lambda i: F.concat(F.element_at(toks, i + 1), F.lit(" "), F.element_at(toks, i + 2))),
+        F.transform(F.sequence(F.lit(2), F.size(toks)), lambda i: F.concat(F.element_at(toks, i - 1), F.lit(" "), F.element_at(toks, i))),
     ).otherwise(F.array().cast("array<string>"))
     return F.concat(toks, bigrams)
 
 
 def term_counts(df: DataFrame, id_col: str, text_col: str, stop_words: list[str]) -> DataFrame:
-    exploded = df.select(F.col(id_col), F.explode(terms_of(F.coalesce(F.col(text_col), F.lit("")), stop_words)).alias("term"))
+    """(id, term, tf). Tokens are computed once per row in their own projection,
+    so building bigrams from them never re-runs the tokenizer."""
+    toks = df.select(F.col(id_col), tokens_of(F.coalesce(F.col(text_col), F.lit("")), stop_words).alias("_toks"))
+    exploded = toks.select(F.col(id_col), F.explode(terms_from_tokens(F.col("_toks"))).alias("term"))
     return exploded.groupBy(id_col, "term").agg(F.count(F.lit(1)).alias("tf"))
 
 
