@@ -97,7 +97,9 @@ class Layers:
 
     @cached_property
     def health(self) -> DataFrame:
-        return marts.station_health(self.registry, self.sessions, self.failures, self.telemetry)
+        return marts.station_health(
+            self.registry, self.sessions, self.failures, warehouse.telemetry_packet_loss(self.raw.telemetry_events)
+        )
 
     @cached_property
     def station_day_features(self) -> DataFrame:

@@ -56,6 +56,16 @@ def fact_telemetry_events(telemetry: DataFrame) -> DataFrame:
     )
 
 
+def telemetry_packet_loss(telemetry: DataFrame) -> DataFrame:
+    """(telemetry_id, station_id, packet_loss_pct) once per reading.
+
+    Repeated telemetry rows are verbatim copies, so deduplicating these three
+    columns keeps exactly the readings of the full fact while shuffling a
+    fraction of its bytes.
+    """
+    return telemetry.select("telemetry_id", "station_id", "packet_loss_pct").dropDuplicates()
+
+
 def fact_queue_events(queue: DataFrame) -> DataFrame:
     return queue.select(
         "queue_event_id", "station_id", "session_id",
