@@ -591,3 +591,14 @@ def stream_queue_pressure_hourly(spark: SparkSession, root: str, source_folder:
     table = KeyedTable(spark, os.path.join(work, "table"), ["station_id", "window_start"])
     queue_pressure_stream(spark, source_folder or root, table, os.path.join(work, "checkpoint"), glob, max_files)
     return table.latest()
+
+
+# ---------------------------------------------------------------- downtime
+
+
+def station_downtime_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per station and UTC day: failures open, merged downtime minutes and availability."""
+    from voltlake.plans import downtime
+
+    L = Layers(spark, root)
+    return downtime.station_downtime_daily(L.failures, L.registry)
