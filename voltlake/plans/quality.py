@@ -30,6 +30,18 @@ def check_orphans(child: DataFrame, key: str, parent: DataFrame, parent_key: str
     return orphans.agg(F.count(F.lit(1)).alias("_c")).select(*_row(name, "warehouse", F.col("_c"), f"{key} null or unknown"))
 
 
+def check_time_order(df: DataFrame, start: str, end: str, name: str = "invalid_session_timestamps") -> DataFrame:
+    """Rows whose end instant is at or before the start instant; null or bad times pass."""
+    g = df.agg(F.count_if(parse_instant(end) <= parse_instant(start)).alias("_c"))
+    return g.select(*_row(name, "warehouse", F.col("_c"), "end at or before start"))
+
+
+def check_non_negative(df: DataFrame, column: str, name: str = "negative_energy_sessions") -> DataFrame:
+    """Rows with a value below zero; zero and null pass."""
+    g = df.agg(F.count_if(F.col(column) < 0).alias("_c"))
+    return g.select(*_row(name, "warehouse", F.col("_c"), f"{column} below zero"))
+
+
 def session_value_checks(sessions: DataFrame) -> list[DataFrame]:
     """Bad time order and negative energy, from one scan of the sessions."""
     start, end = parse_instant("session_start_utc"), parse_instant("session_end_utc")

@@ -41,10 +41,11 @@ def lenient_number(c) -> Column:
     return F.when(t.rlike(_NUMBER_RE), F.trim(t).try_cast("double"))
 
 
-def grid_state(c) -> Column:
+def grid_state(c, state_map: dict[str, str] | None = None) -> Column:
+    """State of a balancing area, matched exactly; anything else is 'NA'."""
     r = F.col(c) if isinstance(c, str) else c
     expr = F.lit("NA")
-    for area, state in GRID_STATE_MAP.items():
+    for area, state in (GRID_STATE_MAP if state_map is None else state_map).items():
         expr = F.when(r == F.lit(area), F.lit(state)).otherwise(expr)
     return expr
 
@@ -95,11 +96,12 @@ def ingest_weather_feed(feed: DataFrame) -> DataFrame:
     return flatten_weather(latest_snapshot(feed))
 
 
-def flatten_grid(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def flatten_grid(rows: DataFrame, keep: tuple[str, ...] = (), state_map: dict[str, str] | None = None) -> DataFrame:
+    """One stage row per grid element: area, state, period text, lenient value, type."""
     return rows.select(
         *keep,
         "respondent",
-        grid_state("respondent").alias("state"),
+        grid_state("respondent", state_map).alias("state"),
         F.col("period").alias("period_utc"),
         lenient_number("value").alias("value"),
         F.col("type").alias("value_type"),

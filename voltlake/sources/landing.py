@@ -42,3 +42,27 @@ def landed_summary(spark: SparkSession, root: str, sources: list[str]) -> DataFr
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def landed_snapshot_ids(spark: SparkSession, root: str, source: str) -> list[str]:
+    """Snapshot ids landed for a source (folder names; a listing, no data read)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(os.path.join(root, f"source={source}"))
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return []
+    names = [str(s.getPath().getName()) for s in fs.listStatus(p) if s.isDirectory()]
+    return sorted(n.split("=", 1)[1] for n in names if n.startswith("snapshot_id="))
+
+
+def read_latest_landed(spark: SparkSession, root: str, source: str, schema) -> DataFrame:
+    """Only the landed snapshot whose id sorts last; an error when none exists."""
+    ids = landed_snapshot_ids(spark, root, source)
+    if not ids:
+        raise FileNotFoundError(f"no landed snapshot for {source} under {root}")
+    path = os.path.join(root, f"source={source}", f"snapshot_id={ids[-1]}")
+    body = [f for f in schema.fields if f.name != "snapshot_id"]
+    from pyspark.sql.types import StringType, StructField, StructType
+
+    df = spark.read.schema(StructType(body + [StructField("landed_source", StringType())])).parquet(path)
+    return df.withColumn("snapshot_id", F.lit(ids[-1])).select(*[f.name for f in schema.fields])

@@ -29,3 +29,25 @@ class Tables:
         if name in TABLES:
             return read_raw(self.spark, self.root, name)
         raise AttributeError(name)
+
+
+def load_stage_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """An operational CSV file (with header) as its typed stage table.
+
+    Columns are matched by name, not position; every cell is read as text and
+    cast leniently (a bad number becomes null). Quoted cells may span lines.
+    A header-only or empty file gives an empty table with the full schema.
+    """
+    from pyspark.sql import functions as F
+
+    schema = TABLES[name]
+    raw = (
+        spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+        .option("inferSchema", False).csv(path)
+    )
+    present = set(raw.columns)
+    cols = [
+        (F.col(f"`{f.name}`").try_cast(f.dataType) if f.name in present else F.lit(None).cast(f.dataType)).alias(f.name)
+        for f in schema.fields
+    ]
+    return raw.select(*cols)
