@@ -34,8 +34,9 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     On a cluster this setting must point at shared storage; it is read from the
-    session. Only when it is unset (local runs and tests) a fresh local folder
-    is created and registered as the checkpoint folder.
+    session. Only a local-mode session without the setting (local runs and
+    tests) gets a fresh local folder; a cluster session without it is an error,
+    because a machine-local folder is not visible to other executors.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -43,6 +44,8 @@ def shared_dir(spark: SparkSession) -> str:
         return current
     conf = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not conf:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
         conf = tempfile.mkdtemp(prefix="voltlake-")
     sc.setCheckpointDir(conf)
     return sc.getCheckpointDir() or conf
