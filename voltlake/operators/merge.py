@@ -13,6 +13,8 @@ def newest_wins(df: DataFrame, keys: list[str], version: str) -> DataFrame:
     merging the same batch twice changes nothing.
     """
     cols = [c for c in df.columns if c not in keys]
-    row = F.struct(*[F.col(c) for c in cols])
-    picked = df.groupBy(*keys).agg(F.max_by(row, F.col(version)).alias("_r"))
-    return picked.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in cols])
+    rest = [c for c in cols if c != version]
+    # greatest version first; ties (a version holding a key twice) go to the greatest row, nulls lowest
+    row = F.struct(F.col(version).alias("_v"), *[F.col(c) for c in rest])
+    picked = df.groupBy(*keys).agg(F.max(row).alias("_r"))
+    return picked.select(*keys, *[F.col("_r._v" if c == version else f"_r.{c}").alias(c) for c in cols])

@@ -6,7 +6,7 @@ WITH rows AS (
     CASE WHEN respondent = 'ERCO' THEN 'TX' WHEN respondent = 'CISO' THEN 'CA' ELSE 'NA' END AS state,
     CASE WHEN regexp_matches(value, '^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$') THEN TRY_CAST(trim(value) AS DOUBLE) END AS value,
     snapshot_id,
-    row_number() OVER (PARTITION BY respondent, period, type ORDER BY snapshot_id DESC) AS rn
+    row_number() OVER (PARTITION BY respondent, period, type ORDER BY snapshot_id DESC, value DESC NULLS LAST) AS rn
   FROM grid_feed
 )
 SELECT respondent, period_utc, value_type, state, value, snapshot_id FROM rows WHERE rn = 1
