@@ -86,3 +86,14 @@ def test_failure_model_reload_scores_the_same(spark, scratch):
     b = sorted((r.station_id, r.metric_date, r.split, round(r.predicted_failure_probability, 9)) for r in second.collect())
     assert a == b and meta["features"] == ["state", "lag_session_count"]
     assert all(0.0 <= x[3] <= 1.0 for x in a)
+
+
+def test_medians_with_a_dominant_value(spark):
+    import statistics
+
+    vals = [0.0] * 700 + [float(i) for i in range(1, 301)] + [None] * 50
+    df = spark.createDataFrame([(v, 1.0 if v is None else v * 2) for v in vals], "x double, y double").repartition(6)
+    got = {r.feature: r.median for r in exact_medians(df, ["x", "y"]).collect()}
+    xs = [v for v in vals if v is not None]
+    assert got["x"] == statistics.median(xs)
+    assert got["y"] == statistics.median([1.0 if v is None else v * 2 for v in vals])

@@ -95,7 +95,10 @@ def exact_medians(df: DataFrame, columns: list[str]) -> DataFrame:
         F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in columns])
     )
     long = df.select(pairs.alias("kv")).select("kv.*").filter(F.col("value").isNotNull())
-    ranked = with_ordinal(long, ["feature", "value"], "_pos")
+    # equal values are interchangeable for a median; a hashed tie-breaker spreads a
+    # heavily repeated value over many range partitions instead of one
+    long = long.withColumn("_tie", F.xxhash64(F.monotonically_increasing_id()))
+    ranked = with_ordinal(long, ["feature", "value", "_tie"], "_pos")
     stats = ranked.groupBy("feature").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_p0"))
     targets = stats.select(
         "feature",
