@@ -602,3 +602,10 @@ def station_downtime_daily(spark: SparkSession, root: str) -> DataFrame:
 
     L = Layers(spark, root)
     return downtime.station_downtime_daily(L.failures, L.registry)
+
+
+def technician_workload(spark: SparkSession, root: str) -> DataFrame:
+    """Per technician and week: tickets opened by type, closed, and mean hours to close."""
+    from voltlake.plans import workload
+
+    return workload.technician_workload(Layers(spark, root).tickets)
