@@ -9,10 +9,10 @@ from voltlake.sources.feeds import grid_state, lenient_number
 
 
 def test_loose_counts(spark):
-    cells = [None, "", "[]", '["a","b"]', '"4"', "3.7", '"3.7"', '"x"', "null", "-2.9", '{"a":1}', "junk", "7"]
+    cells = [None, "", "[]", '["a","b"]', '"4"', "3.7", '"3.7"', '"x"', "null", "-2.9", '{"a":1}', "junk", "7", "true", "1e30", " 5 "]
     df = spark.createDataFrame([(c,) for c in cells], "x string")
     got = [r[0] for r in df.select(loose_count("x")).collect()]
-    assert got == [0, 0, 0, 2, 4, 3, 0, 0, 0, -2, 0, 0, 7]
+    assert got == [0, 0, 0, 2, 4, 3, 0, 0, 0, -2, 0, 0, 7, 0, 0, 5]
 
 
 def test_dates_and_instants(spark):

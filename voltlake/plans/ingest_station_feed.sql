@@ -14,25 +14,25 @@ SELECT
   station_name, city, state, access_code, ev_network,
   CASE WHEN ev_connector_types IS NULL THEN '' ELSE array_to_string(ev_connector_types, '|') END AS ev_connector_types,
   latitude, longitude,
-  CAST(CASE json_type(j1)
+  CAST(coalesce(CASE json_type(j1)
     WHEN 'ARRAY' THEN json_array_length(j1)
     WHEN 'UBIGINT' THEN TRY_CAST(CAST(j1 AS VARCHAR) AS BIGINT)
     WHEN 'BIGINT' THEN TRY_CAST(CAST(j1 AS VARCHAR) AS BIGINT)
     WHEN 'DOUBLE' THEN TRY_CAST(trunc(TRY_CAST(CAST(j1 AS VARCHAR) AS DOUBLE)) AS BIGINT)
     WHEN 'VARCHAR' THEN coalesce(TRY_CAST(CASE WHEN regexp_matches(j1 ->> '$', '^-?[0-9]+$') THEN j1 ->> '$' END AS BIGINT), 0)
-    ELSE 0 END AS BIGINT) AS ev_level2_evse_num,
-  CAST(CASE json_type(j2)
+    ELSE 0 END, 0) AS BIGINT) AS ev_level2_evse_num,
+  CAST(coalesce(CASE json_type(j2)
     WHEN 'ARRAY' THEN json_array_length(j2)
     WHEN 'UBIGINT' THEN TRY_CAST(CAST(j2 AS VARCHAR) AS BIGINT)
     WHEN 'BIGINT' THEN TRY_CAST(CAST(j2 AS VARCHAR) AS BIGINT)
     WHEN 'DOUBLE' THEN TRY_CAST(trunc(TRY_CAST(CAST(j2 AS VARCHAR) AS DOUBLE)) AS BIGINT)
     WHEN 'VARCHAR' THEN coalesce(TRY_CAST(CASE WHEN regexp_matches(j2 ->> '$', '^-?[0-9]+$') THEN j2 ->> '$' END AS BIGINT), 0)
-    ELSE 0 END AS BIGINT) AS ev_dc_fast_num,
-  CAST(CASE json_type(j3)
+    ELSE 0 END, 0) AS BIGINT) AS ev_dc_fast_num,
+  CAST(coalesce(CASE json_type(j3)
     WHEN 'ARRAY' THEN json_array_length(j3)
     WHEN 'UBIGINT' THEN TRY_CAST(CAST(j3 AS VARCHAR) AS BIGINT)
     WHEN 'BIGINT' THEN TRY_CAST(CAST(j3 AS VARCHAR) AS BIGINT)
     WHEN 'DOUBLE' THEN TRY_CAST(trunc(TRY_CAST(CAST(j3 AS VARCHAR) AS DOUBLE)) AS BIGINT)
     WHEN 'VARCHAR' THEN coalesce(TRY_CAST(CASE WHEN regexp_matches(j3 ->> '$', '^-?[0-9]+$') THEN j3 ->> '$' END AS BIGINT), 0)
-    ELSE 0 END AS BIGINT) AS ev_charging_units
+    ELSE 0 END, 0) AS BIGINT) AS ev_charging_units
 FROM counts
