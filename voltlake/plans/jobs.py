@@ -25,18 +25,22 @@ from voltlake.sources.schemas import OPERATIONAL_KEYS
 
 
 def ingest_station_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Stage rows of the newest station-directory snapshot (typed, counts read leniently)."""
     return Layers(spark, root).stage_stations
 
 
 def ingest_weather_feed(spark: SparkSession, root: str) -> DataFrame:
+    """One row per location record and forecast hour of the newest weather snapshot."""
     return Layers(spark, root).stage_weather
 
 
 def ingest_grid_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly balancing-area rows of the newest grid snapshot, with state and parsed value."""
     return Layers(spark, root).stage_grid
 
 
 def dedupe_session_stage(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions with re-deliveries collapsed; session ids whose deliveries disagree are left out."""
     return Layers(spark, root).clean_sessions
 
 
@@ -67,46 +71,57 @@ def key_uniqueness_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dim_station(spark: SparkSession, root: str) -> DataFrame:
+    """Station dimension: operated sites enriched from the newest directory snapshot, dense key."""
     return warehouse.dim_station(Layers(spark, root).registry)
 
 
 def dim_user(spark: SparkSession, root: str) -> DataFrame:
+    """Driver dimension with a dense key by user_id."""
     return warehouse.dim_user(Layers(spark, root).raw.drivers)
 
 
 def dim_vehicle(spark: SparkSession, root: str) -> DataFrame:
+    """Vehicle dimension with a dense key by vehicle_id."""
     return warehouse.dim_vehicle(Layers(spark, root).raw.vehicles)
 
 
 def fact_charging_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Clean sessions typed, dated by start text, with a 0/1 peak flag."""
     return Layers(spark, root).sessions
 
 
 def fact_telemetry_events(spark: SparkSession, root: str) -> DataFrame:
+    """Charger readings once each, typed, without port."""
     return Layers(spark, root).telemetry
 
 
 def fact_queue_events(spark: SparkSession, root: str) -> DataFrame:
+    """Queue events typed and dated."""
     return Layers(spark, root).queue
 
 
 def fact_failure_events(spark: SparkSession, root: str) -> DataFrame:
+    """Failure events typed and dated by opening; empty session links become null."""
     return Layers(spark, root).failures
 
 
 def fact_maintenance_tickets(spark: SparkSession, root: str) -> DataFrame:
+    """Maintenance tickets typed; empty failure links become null."""
     return Layers(spark, root).tickets
 
 
 def fact_maintenance_notes(spark: SparkSession, root: str) -> DataFrame:
+    """Technician notes once each, dated, text kept byte for byte."""
     return Layers(spark, root).notes
 
 
 def fact_weather_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly forecast rows of the newest weather snapshot with a generated row id."""
     return Layers(spark, root).weather
 
 
 def fact_energy_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly grid rows of the newest grid snapshot with a generated row id."""
     return Layers(spark, root).energy
 
 
@@ -114,34 +129,42 @@ def fact_energy_hourly(spark: SparkSession, root: str) -> DataFrame:
 
 
 def station_daily_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Per station and day: sessions, energy, revenue, means, queue events and failures."""
     return Layers(spark, root).station_daily()
 
 
 def station_daily_metrics_fanout(spark: SparkSession, root: str) -> DataFrame:
+    """The station-day mart as joining before aggregating gives it (sessions repeat per match)."""
     return Layers(spark, root).station_daily(fanout=True)
 
 
 def weather_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per state and date: mean forecast temperature and precipitation probability."""
     return Layers(spark, root).weather_daily
 
 
 def grid_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per state and date: mean hourly grid value over all respondents and value types."""
     return Layers(spark, root).grid_daily
 
 
 def state_daily_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Per state and day: sessions, energy and revenue with that day's weather and grid context."""
     return Layers(spark, root).state_daily
 
 
 def station_health(spark: SparkSession, root: str) -> DataFrame:
+    """One health row per registered station over all history."""
     return Layers(spark, root).health
 
 
 def station_day_features(spark: SparkSession, root: str) -> DataFrame:
+    """Station-day activity with site traits and daily context, for failure modelling."""
     return Layers(spark, root).station_day_features
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """The seven named data-quality checks with level, status and failing-row count."""
     L = Layers(spark, root)
     return quality.quality_report(
         L.raw.site_profiles, L.clean_sessions, L.raw.vehicles, L.raw.maintenance_tickets,
@@ -153,18 +176,22 @@ def quality_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_station_day(spark: SparkSession, root: str) -> DataFrame:
+    """Each station's most recent station-day row."""
     return recommend.latest_station_day(Layers(spark, root).station_daily())
 
 
 def state_trend(spark: SparkSession, root: str, states=None) -> DataFrame:
+    """Daily sessions, failures and energy per state for the chosen states."""
     return reports.state_trend(Layers(spark, root).station_daily(), states)
 
 
 def fragile_stations(spark: SparkSession, root: str, states=None, k: int = 12) -> DataFrame:
+    """Per state, the k stations with the highest failure rate, then mean queue time."""
     return reports.fragile_stations(Layers(spark, root).health, states, k)
 
 
 def available_states(spark: SparkSession, root: str) -> DataFrame:
+    """Sorted distinct non-null registry states."""
     return reports.available_states(Layers(spark, root).registry)
 
 
@@ -175,10 +202,12 @@ FAILURE_HOLDOUT_DAYS = 10
 
 
 def demand_features(spark: SparkSession, root: str) -> DataFrame:
+    """State-day training rows with previous-row lags and calendar features."""
     return feat.demand_features(Layers(spark, root).state_daily)
 
 
 def failure_features(spark: SparkSession, root: str) -> DataFrame:
+    """Station-day training rows with health, lags, prior-failure flag, calendar and label."""
     L = Layers(spark, root)
     return feat.failure_features(L.station_day_features, L.health)
 
@@ -189,6 +218,7 @@ def _demand_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def demand_holdout_split(spark: SparkSession, root: str) -> DataFrame:
+    """Demand rows marked 'test' for the last seven distinct dates, else 'train'."""
     return _demand_rows(spark, root).select("state", "metric_date", "split")
 
 
@@ -198,21 +228,25 @@ def _failure_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def failure_holdout_split(spark: SparkSession, root: str) -> DataFrame:
+    """Failure rows split by the last ten dates, or a seeded random split when classes are missing."""
     return _failure_rows(spark, root).select("station_id", "metric_date", "split", "fallback")
 
 
 def failure_usable_features(spark: SparkSession, root: str) -> DataFrame:
+    """Which of the fifteen failure-model candidates have a non-null training value."""
     train = _failure_rows(spark, root).filter(F.col("split") == "train")
     return feat.usable_features(train, feat.FAILURE_CANDIDATES)
 
 
 def failure_imputation_values(spark: SparkSession, root: str) -> DataFrame:
+    """Training mode (categories) and exact median (numbers) used to fill nulls."""
     train = _failure_rows(spark, root).filter(F.col("split") == "train").cache()
     usable, _ = models.feature_plan(train, feat.FAILURE_CANDIDATES)
     return feat.imputation_values(train, usable)
 
 
 def failure_feature_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every failure row encoded as the model's numeric input vector."""
     rows = _failure_rows(spark, root)
     train = rows.filter(F.col("split") == "train")
     usable, fills = models.feature_plan(train, feat.FAILURE_CANDIDATES)
@@ -223,6 +257,7 @@ def failure_feature_vectors(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ml_exploratory_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Fourteen headline statistics over the demand and failure training rows."""
     L = Layers(spark, root)
     return reports.exploratory_summary(feat.demand_features(L.state_daily), feat.failure_features(L.station_day_features, L.health))
 
@@ -253,10 +288,12 @@ def _failure_outputs(spark: SparkSession, root: str, path: str | None = None):
 
 
 def train_failure_model(spark: SparkSession, root: str) -> DataFrame:
+    """Fits the failure-risk model, saves it with metadata and metrics, returns holdout predictions."""
     return _failure_outputs(spark, root)[1]
 
 
 def failure_model_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Holdout accuracy, precision, recall, F1, positive rate and ROC AUC of the failure model."""
     return _failure_outputs(spark, root)[2]
 
 
@@ -279,10 +316,12 @@ def _demand_outputs(spark: SparkSession, root: str):
 
 
 def train_demand_model(spark: SparkSession, root: str) -> DataFrame:
+    """Fits the demand forest, saves it with metadata and metrics, returns holdout predictions."""
     return _demand_outputs(spark, root)[0]
 
 
 def demand_model_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Holdout MAE, RMSE and R squared of the demand model."""
     return _demand_outputs(spark, root)[1]
 
 
@@ -297,10 +336,12 @@ def _snapshot(spark: SparkSession, root: str):
 
 
 def recommendation_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Every station scored for drivers from risk, failure rate, latest queue and demand."""
     return _snapshot(spark, root)[2]
 
 
 def high_risk_station_days(spark: SparkSession, root: str, k: int = 12) -> DataFrame:
+    """The k most recent, riskiest scored station-days with station name, city and state."""
     L, preds, _ = _snapshot(spark, root)
     return reports.high_risk_station_days(preds, L.registry, k)
 
@@ -311,6 +352,7 @@ def recommend_stations(spark: SparkSession, root: str, requests: DataFrame) -> D
 
 
 def network_overview(spark: SparkSession, root: str, state: str = "CA") -> DataFrame:
+    """A state's top three recommendations next to the headline summary."""
     L, _, snap = _snapshot(spark, root)
     req = spark.createDataFrame([(1, state, 3, 0.35)], "request_id long, state string, top_k long, max_risk double")
     summary = reports.exploratory_summary(
@@ -331,6 +373,7 @@ def _stop_words(spark: SparkSession, stop_words):
 
 
 def build_corpus(spark: SparkSession, root: str, procedures: DataFrame | None = None) -> DataFrame:
+    """Notes, ticket summaries and optional procedure documents as one document table."""
     from voltlake.plans import retrieval
 
     L = Layers(spark, root)
@@ -346,10 +389,12 @@ def _index(spark: SparkSession, root: str, procedures=None, stop_words=None):
 
 
 def build_maintenance_index(spark: SparkSession, root: str, procedures=None, stop_words=None) -> DataFrame:
+    """TF-IDF postings (unigrams and bigrams, unit length per document) over the corpus."""
     return _index(spark, root, procedures, stop_words)[2]
 
 
 def corpus_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Document count per source type plus the total."""
     from voltlake.plans import retrieval
 
     return retrieval.corpus_stats(build_corpus(spark, root))
@@ -374,12 +419,14 @@ def _hits(spark, root, questions, stop_words=None):
 
 
 def answer_maintenance_questions(spark: SparkSession, root: str, questions: DataFrame) -> DataFrame:
+    """Per question: an extractive answer quoting it, the hit snippets and their sources."""
     from voltlake.plans import retrieval
 
     return retrieval.extractive_answers(questions, _hits(spark, root, questions))
 
 
 def grounding_context(spark: SparkSession, root: str, questions: DataFrame) -> DataFrame:
+    """Per question: the text an external language model would receive (question plus full hits)."""
     from voltlake.plans import retrieval
 
     return retrieval.grounding_context(questions, _hits(spark, root, questions))
@@ -391,24 +438,28 @@ GENERATION_SEED = 42
 
 
 def augment_stations(spark: SparkSession, root: str, seed: int = GENERATION_SEED) -> DataFrame:
+    """Operated-site profiles from newest directory stations with seeded traits."""
     from voltlake.plans import generate
 
     return generate.augment_stations(Layers(spark, root).stage_stations, seed)
 
 
 def generate_users(spark: SparkSession, root: str, seed: int = GENERATION_SEED) -> DataFrame:
+    """Six seeded driver profiles per site."""
     from voltlake.plans import generate
 
     return generate.generate_users(Layers(spark, root).raw.site_profiles, seed)
 
 
 def generate_vehicles(spark: SparkSession, root: str, seed: int = GENERATION_SEED) -> DataFrame:
+    """One seeded vehicle per driver from a small catalog."""
     from voltlake.plans import generate
 
     return generate.generate_vehicles(Layers(spark, root).raw.drivers, seed)
 
 
 def generate_sessions(spark: SparkSession, root: str, seed: int = GENERATION_SEED) -> DataFrame:
+    """24-48 seeded charging sessions per site with a drawn driver and that driver's vehicle."""
     from voltlake.plans import generate
 
     L = Layers(spark, root)
@@ -416,18 +467,21 @@ def generate_sessions(spark: SparkSession, root: str, seed: int = GENERATION_SEE
 
 
 def generate_telemetry(spark: SparkSession, root: str, seed: int = GENERATION_SEED) -> DataFrame:
+    """Two to five seeded charger readings per clean session, evenly spaced."""
     from voltlake.plans import generate
 
     return generate.generate_telemetry(Layers(spark, root).clean_sessions, seed)
 
 
 def generate_queue_events(spark: SparkSession, root: str, seed: int = GENERATION_SEED) -> DataFrame:
+    """Seeded queue events for a sample of sessions that had queue time."""
     from voltlake.plans import generate
 
     return generate.generate_queue_events(Layers(spark, root).clean_sessions, seed)
 
 
 def generate_failures(spark: SparkSession, root: str, seed: int = GENERATION_SEED) -> DataFrame:
+    """At most one seeded failure per site, at one of its sessions when it has any."""
     from voltlake.plans import generate
 
     L = Layers(spark, root)
@@ -435,6 +489,7 @@ def generate_failures(spark: SparkSession, root: str, seed: int = GENERATION_SEE
 
 
 def generate_tickets(spark: SparkSession, root: str, seed: int = GENERATION_SEED) -> DataFrame:
+    """A corrective ticket per failure plus seeded preventive tickets."""
     from voltlake.plans import generate
 
     L = Layers(spark, root)
@@ -442,6 +497,7 @@ def generate_tickets(spark: SparkSession, root: str, seed: int = GENERATION_SEED
 
 
 def generate_notes(spark: SparkSession, root: str, seed: int = GENERATION_SEED) -> DataFrame:
+    """Four templated technician notes per ticket, twelve minutes apart."""
     from voltlake.plans import generate
 
     L = Layers(spark, root)
@@ -449,6 +505,7 @@ def generate_notes(spark: SparkSession, root: str, seed: int = GENERATION_SEED)
 
 
 def generation_manifest(spark: SparkSession, root: str, seed: int = GENERATION_SEED) -> DataFrame:
+    """Newest station snapshot, seed and the row counts of the nine operational tables."""
     from voltlake.plans import generate
 
     r = Layers(spark, root).raw
@@ -464,18 +521,21 @@ def generation_manifest(spark: SparkSession, root: str, seed: int = GENERATION_S
 
 
 def merge_grid_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every grid pull merged per area, hour and type; the newest pull wins."""
     from voltlake.plans import history
 
     return history.merge_grid_history(Layers(spark, root).raw.grid_feed)
 
 
 def merge_weather_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every weather pull merged per location group and hour; the newest forecast wins."""
     from voltlake.plans import history
 
     return history.merge_weather_history(Layers(spark, root).raw.weather_feed)
 
 
 def state_daily_demand_history(spark: SparkSession, root: str) -> DataFrame:
+    """State-day demand with context from the merged feed history."""
     from voltlake.plans import history
 
     L = Layers(spark, root)
@@ -488,12 +548,14 @@ def state_daily_demand_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_session_duration_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Per station: approximate p50 and p90 of duration and queue time."""
     from voltlake.plans import approx
 
     return approx.session_quantiles(Layers(spark, root).sessions)
 
 
 def approx_daily_active_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """Per state and day: sessions and approximate distinct drivers (mergeable sketches)."""
     from voltlake.plans import approx
 
     L = Layers(spark, root)
@@ -524,6 +586,7 @@ def land_feed_snapshot(spark: SparkSession, root: str, landing_root: str | None
 
 
 def build_warehouse(spark: SparkSession, root: str, out_base: str | None = None) -> DataFrame:
+    """Full rebuild into a new, complete-marked run folder; returns the published-table manifest."""
     from voltlake.plans import build
 
     return build.build_warehouse(spark, root, out_base or scratch_path(spark, "warehouse"))
@@ -574,6 +637,7 @@ def stream_station_daily_metrics(spark: SparkSession, root: str, source_folder:
 
 
 def stream_telemetry_station_health(spark: SparkSession, root: str, source_folder: str | None = None, glob: str | None = "telemetry_events.parquet", work: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Runs the telemetry stream until caught up; returns running per-station health."""
     from voltlake.streaming.jobs import KeyedTable, telemetry_health_stream
 
     use_utc(spark)
@@ -584,6 +648,7 @@ def stream_telemetry_station_health(spark: SparkSession, root: str, source_folde
 
 
 def stream_queue_pressure_hourly(spark: SparkSession, root: str, source_folder: str | None = None, glob: str | None = "queue_events.parquet", work: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Runs the queue-event stream until caught up; returns hourly queue pressure per station."""
     from voltlake.streaming.jobs import KeyedTable, queue_pressure_stream
 
     use_utc(spark)
