@@ -88,3 +88,31 @@ def test_approximate_aggregates_are_close(spark):
         assert (a == r.n) if r.n <= 100 else abs(a - r.n) <= 0.05 * r.n
     q = jobs.approx_session_duration_quantiles(spark, root)
     assert q.count() == L.sessions.filter(F.col("station_id").isNotNull()).select("station_id").distinct().count()
+
+
+def test_store_quarantines_conflicting_resends(spark, scratch):
+    L = Layers(spark, data_dir("sf0.001"))
+    store = StationDailyStore(spark, os.path.join(scratch, "store"), L.registry, L.queue, L.failures)
+    one = L.clean_sessions.orderBy("session_id").limit(1).cache()
+    store.apply(one, "a")
+    store.apply(one.withColumn("price_usd", F.coalesce(F.col("price_usd"), F.lit(0.0)) + 1), "b")
+    q = store.quarantine().collect()
+    assert len(q) == 2 and len({r.session_id for r in q}) == 1
+
+
+def test_history_merge_is_idempotent_and_order_free(spark):
+    from voltlake.plans import history
+
+    feed = Layers(spark, data_dir("sf0.001")).raw.grid_feed
+    snaps = sorted(r[0] for r in feed.select("snapshot_id").distinct().collect())
+    forward = None
+    for sid in snaps:
+        forward = history.merge_grid_history(feed.filter(F.col("snapshot_id") == sid), forward)
+    backward = None
+    for sid in reversed(snaps):
+        backward = history.merge_grid_history(feed.filter(F.col("snapshot_id") == sid), backward)
+    twice = history.merge_grid_history(feed.filter(F.col("snapshot_id") == snaps[-1]), forward)
+    once = history.merge_grid_history(feed)
+    _same(forward, once)
+    _same(backward, once)
+    _same(twice, once)

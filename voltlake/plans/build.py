@@ -45,6 +45,7 @@ def build_warehouse(spark: SparkSession, raw_root: str, out_base: str) -> DataFr
     publish_table(L.stage_weather, run, "stage", "stage_raw_weather_hourly")
     publish_table(L.stage_grid, run, "stage", "stage_raw_energy_hourly")
     publish_table(warehouse.session_quarantine(L.raw.charge_sessions), run, "stage", "quarantine_charge_sessions")
+    publish_table(L.clean_sessions, run, "stage", "stage_charging_sessions")
 
     facts = {
         "fact_charging_sessions": (L.sessions, ["session_date"]),

@@ -78,6 +78,13 @@ class StationDailyStore:
             warehouse.fact_charging_sessions(empty), self.registry, self.queue, self.failures
         ).schema
 
+    def quarantine(self) -> DataFrame:
+        """Every stored delivery of session ids whose deliveries disagree."""
+        from voltlake.operators.dedupe import quarantined_rows
+
+        deliveries = self.spark.read.schema(CHARGE_SESSIONS).parquet(os.path.join(self._deliveries(), "batch=*"))
+        return quarantined_rows(deliveries, "session_id")
+
     def is_applied(self, batch_id: str) -> bool:
         return path_exists(self.spark, os.path.join(self._applied(batch_id), "_RUN_COMPLETE"))
 

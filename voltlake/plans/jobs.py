@@ -259,7 +259,10 @@ def failure_feature_vectors(spark: SparkSession, root: str) -> DataFrame:
 def ml_exploratory_summary(spark: SparkSession, root: str) -> DataFrame:
     """Fourteen headline statistics over the demand and failure training rows."""
     L = Layers(spark, root)
-    return reports.exploratory_summary(feat.demand_features(L.state_daily), feat.failure_features(L.station_day_features, L.health))
+    summary = reports.exploratory_summary(feat.demand_features(L.state_daily), feat.failure_features(L.station_day_features, L.health))
+    out = os.path.join(scratch_path(spark, "model-outputs"), "exploratory_summary")
+    summary.coalesce(1).write.mode("overwrite").json(out)
+    return spark.read.schema(summary.schema).json(out)
 
 
 # ------------------------------------------------------------------ models
@@ -284,6 +287,8 @@ def _failure_outputs(spark: SparkSession, root: str, path: str | None = None):
         F.round("predicted_failure_probability", 4).alias("predicted_failure_probability"),
         "predicted_failure_flag",
     )
+    published.write.mode("overwrite").parquet(os.path.join(path, "predictions"))
+    published = spark.read.parquet(os.path.join(path, "predictions"))
     return rows, published, metrics, path
 
 
@@ -301,7 +306,10 @@ def score_failure_risk(spark: SparkSession, root: str) -> DataFrame:
     """Reloads the saved failure model and scores every feature row in one batch."""
     rows, _, _, path = _failure_outputs(spark, root)
     model, _ = models.load_bundle(spark, path)
-    return models.failure_scores(model, rows, ["station_id", "metric_date"])
+    scored = models.failure_scores(model, rows, ["station_id", "metric_date"])
+    out = os.path.join(path, "scored_station_days")
+    scored.write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
 
 
 def _demand_outputs(spark: SparkSession, root: str):
@@ -310,9 +318,11 @@ def _demand_outputs(spark: SparkSession, root: str):
     model, usable, fills = models.train_demand_model(rows, feat.DEMAND_CANDIDATES)
     test = model.transform(rows.filter(F.col("split") == "test")).cache()
     metrics = models.regression_metrics(test, "session_count", "_pred")
-    models.save_bundle(model, scratch_path(spark, "demand-model"), usable, fills, "session_count", metrics)
+    path = scratch_path(spark, "demand-model")
+    models.save_bundle(model, path, usable, fills, "session_count", metrics)
     preds = test.select("state", "metric_date", "session_count", F.round("_pred", 2).alias("predicted_session_count"))
-    return preds, metrics
+    preds.write.mode("overwrite").parquet(os.path.join(path, "predictions"))
+    return spark.read.parquet(os.path.join(path, "predictions")), metrics
 
 
 def train_demand_model(spark: SparkSession, root: str) -> DataFrame:
@@ -380,12 +390,27 @@ def build_corpus(spark: SparkSession, root: str, procedures: DataFrame | None =
     return retrieval.build_corpus(L.raw.maintenance_notes, L.raw.maintenance_tickets, procedures)
 
 
-def _index(spark: SparkSession, root: str, procedures=None, stop_words=None):
+def default_index_path(spark: SparkSession, root: str) -> str:
+    """Where the maintenance index of a table folder is published (under the shared folder)."""
+    import hashlib
+
+    from voltlake.session import shared_dir
+
+    digest = hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:16]
+    return os.path.join(shared_dir(spark), "maintenance-index", digest)
+
+
+def _index(spark: SparkSession, root: str, procedures=None, stop_words=None, index_path: str | None = None):
+    """(documents, vocabulary, postings), read from the published index or built and published first."""
     from voltlake.plans import retrieval
 
-    corpus = build_corpus(spark, root, procedures)
-    vocab, postings = retrieval.tfidf_index(corpus, _stop_words(spark, stop_words))
-    return corpus, vocab, postings
+    sw = _stop_words(spark, stop_words)
+    if procedures is not None or stop_words is not None:
+        corpus = build_corpus(spark, root, procedures)
+        vocab, postings = retrieval.tfidf_index(corpus, sw)
+        return corpus, vocab, postings
+    path = index_path or default_index_path(spark, root)
+    return retrieval.load_or_build_index(spark, path, lambda: build_corpus(spark, root), sw)
 
 
 def build_maintenance_index(spark: SparkSession, root: str, procedures=None, stop_words=None) -> DataFrame:
@@ -404,18 +429,16 @@ def retrieve_maintenance_documents(spark: SparkSession, root: str, questions: Da
     """Top documents for a table of (query_id, text, top_k) questions."""
     from voltlake.plans import retrieval
 
-    sw = _stop_words(spark, stop_words)
-    corpus, vocab, postings = _index(spark, root, None, sw)
-    hits = retrieval.retrieve_documents(questions, corpus, vocab, postings, sw)
+    corpus, vocab, postings = _index(spark, root, None, stop_words)
+    hits = retrieval.retrieve_documents(questions, corpus, vocab, postings, _stop_words(spark, stop_words))
     return hits.drop("content")
 
 
 def _hits(spark, root, questions, stop_words=None):
     from voltlake.plans import retrieval
 
-    sw = _stop_words(spark, stop_words)
-    corpus, vocab, postings = _index(spark, root, None, sw)
-    return retrieval.retrieve_documents(questions, corpus, vocab, postings, sw)
+    corpus, vocab, postings = _index(spark, root, None, stop_words)
+    return retrieval.retrieve_documents(questions, corpus, vocab, postings, _stop_words(spark, stop_words))
 
 
 def answer_maintenance_questions(spark: SparkSession, root: str, questions: DataFrame) -> DataFrame:
