@@ -277,7 +277,25 @@ def _train_failure(spark: SparkSession, root: str):
     return rows, model, usable, fills, preds
 
 
+# One trained model run per Spark application and table folder: the snapshot,
+# reports, export and scoring jobs reuse the published run instead of refitting.
+_MODEL_RUNS: dict[tuple[str, str, str], tuple] = {}
+
+
+def _run_key(spark: SparkSession, root: str, kind: str) -> tuple[str, str, str]:
+    return (spark.sparkContext.applicationId, os.path.abspath(root), kind)
+
+
 def _failure_outputs(spark: SparkSession, root: str, path: str | None = None):
+    key = _run_key(spark, root, "failure")
+    if path is None and key in _MODEL_RUNS:
+        return _MODEL_RUNS[key]
+    result = _fit_failure_outputs(spark, root, path)
+    _MODEL_RUNS[key] = result
+    return result
+
+
+def _fit_failure_outputs(spark: SparkSession, root: str, path: str | None = None):
     rows, model, usable, fills, preds = _train_failure(spark, root)
     metrics = models.classification_metrics(preds, "failure_target", "predicted_failure_probability")
     path = path or scratch_path(spark, "failure-model")
@@ -313,6 +331,13 @@ def score_failure_risk(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _demand_outputs(spark: SparkSession, root: str):
+    key = _run_key(spark, root, "demand")
+    if key not in _MODEL_RUNS:
+        _MODEL_RUNS[key] = _fit_demand_outputs(spark, root)
+    return _MODEL_RUNS[key]
+
+
+def _fit_demand_outputs(spark: SparkSession, root: str):
     rows = _demand_rows(spark, root).cache()
     feat.require_training_rows(rows)
     model, usable, fills = models.train_demand_model(rows, feat.DEMAND_CANDIDATES)
