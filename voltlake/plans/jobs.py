@@ -722,3 +722,11 @@ def technician_workload(spark: SparkSession, root: str) -> DataFrame:
     from voltlake.plans import workload
 
     return workload.technician_workload(Layers(spark, root).tickets)
+
+
+def connector_demand_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Per state and connector type: sessions, energy and share of the state's sessions."""
+    from voltlake.plans import connectors
+
+    L = Layers(spark, root)
+    return connectors.connector_demand_mix(L.clean_sessions, L.registry)
