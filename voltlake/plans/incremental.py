@@ -82,33 +82,58 @@ class StationDailyStore:
         """Every stored delivery of session ids whose deliveries disagree."""
         from voltlake.operators.dedupe import quarantined_rows
 
-        deliveries = self.spark.read.schema(CHARGE_SESSIONS).parquet(os.path.join(self._deliveries(), "batch=*"))
+        deliveries = self._read_deliveries().drop("batch", "_d")
         return quarantined_rows(deliveries, "session_id")
 
     def is_applied(self, batch_id: str) -> bool:
         return path_exists(self.spark, os.path.join(self._applied(batch_id), "_RUN_COMPLETE"))
 
+    def _read_deliveries(self) -> DataFrame:
+        from pyspark.sql.types import DateType, StringType, StructField, StructType
+
+        schema = StructType(list(CHARGE_SESSIONS.fields) + [StructField("batch", StringType()), StructField("_d", DateType())])
+        return self.spark.read.schema(schema).parquet(self._deliveries())
+
     def apply(self, batch: DataFrame, batch_id: str) -> None:
-        """Upserts the station-days touched by ``batch``; a no-op for an applied batch id."""
+        """Upserts the station-days touched by ``batch``; a no-op for an applied batch id.
+
+        Deliveries are stored per batch and partitioned by session date. Only
+        three columns of all deliveries are scanned (to find every version of
+        the batch's session ids and the dates they span); full rows are read
+        only from the date partitions of the affected station-days.
+        """
         if self.is_applied(batch_id):
             return
         rows = batch.select(*[F.col(f.name).cast(f.dataType) for f in CHARGE_SESSIONS.fields])
-        rows.write.mode("overwrite").parquet(os.path.join(self._deliveries(), f"batch={batch_id}"))
-        deliveries = self.spark.read.schema(CHARGE_SESSIONS).parquet(os.path.join(self._deliveries(), "batch=*"))
+        rows.withColumn("_d", date_prefix("session_start_utc")).write.mode("overwrite").partitionBy("_d").parquet(
+            os.path.join(self._deliveries(), f"batch={batch_id}")
+        )
+        deliveries = self._read_deliveries()
+        thin = deliveries.select("session_id", "station_id", "_d")
 
         keys = ["station_id", "metric_date"]
         touched_ids = rows.select("session_id").distinct()
-        touched = deliveries.join(touched_ids, deliveries["session_id"].eqNullSafe(touched_ids["session_id"]), "left_semi")
-        affected = touched.select("station_id", date_prefix("session_start_utc").alias("metric_date")).distinct()
-
-        dated = deliveries.withColumn("_d", date_prefix("session_start_utc"))
+        touched = thin.join(touched_ids, thin["session_id"].eqNullSafe(touched_ids["session_id"]), "left_semi")
+        affected = touched.select("station_id", F.col("_d").alias("metric_date")).distinct().cache()
+        # the touched dates: bounded by the calendar, used to prune date partitions
+        dates = [r[0] for r in affected.select("metric_date").distinct().collect()]
+        present = [d for d in dates if d is not None]
+        in_dates = F.col("_d").isin(present) if present else F.lit(False)
+        if None in dates:
+            in_dates = in_dates | F.col("_d").isNull()
+        dated = deliveries.filter(in_dates)
         in_affected = dated.join(
             affected,
             dated["station_id"].eqNullSafe(affected["station_id"]) & dated["_d"].eqNullSafe(affected["metric_date"]),
             "left_semi",
         ).select("session_id").distinct()
-        candidates = deliveries.join(in_affected, deliveries["session_id"].eqNullSafe(in_affected["session_id"]), "left_semi")
+        # a session whose versions span two dates disagrees with itself
+        spans = thin.join(in_affected, thin["session_id"].eqNullSafe(in_affected["session_id"]), "left_semi").groupBy("session_id").agg(
+            F.count_distinct(F.coalesce(F.col("_d").cast("string"), F.lit("none"))).alias("_dates")
+        ).filter(F.col("_dates") > 1).select("session_id")
+        candidates = dated.join(in_affected, dated["session_id"].eqNullSafe(in_affected["session_id"]), "left_semi").drop("batch", "_d")
         clean = split_consistent(candidates, "session_id")[0]
+        clean = clean.join(spans, clean["session_id"].eqNullSafe(spans["session_id"]), "left_anti")
         fresh = marts.station_daily_metrics(warehouse.fact_charging_sessions(clean), self.registry, self.queue, self.failures)
         fresh = fresh.join(affected, _ns_join_cond(fresh, affected, keys), "left_semi")
 
@@ -121,3 +146,4 @@ class StationDailyStore:
         marker_dir = self._applied(batch_id)
         self.spark.createDataFrame([(batch_id,)], "batch_id string").write.mode("overwrite").parquet(marker_dir)
         mark_complete(self.spark, marker_dir)
+        affected.unpersist()
