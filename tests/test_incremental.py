@@ -58,8 +58,16 @@ def test_stream_survives_restart(spark, scratch):
 
 def test_queue_pressure_stream(spark, scratch):
     root = data_dir("sf0.001")
-    table = KeyedTable(spark, os.path.join(scratch, "t"), ["station_id", "window_start"])
-    queue_pressure_stream(spark, root, table, os.path.join(scratch, "c"), glob="queue_events.parquet")
+    src = os.path.join(scratch, "incoming")
+    q_raw = Layers(spark, root).raw.queue_events
+    h = F.pmod(F.xxhash64("queue_event_id"), F.lit(3))
+    for i in range(3):
+        q_raw.filter(h == i).write.parquet(os.path.join(src, f"part{i}"))
+    table = KeyedTable(spark, os.path.join(scratch, "t"), ["station_id", "window_start"], partition_by="window_date")
+    ckpt = os.path.join(scratch, "c")
+    queue_pressure_stream(spark, src + "/*", table, ckpt, max_files=1)
+    # a restart with nothing new changes nothing
+    queue_pressure_stream(spark, src + "/*", table, ckpt, max_files=1)
     out = table.latest()
     q = Layers(spark, root).queue
     expected = q.filter(F.col("event_ts_utc").isNotNull()).groupBy("station_id", F.date_trunc("hour", "event_ts_utc").alias("window_start")).agg(

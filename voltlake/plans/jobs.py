@@ -701,9 +701,9 @@ def stream_queue_pressure_hourly(spark: SparkSession, root: str, source_folder:
 
     use_utc(spark)
     work = work or scratch_path(spark, "stream-queue")
-    table = KeyedTable(spark, os.path.join(work, "table"), ["station_id", "window_start"])
+    table = KeyedTable(spark, os.path.join(work, "table"), ["station_id", "window_start"], partition_by="window_date")
     queue_pressure_stream(spark, source_folder or root, table, os.path.join(work, "checkpoint"), glob, max_files)
-    return table.latest()
+    return table.latest().select("station_id", "window_start", "queue_events", "max_queue_depth", "avg_wait_minutes")
 
 
 # ---------------------------------------------------------------- downtime

@@ -37,15 +37,30 @@ def file_stream(spark: SparkSession, folder: str, schema, glob: str | None = Non
 
 
 class KeyedTable:
-    """A published table replaced by versions; each version merges changed rows by key."""
+    """A published table that each micro-batch updates by key (newest values win).
 
-    def __init__(self, spark: SparkSession, root: str, keys: list[str]):
-        self.spark, self.root, self.keys = spark, root, keys
+    Without ``partition_by`` every epoch writes a new complete-marked version
+    (for small tables such as one row per station). With ``partition_by`` the
+    table lives in one folder partitioned by that column and an epoch rewrites
+    only the partitions its changed rows touch: old rows of those partitions
+    are merged with the changes, checkpointed, and written with dynamic
+    partition overwrite. Merging carries whole aggregate values, so replaying
+    an epoch after a restart writes the same rows again.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, keys: list[str], partition_by: str | None = None):
+        self.spark, self.root, self.keys, self.partition_by = spark, root, keys, partition_by
 
     def _version_path(self, epoch: int) -> str:
         return os.path.join(self.root, f"epoch={epoch:012d}")
 
+    def _table_path(self) -> str:
+        return os.path.join(self.root, "table")
+
     def latest(self) -> DataFrame | None:
+        if self.partition_by:
+            path = self._table_path()
+            return self.spark.read.parquet(path) if path_exists(self.spark, path) else None
         jvm = self.spark.sparkContext._jvm
         p = jvm.org.apache.hadoop.fs.Path(self.root)
         fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
@@ -58,6 +73,9 @@ class KeyedTable:
         return self.spark.read.parquet(done[-1]) if done else None
 
     def merge(self, changed: DataFrame, epoch: int) -> None:
+        if self.partition_by:
+            self._merge_partitions(changed)
+            return
         out = self._version_path(epoch)
         if path_exists(self.spark, os.path.join(out, "_RUN_COMPLETE")):
             return
@@ -68,6 +86,25 @@ class KeyedTable:
         newest_wins(rows, self.keys, "_v").drop("_v").write.mode("overwrite").parquet(out)
         mark_complete(self.spark, out)
 
+    def _merge_partitions(self, changed: DataFrame) -> None:
+        from voltlake.session import shared_dir
+
+        shared_dir(self.spark)
+        part = self.partition_by
+        changed = changed.cache()
+        # partition values touched by this micro-batch (days of its windows): a short list
+        touched = [r[0] for r in changed.select(part).distinct().collect()]
+        if not touched:
+            changed.unpersist()
+            return
+        rows = changed.withColumn("_v", F.lit(1))
+        prev = self.latest()
+        if prev is not None:
+            rows = prev.filter(F.col(part).isin(touched)).withColumn("_v", F.lit(0)).unionByName(rows)
+        merged = newest_wins(rows, self.keys, "_v").drop("_v").checkpoint(eager=True)
+        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(self._table_path())
+        changed.unpersist()
+
 
 def _run(query_builder, checkpoint: str, available_now: bool = True):
     w = query_builder.option("checkpointLocation", checkpoint)
@@ -137,6 +174,7 @@ def queue_pressure_view(updates: DataFrame) -> DataFrame:
     return updates.select(
         "station_id", F.col("_w.start").alias("window_start"), F.col("queue_events").cast("long"),
         F.col("max_queue_depth").cast("long"), ratio_half_up("_ws", "_wn", 2).alias("avg_wait_minutes"),
+        F.to_date(F.col("_w.start")).alias("window_date"),
     )
 
 
