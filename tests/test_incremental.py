@@ -124,3 +124,30 @@ def test_history_merge_is_idempotent_and_order_free(spark):
     _same(forward, once)
     _same(backward, once)
     _same(twice, once)
+
+
+def test_quantiles_within_one_percent_of_exact_ranks(spark):
+    root = data_dir("sf0.01")
+    L = Layers(spark, root)
+    approx = {r.station_id: r for r in jobs.approx_session_duration_quantiles(spark, root).collect()}
+    values = {}
+    for r in L.sessions.filter(F.col("station_id").isNotNull()).select("station_id", "session_duration_minutes", "queue_minutes").collect():
+        d = values.setdefault(r.station_id, ([], []))
+        if r.session_duration_minutes is not None:
+            d[0].append(r.session_duration_minutes)
+        if r.queue_minutes is not None:
+            d[1].append(r.queue_minutes)
+
+    def ok(xs, got, q):
+        xs = sorted(xs)
+        n = len(xs)
+        tol = max(1, 0.01 * n)
+        ranks = [i + 1 for i, x in enumerate(xs) if x == got]
+        return ranks and any(abs(rank - q * n) <= tol + 1 for rank in ranks)
+
+    assert set(approx) == set(values)
+    for st, (dur, que) in values.items():
+        a = approx[st]
+        assert a.sessions == len(dur)
+        assert ok(dur, a.duration_p50, 0.5) and ok(dur, a.duration_p90, 0.9), st
+        assert ok(que, a.queue_p50, 0.5) and ok(que, a.queue_p90, 0.9), st
