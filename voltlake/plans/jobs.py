@@ -7,14 +7,12 @@ same definition of clean sessions, facts and marts serves every result.
 
 from __future__ import annotations
 
-
 import os
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
 from voltlake.plans import features as feat
 from voltlake.plans import models, quality, recommend, reports, warehouse
 from voltlake.plans.layers import Layers
