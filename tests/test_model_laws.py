@@ -32,3 +32,39 @@ def test_demand_forest_stays_within_training_range(spark):
     assert len(rows) == split.filter(F.col("split") == "test").count()
     m = jobs.demand_model_metrics(spark, root).collect()[0]
     assert 0 <= m.mae <= m.rmse and m.r2 <= 1 and m.test_rows == len(rows)
+
+
+def test_models_recover_a_planted_signal(spark):
+    import datetime as dt
+
+    from voltlake.plans import models
+
+    # made-up station-days: failures happen exactly when the lagged load is high
+    rows = []
+    for i in range(400):
+        load = float((i * 37) % 100)
+        rows.append((f"s{i % 20}", dt.date(2024, 1, 1) + dt.timedelta(days=i // 20), "CA" if i % 3 else "TX", load,
+                     1 if load >= 70 else 0, "train" if i < 300 else "test"))
+    df = spark.createDataFrame(rows, "station_id string, metric_date date, state string, lag_session_count double, failure_target long, split string")
+    model, *_ = models.train_failure_model(df, ["state", "lag_session_count"], max_iter=500)
+    scored = models.failure_scores(model, df.filter("split = 'test'"), ["station_id", "metric_date", "failure_target"])
+    m = models.classification_metrics(scored, "failure_target", "predicted_failure_probability").collect()[0]
+    assert m.roc_auc > 0.95 and m.accuracy > 0.85
+
+    demand = [("CA" if i % 2 else "TX", dt.date(2024, 1, 1) + dt.timedelta(days=i), float(i % 10), 10 * (i % 10) + (50 if i % 2 else 0),
+               "train" if i < 150 else "test") for i in range(200)]
+    ddf = spark.createDataFrame(demand, "state string, metric_date date, lag_session_count double, session_count long, split string")
+    forest, *_ = models.train_demand_model(ddf, ["state", "lag_session_count"])
+    pred = forest.transform(ddf.filter("split = 'test'"))
+    fit = models.regression_metrics(pred, "session_count", "_pred").collect()[0]
+    mean = ddf.filter("split = 'train'").agg(F.avg("session_count")).first()[0]
+    const = models.regression_metrics(ddf.filter("split = 'test'").withColumn("_c", F.lit(mean)), "session_count", "_c").collect()[0]
+    assert fit.mae < const.mae / 3 and fit.r2 > 0.9
+
+
+def test_high_risk_days_follow_their_ordering(spark):
+    root = data_dir("sf0.01")
+    preds = jobs.train_failure_model(spark, root).collect()
+    top = jobs.high_risk_station_days(spark, root).collect()
+    want = sorted(preds, key=lambda r: (-r.metric_date.toordinal(), -(r.predicted_failure_probability or 0.0), r.station_id))[:12]
+    assert [(r.rank, r.station_id, r.metric_date) for r in top] == [(i + 1, r.station_id, r.metric_date) for i, r in enumerate(want)]
