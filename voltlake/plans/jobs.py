@@ -728,3 +728,11 @@ def connector_demand_mix(spark: SparkSession, root: str) -> DataFrame:
 
     L = Layers(spark, root)
     return connectors.connector_demand_mix(L.clean_sessions, L.registry)
+
+
+def port_utilization_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """Per station and UTC hour: sessions active, busy port-minutes and utilization of its ports."""
+    from voltlake.plans import utilization
+
+    L = Layers(spark, root)
+    return utilization.port_utilization_hourly(L.sessions, L.registry)
