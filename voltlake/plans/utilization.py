@@ -13,6 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from voltlake.functions import ratio_half_up
+
+MICROS_PER_MINUTE = 60_000_000
+
 
 def port_utilization_hourly(sessions_fact: DataFrame, registry: DataFrame) -> DataFrame:
     s = sessions_fact.filter(
@@ -36,11 +40,11 @@ def port_utilization_hourly(sessions_fact: DataFrame, registry: DataFrame) -> Da
     )
     reg = registry.select("station_id", "state", "port_count")
     out = busy.join(reg, "station_id", "inner")
-    port_minutes = F.greatest(F.coalesce(F.col("port_count"), F.lit(1)), F.lit(1)) * 60.0
-    busy_minutes = F.col("_us") / 60_000_000.0
+    ports = F.greatest(F.coalesce(F.col("port_count"), F.lit(1)), F.lit(1))
+    # exact half-away-from-zero rounding on microsecond totals
     return out.select(
         "station_id", "state", "hour_start",
         F.col("sessions_active").cast("long"),
-        F.round(busy_minutes, 2).alias("busy_port_minutes"),
-        F.round(100.0 * busy_minutes / port_minutes, 2).alias("utilization_pct"),
+        ratio_half_up("_us", F.lit(MICROS_PER_MINUTE), 2).alias("busy_port_minutes"),
+        ratio_half_up(F.col("_us") * 100, ports * 60 * MICROS_PER_MINUTE, 2).alias("utilization_pct"),
     )
