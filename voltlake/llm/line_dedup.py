@@ -12,26 +12,39 @@ from voltlake.llm.linking import link_buckets, small
 #: Bits of a SimHash per pigeonhole block.
 BLOCKS = [13, 13, 13, 13, 12]
 RADIUS = 3
+#: What separates words: everything in ASCII but letters and digits.
+BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+#: A line's place as one number: doc_id times this plus the line's number.
+LINES = 10_000_000_000
 
 
-def normalised(line: Column) -> Column:
-    """Lower-case words of letters and digits, one blank between them."""
-    return F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}]+", " "))
+def words(line: Column) -> Column:
+    """Lower-case words of letters and digits."""
+    return F.split(F.lower(line), BETWEEN)
+
+
+def lines_of(docs: DataFrame) -> DataFrame:
+    """(id, pos, words, line) of every line with a word in ``docs(id, text)``; line is a hash of the words."""
+    split = docs.select("id", F.posexplode(F.split("text", "\n", -1)).alias("pos", "raw")).select("id", "pos", words(F.col("raw")).alias("words"))
+    # punctuation at either end leaves an empty word there
+    inner = F.when((F.get("words", F.lit(0)) == "") | (F.element_at("words", -1) == ""), F.array_remove("words", "")).otherwise(F.col("words"))
+    return split.select("id", "pos", inner.alias("words")).where(F.size("words") > 0).withColumn("line", F.xxhash64("words"))
 
 
 def simhashes(lines: DataFrame) -> DataFrame:
-    """(id, pos, line, bits) from ``lines(id, pos, norm)``: a hash of the line and a 64-bit SimHash of its words.
+    """(id, pos, line, bits): a 64-bit SimHash of the words of every line.
 
-    Each of 32 sums counts two bits of the word hashes, one in either half of a long.
+    Each of 16 sums counts four bits of the word hashes, in 16 bits of a long each.
+    Beyond 65,535 words in a line counts run over and only equal lines surely agree.
     """
-    words = lines.select("id", "pos", F.xxhash64("norm").alias("line"), F.explode(F.split("norm", " ")).alias("word"))
-    hashed = words.select("id", "pos", "line", F.xxhash64("word").alias("h"))
-    pair = F.lit((1 << 32) + 1)
-    counts = hashed.groupBy("id", "pos", "line").agg(F.count("*").alias("n"), *[F.sum(F.shiftright("h", k).bitwiseAND(pair)).alias(f"s{k}") for k in range(32)])
+    hashed = lines.select("id", "pos", "line", F.explode("words").alias("word")).select("id", "pos", "line", F.xxhash64("word").alias("h"))
+    four = F.lit(0x0001000100010001)
+    counts = hashed.groupBy("id", "pos", "line").agg(F.count("*").alias("n"), *[F.sum(F.shiftright("h", k).bitwiseAND(four)).alias(f"s{k}") for k in range(16)])
     bits = F.lit(0).cast("long")
-    for k in range(32):
-        low, high = F.col(f"s{k}").bitwiseAND(F.lit((1 << 32) - 1)), F.shiftrightunsigned(F.col(f"s{k}"), 32)
-        for count, place in ((low, k), (high, k + 32)):
+    for k in range(16):
+        for part in range(4):
+            place = k + 16 * part
+            count = F.shiftrightunsigned(F.col(f"s{k}"), 16 * part).bitwiseAND(F.lit(0xFFFF))
             bits = bits.bitwiseOR(F.when(2 * count > F.col("n"), F.lit((1 << place) - (1 << 64 if place == 63 else 0))).otherwise(F.lit(0)).cast("long"))
     return counts.select("id", "pos", "line", bits.alias("bits"))
 
@@ -47,27 +60,26 @@ def block_keys(bits: Column) -> Column:
 
 def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """(id, gone): places of the lines to remove from each document that has any."""
-    split = docs.where("id IS NOT NULL").select("id", F.posexplode(F.split("text", "\n", -1)).alias("pos", "raw"))
-    lines = split.select("id", "pos", normalised(F.col("raw")).alias("norm")).where("norm <> ''")
-    placed = simhashes(lines).checkpoint()
-    kinds = placed.groupBy("line").agg(F.min(F.struct("id", "pos")).alias("first"), F.any_value("bits").alias("bits")).checkpoint()
-    keyed = kinds.select(F.explode(block_keys(F.col("bits"))).alias("key"), F.col("line").alias("node"), F.col("bits").alias("sketch"))
+    place = (F.col("id").cast("decimal(28,0)") * LINES + F.col("pos")).cast("decimal(38,0)")
+    placed = simhashes(lines_of(docs.where("id IS NOT NULL"))).withColumn("place", place).checkpoint()
+    kinds = placed.groupBy("line").agg(F.min("place").alias("first"), F.any_value("id").alias("holder"), F.any_value("bits").alias("bits")).checkpoint()
+    keyed = kinds.select(F.explode(block_keys(F.col("bits"))).alias("key"), F.col("line").alias("node"))
 
     def confirm(pairs: DataFrame) -> DataFrame:
         ends = pairs.select(F.col("a").alias("line")).union(pairs.select("b")).distinct()
-        places = kinds.join(ends, "line").select("first.id", "first.pos", "line").checkpoint()
-        found = docs.join(small(places.select("id").distinct()), "id", "left_semi").select("id", F.posexplode(F.split("text", "\n", -1)).alias("pos", "raw"))
-        texts = found.join(small(places), ["id", "pos"]).select("line", normalised(F.col("raw")).alias("norm"))
+        wanted = kinds.join(ends, "line").select("line", F.col("holder").alias("id")).checkpoint()
+        found = lines_of(docs.join(small(wanted.select("id").distinct()), "id", "left_semi"))
+        texts = found.join(small(wanted), ["id", "line"]).dropDuplicates(["line"]).select("line", F.array_join("words", " ").alias("norm"))
         both = pairs.join(texts.toDF("a", "s"), "a").join(texts.toDF("b", "t"), "b")
         most = F.floor((1 - similarity) * F.greatest(F.length("s"), F.length("t"))).cast("int")
         return both.withColumn("most", most).where("levenshtein(s, t, most) >= 0")
 
-    groups = link_buckets(keyed, confirm, lambda x, y: F.bit_count(x.bitwiseXOR(y)) <= RADIUS)
+    near = lambda x, y: F.bit_count(x.bitwiseXOR(y)) <= RADIUS
+    groups = link_buckets(keyed, kinds.select(F.col("line").alias("node"), F.col("bits").alias("sketch")), near, confirm)
     named = kinds.join(groups, kinds["line"] == groups["node"], "left").select("line", "first", F.coalesce("component", "line").alias("component"))
     kept = named.groupBy("component").agg(F.min("first").alias("kept"))
     keeper = named.join(kept, "component").select("line", "kept")
-    extra = placed.join(keeper, "line").where(~(F.struct("id", "pos") == F.col("kept")))
-    return extra.groupBy("id").agg(F.collect_set("pos").alias("gone"))
+    return placed.join(keeper, "line").where("place > kept").groupBy("id").agg(F.collect_set("pos").alias("gone"))
 
 
 def dedupe_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:

@@ -35,27 +35,27 @@ def components(edges: DataFrame) -> DataFrame:
             return labels
 
 
-def link_buckets(keyed: DataFrame, confirm: Callable[[DataFrame], DataFrame], near: Callable[[Column, Column], Column] | None = None) -> DataFrame:
+def link_buckets(keyed: DataFrame, sketches: DataFrame, near: Callable[[Column, Column], Column], confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """(node, component) for nodes that a confirmed link joins to another node.
 
-    ``keyed(key, node, sketch)`` has each node once per bucket key; nodes that
-    share a key are candidates. ``near(sketch, sketch)`` is a cheap first test and
-    ``confirm(pairs(a, b))`` returns the pairs that really are links.
+    ``keyed(key, node)`` has each node once per bucket key; nodes that share a key
+    are candidates. ``near`` is a cheap first test on their ``sketches(node, sketch)``,
+    and ``confirm(pairs(a, b))`` returns the pairs that really are links.
 
     Each bucket first links its members to its smallest node only, which joins
-    most groups of copies with one pair per member. Members of one bucket that
-    are still in different groups then meet pairwise, so no link that could
-    change a group is missed.
+    most groups of copies with one pair per member. Members of one bucket that are
+    still in different groups then meet pairwise, so no link that could change a
+    group is missed.
     """
-    near = near or (lambda x, y: F.lit(True))
-    heads = keyed.groupBy("key").agg(F.min(F.struct("node", "sketch")).alias("head"), F.max("node").alias("last")).where("head.node < last")
-    shared = keyed.join(heads.select("key", "head"), "key").checkpoint()
-    star = shared.where(F.col("node") != F.col("head.node")).where(near(F.col("sketch"), F.col("head.sketch")))
-    tried = star.select(F.col("head.node").alias("a"), F.col("node").alias("b")).distinct().checkpoint()
+    full = keyed.groupBy("key").count().where("count > 1").select("key")
+    shared = keyed.join(full, "key").join(sketches, "node").select("key", "node", "sketch").checkpoint()
+    heads = shared.groupBy("key").agg(F.min("node").alias("node")).join(sketches, "node").select("key", F.col("node").alias("head"), F.col("sketch").alias("head_sketch"))
+    star = shared.join(heads, "key").where((F.col("node") != F.col("head")) & near(F.col("sketch"), F.col("head_sketch")))
+    tried = star.select(F.col("head").alias("a"), F.col("node").alias("b")).distinct().checkpoint()
     links = confirm(tried).select("a", "b").checkpoint()
-    first = components(links)
+    groups = components(links)
 
-    placed = shared.join(first, "node", "left").select("key", "node", "sketch", F.coalesce("component", "node").alias("component"))
+    placed = shared.join(groups, "node", "left").select("key", "node", "sketch", F.coalesce("component", "node").alias("component"))
     split = placed.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi").select("key")
     apart = placed.join(split, "key").checkpoint()
     x, y = apart.alias("x"), apart.alias("y")
@@ -67,6 +67,6 @@ def link_buckets(keyed: DataFrame, confirm: Callable[[DataFrame], DataFrame], ne
         .checkpoint()
     )
     if cross.isEmpty():
-        return first
+        return groups
     more = confirm(cross).select("a", "b").checkpoint()
-    return first if more.isEmpty() else components(links.union(more))
+    return groups if more.isEmpty() else components(links.union(more))

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltlake.llm.linking import link_buckets, small
@@ -46,12 +47,15 @@ def _signatures(words: int, parts: int):
                     for k, seed in enumerate(seeds):
                         x = shingles * seed
                         lows[row, k] = (x ^ (x >> np.uint64(32))).min()
+            # two bits of every minhash
+            bits = (mix64(lows[:, :32]) >> np.uint64(62)) << (2 * np.arange(min(32, 4 * parts), dtype=np.uint64))
+            sketch = np.bitwise_or.reduce(bits, axis=1).view(np.int64)
             pairs = mix64(lows[:, 0::2] * np.uint64(31) + lows[:, 1::2]).view(np.int64)
             offsets = pa.array(np.arange(len(batch) + 1, dtype=np.int32) * parts)
             left, right = (pa.ListArray.from_arrays(offsets, pa.array(np.ascontiguousarray(x).ravel())) for x in (pairs[:, :parts], pairs[:, parts:]))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(sizes), pa.array(identity[0].view(np.int64)), pa.array(identity[1].view(np.int64)), left, right],
-                names=["id", "n_shingles", "set_a", "set_b", "left", "right"],
+                [batch.column("id"), pa.array(sizes), pa.array(identity[0].view(np.int64)), pa.array(identity[1].view(np.int64)), pa.array(sketch), left, right],
+                names=["id", "n_shingles", "set_a", "set_b", "sketch", "left", "right"],
             )
 
     return run
@@ -79,20 +83,21 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, parts: i
     Two collections of ``parts`` small bands (two minhashes each) are paired into
     parts^2 table keys, so 4 * parts minhashes do the work of 4 * parts^2. A pair at
     similarity s is missed with probability below 2 * (1 - s^2)^parts. Documents
-    with equal sets are one candidate; links are confirmed on whole sets.
+    with equal sets are one candidate. Candidates whose sketches of minhashes are far
+    apart are passed over (below 1 in 10,000 of true links); others are confirmed on whole sets.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
-    signed = texts.mapInArrow(_signatures(words, parts), "id long, n_shingles long, set_a long, set_b long, left array<long>, right array<long>").checkpoint()
+    signed = texts.mapInArrow(_signatures(words, parts), "id long, n_shingles long, set_a long, set_b long, sketch long, left array<long>, right array<long>").checkpoint()
     classes = (
         signed.where("n_shingles > 0 AND id IS NOT NULL")
         .groupBy("set_a", "set_b")
-        .agg(F.min("id").alias("node"), F.any_value("left").alias("left"), F.any_value("right").alias("right"))
+        .agg(F.min("id").alias("node"), F.any_value("sketch").alias("sketch"), F.any_value("left").alias("left"), F.any_value("right").alias("right"))
         .checkpoint()
     )
     keyed = (
         classes.select("node", "right", F.posexplode("left").alias("i", "x"))
         .select("node", "i", "x", F.posexplode("right").alias("j", "y"))
-        .select(F.xxhash64("i", "x", "j", "y").alias("key"), "node", F.lit(0).alias("sketch"))
+        .select(F.xxhash64("i", "x", "j", "y").alias("key"), "node")
     )
 
     def confirm(pairs: DataFrame) -> DataFrame:
@@ -102,7 +107,16 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, parts: i
         sized = joined.select("a", "b", F.size(F.array_intersect("s", "t")).cast("long").alias("both"), (F.size("s") + F.size("t")).alias("total"))
         return sized.where(100 * F.col("both") >= percent * (F.col("total") - F.col("both")))
 
-    groups = link_buckets(keyed, confirm)
+    def near(x: Column, y: Column) -> Column:
+        """Whether at most ``most`` of the minhashes kept in the sketches differ."""
+        differ = x.bitwiseXOR(y)
+        return F.bit_count(differ.bitwiseOR(F.shiftrightunsigned(differ, 1)).bitwiseAND(F.lit(0x5555555555555555))) <= most
+
+    # a pair at the least similarity differs in so many sketched minhashes on average, and rarely in 4.5 deviations more
+    rate = 0.75 * (1 - percent / 100)
+    kept = min(32, 4 * parts)
+    most = math.ceil(kept * rate + 4.5 * math.sqrt(kept * rate * (1 - rate)))
+    groups = link_buckets(keyed, classes.select("node", "sketch"), near, confirm)
     named = classes.join(groups, "node", "left").select("set_a", "set_b", F.coalesce("component", "node").alias("component"))
     return (
         signed.select("id", "n_shingles", "set_a", "set_b")

@@ -12,20 +12,20 @@ from pyspark.sql import functions as F
 
 from voltlake.llm.text_arrays import mix64, text_chunks
 
-GRAM = 16
-PIECES = pa.schema([("id", pa.int64()), ("start", pa.int64()), ("stop", pa.int64()), ("anchor", pa.uint8()), ("text", pa.binary())])
+GRAM = 12
+PIECES = pa.schema([("id", pa.int64()), ("start", pa.int64()), ("size", pa.int32()), ("anchor", pa.uint8()), ("text", pa.binary())])
 SPANS = "id long, start long, stop long"
 
 
 def _gram_hashes(data: np.ndarray) -> np.ndarray:
-    """A hash of the 16 bytes from each position."""
+    """A hash of the ``GRAM`` bytes from each position."""
     n = len(data)
-    raw = data.tobytes() + bytes(16)
+    raw = data.tobytes() + bytes(24)
     eights = np.empty(n + 8, dtype=np.uint64)
     for k in range(8):
         lane = eights[k::8]
-        lane[:] = np.frombuffer(raw, dtype="<u8", offset=k, count=len(lane)) if 8 * len(lane) + k <= len(raw) else np.frombuffer((raw + bytes(8))[k:], dtype="<u8", count=len(lane))
-    x = (eights[:n] * np.uint64(0x9E3779B97F4A7C15) + eights[8 : n + 8]) * np.uint64(0xBF58476D1CE4E5B9)
+        lane[:] = np.frombuffer(raw, dtype="<u8", offset=k, count=len(lane))
+    x = (eights[:n] * np.uint64(0x9E3779B97F4A7C15) + eights[GRAM - 8 : n + GRAM - 8]) * np.uint64(0xBF58476D1CE4E5B9)
     return x ^ (x >> np.uint64(32))
 
 
@@ -53,17 +53,17 @@ def _joined(ids: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> tuple[np.
 def _cut(length: int, shards: int):
     """Cuts every text into pieces, each holding the consecutive ``length``-byte strings that share an anchor.
 
-    The anchor of a string is its 16-byte gram with the least hash, so equal
+    The anchor of a string is its 12-byte gram with the least hash, so equal
     strings always go to the same shard. A piece that a smaller document of the
     same run of rows also has is known to be repeated and travels without text.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3))
+        options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 9))
         for batch in batches:
             batch = batch.take(pa.array(np.argsort(batch.column("id").to_numpy(), kind="stable")))
             ids = batch.column("id").to_numpy()
-            for first, end, data, offsets in text_chunks(batch.column("text")):
+            for first, end, data, offsets in text_chunks(batch.column("text"), 1_500_000):
                 n = len(data) - length + 1
                 if n <= 0:
                     continue
@@ -78,7 +78,8 @@ def _cut(length: int, shards: int):
                 if not len(starts):
                     continue
                 stops = np.flatnonzero(whole[:n] & (turn[1:] | ~whole[1:])) + length
-                anchors = grams[starts[:, None] + np.arange(length - GRAM + 1)].argmin(axis=1)
+                reach = np.arange(length - GRAM + 1)
+                anchors = np.concatenate([grams[starts[k : k + 20_000, None] + reach].argmin(axis=1) for k in range(0, len(starts), 20_000)])
                 rows = np.searchsorted(offsets, starts, side="right") - 1
                 owner, origin = ids[first:end][rows], offsets[rows]
                 raw = data.tobytes()
@@ -95,7 +96,7 @@ def _cut(length: int, shards: int):
                     [
                         pa.array(owners),
                         pa.array(np.r_[(starts - origin)[fresh], done[1]]),
-                        pa.array(np.r_[(stops - origin)[fresh], done[2]]),
+                        pa.array(np.r_[np.zeros(len(fresh), np.int64), done[2] - done[1]], pa.int32()),
                         pa.array(np.r_[anchors[fresh], np.zeros(len(done[0]), np.int64)].astype(np.uint8)),
                         pa.array([texts[k] for k in fresh.tolist()] + [b""] * len(done[0]), pa.binary()),
                     ],
@@ -145,10 +146,11 @@ def _repeats(length: int):
     def run(table: pa.Table) -> pa.Table:
         pieces = pa.concat_tables([pa.ipc.open_stream(x.as_buffer()).read_all() for x in table["pieces"]]).combine_chunks()
         pieces = pieces.take(pa.array(np.argsort(pieces["id"].to_numpy(), kind="stable")))
-        ids, starts, stops = (pieces[k].to_numpy() for k in ("id", "start", "stop"))
+        ids, starts = (pieces[k].to_numpy() for k in ("id", "start"))
         texts = pieces["text"].combine_chunks()
         texts = texts.chunk(0) if isinstance(texts, pa.ChunkedArray) else texts
         sizes = pc.binary_length(texts).to_numpy()
+        stops = starts + sizes + pieces["size"].to_numpy()
         code = pc.dictionary_encode(texts).indices.to_numpy()
         _, heads = np.unique(code, return_index=True)
         whole = (sizes == 0) | (ids[heads][code] < ids)
@@ -159,8 +161,8 @@ def _repeats(length: int):
             _, bounds, data = texts.buffers()
             offsets = np.frombuffer(bounds, dtype=np.int32)[texts.offset : texts.offset + len(texts)]
             at = offsets[rest].astype(np.int64) + pieces["anchor"].to_numpy()[rest]
-            grams = np.lib.stride_tricks.sliding_window_view(np.frombuffer(data, dtype=np.uint8), GRAM)[at].view("<u8")
-            anchor = mix64(grams[:, 0] + mix64(grams[:, 1]))
+            grams = np.lib.stride_tricks.sliding_window_view(np.frombuffer(data, dtype=np.uint8), GRAM)[at].view("<u4").astype(np.uint64)
+            anchor = mix64(grams[:, 0] + mix64(grams[:, 1] + mix64(grams[:, 2])))
             order = np.argsort(anchor, kind="stable")
             rest, anchor = rest[order], anchor[order]
             first = np.flatnonzero(np.r_[True, anchor[1:] != anchor[:-1]])
@@ -168,7 +170,7 @@ def _repeats(length: int):
             # within an anchor, pieces are in document order: one document alone has no earlier copy
             shared = np.repeat(ids[rest[first]] != ids[rest[first + counts - 1]], counts)
             load = np.cumsum(np.where(shared, sizes[rest], 0))
-            part = np.repeat(load[first] // 8_000_000, counts)
+            part = np.repeat(load[first] // 4_000_000, counts)
             for k in np.unique(part[shared]):
                 some = np.sort(rest[shared & (part == k)])
                 out.append(windows(ids[some], starts[some], texts.take(pa.array(some))))
@@ -178,14 +180,21 @@ def _repeats(length: int):
     return run
 
 
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compresses each text for the shuffle."""
+    for batch in batches:
+        texts = [x.as_py() or b"" for x in batch.column("text")]
+        packed = [pa.compress(x, codec="zstd", asbytes=True) if x else b"" for x in texts]
+        yield pa.record_batch([batch.column("id"), pa.array(map(len, texts), pa.int64()), pa.array(packed, pa.binary())], names=["id", "size", "text"])
+
+
 def _keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cuts spans out of texts."""
+    """Cuts spans out of compressed texts."""
     for batch in batches:
-        texts, spans = batch.column("text"), batch.column("spans")
+        texts, sizes, spans = batch.column("text"), batch.column("size").to_pylist(), batch.column("spans")
         kept, removed, counts = [], [], []
         for row in range(len(batch)):
-            text = texts[row].as_buffer() if texts[row].is_valid else None
-            text = memoryview(text) if text is not None else memoryview(b"")
+            text = memoryview(pa.decompress(texts[row].as_buffer(), sizes[row], codec="zstd") if sizes[row] else b"")
             parts, at, cut, runs = [], 0, 0, 0
             if spans[row].is_valid:
                 own = spans[row].values
@@ -201,7 +210,7 @@ def _keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([batch.column("id"), pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(counts, pa.int64())], names=["doc_id", "kept", "n_removed", "n_spans"])
 
 
-def remove_repeated_text(docs: DataFrame, length: int = 50, shard_bytes: int = 6_000_000) -> DataFrame:
+def remove_repeated_text(docs: DataFrame, length: int = 50, shard_bytes: int = 4_000_000) -> DataFrame:
     """Removes every byte inside a ``length``-byte string that also starts in a document with a smaller id.
 
     ``docs`` needs an integer ``doc_id`` that is unique, and ``text``, taken as UTF-8
@@ -224,4 +233,5 @@ def remove_repeated_text(docs: DataFrame, length: int = 50, shard_bytes: int = 6
         .groupBy("id")
         .agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
     )
-    return texts.join(spans, "id", "left").mapInArrow(_keep, "doc_id long, kept binary, n_removed long, n_spans long")
+    packed = texts.mapInArrow(_pack, "id long, size long, text binary")
+    return packed.join(spans, "id", "left").mapInArrow(_keep, "doc_id long, kept binary, n_removed long, n_spans long")
