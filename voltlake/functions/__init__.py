@@ -2,6 +2,7 @@
 
 from voltlake.functions.numeric import (
     as_exact,
+    bounded,
     exact_sum,
     mean_half_up,
     ratio_half_up,
@@ -14,6 +15,7 @@ from voltlake.functions.draws import draw_bool, draw_choice, draw_int, draw_unif
 
 __all__ = [
     "as_exact",
+    "bounded",
     "exact_sum",
     "mean_half_up",
     "ratio_half_up",

@@ -59,3 +59,9 @@ def ratio_half_up(num, den, places: int) -> Column:
     b = d * 2
     q = ((m - F.pmod(m, b)) / b).cast("long")
     return F.when(d > 0, (F.signum(n) * q / F.lit(float(scale))).cast("double"))
+
+
+def bounded(value: Column, low: int, high: int) -> Column:
+    """The value itself; outside ``low`` to ``high`` the query fails."""
+    message = F.format_string(f"%d is not between {low} and {high}", value)
+    return F.when(value.between(low, high), value).otherwise(F.raise_error(message).cast("long"))

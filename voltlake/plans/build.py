@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from voltlake.operators.keys import require_unique
 from voltlake.plans import marts, quality, warehouse
@@ -91,7 +92,7 @@ def export_bi_bundle(spark: SparkSession, tables: dict[str, DataFrame], root: st
     """Writes each table as CSV with a header; returns (dataset, row_count, path)."""
     rows = []
     for name, df in tables.items():
-        path = export_csv(df, root, f"{prefix}{name}", single_file=single_file)
-        back = spark.read.option("header", True).option("escape", '"').csv(path)
-        rows.append((name, back.count(), path))
+        written = Observation()
+        path = export_csv(df.observe(written, F.count(F.lit(1)).alias("rows")), root, f"{prefix}{name}", single_file=single_file)
+        rows.append((name, written.get["rows"], path))
     return spark.createDataFrame(rows, "dataset string, row_count long, path string")

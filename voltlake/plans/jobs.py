@@ -17,6 +17,7 @@ from voltlake.plans import features as feat
 from voltlake.plans import models, quality, recommend, reports, warehouse
 from voltlake.plans.layers import Layers
 from voltlake.session import scratch_path, use_utc
+from voltlake.sources.publish import files_state
 from voltlake.sources.schemas import OPERATIONAL_KEYS
 
 # ------------------------------------------------------------------ stage
@@ -275,22 +276,20 @@ def _train_failure(spark: SparkSession, root: str):
     return rows, model, usable, fills, preds
 
 
-# One trained model run per Spark application and table folder: the snapshot,
-# reports, export and scoring jobs reuse the published run instead of refitting.
-_MODEL_RUNS: dict[tuple[str, str, str], tuple] = {}
+# The newest trained run of each kind. Readers use it only while the tables' files
+# are the ones it was fitted on; training always fits.
+_newest_runs: dict[str, tuple[tuple[str, str], tuple]] = {}
 
 
-def _run_key(spark: SparkSession, root: str, kind: str) -> tuple[str, str, str]:
-    return (spark.sparkContext.applicationId, os.path.abspath(root), kind)
+def _run(spark: SparkSession, root: str, kind: str, fit, refit: bool) -> tuple:
+    state = (spark.sparkContext.applicationId, files_state(spark, root))
+    if refit or _newest_runs.get(kind, (None,))[0] != state:
+        _newest_runs[kind] = (state, fit(spark, root))
+    return _newest_runs[kind][1]
 
 
-def _failure_outputs(spark: SparkSession, root: str, path: str | None = None):
-    key = _run_key(spark, root, "failure")
-    if path is None and key in _MODEL_RUNS:
-        return _MODEL_RUNS[key]
-    result = _fit_failure_outputs(spark, root, path)
-    _MODEL_RUNS[key] = result
-    return result
+def _failure_outputs(spark: SparkSession, root: str, refit: bool = False):
+    return _run(spark, root, "failure", _fit_failure_outputs, refit)
 
 
 def _fit_failure_outputs(spark: SparkSession, root: str, path: str | None = None):
@@ -310,7 +309,7 @@ def _fit_failure_outputs(spark: SparkSession, root: str, path: str | None = None
 
 def train_failure_model(spark: SparkSession, root: str) -> DataFrame:
     """Fits the failure-risk model, saves it with metadata and metrics, returns holdout predictions."""
-    return _failure_outputs(spark, root)[1]
+    return _failure_outputs(spark, root, refit=True)[1]
 
 
 def failure_model_metrics(spark: SparkSession, root: str) -> DataFrame:
@@ -328,11 +327,8 @@ def score_failure_risk(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-def _demand_outputs(spark: SparkSession, root: str):
-    key = _run_key(spark, root, "demand")
-    if key not in _MODEL_RUNS:
-        _MODEL_RUNS[key] = _fit_demand_outputs(spark, root)
-    return _MODEL_RUNS[key]
+def _demand_outputs(spark: SparkSession, root: str, refit: bool = False):
+    return _run(spark, root, "demand", _fit_demand_outputs, refit)
 
 
 def _fit_demand_outputs(spark: SparkSession, root: str):
@@ -350,7 +346,7 @@ def _fit_demand_outputs(spark: SparkSession, root: str):
 
 def train_demand_model(spark: SparkSession, root: str) -> DataFrame:
     """Fits the demand forest, saves it with metadata and metrics, returns holdout predictions."""
-    return _demand_outputs(spark, root)[0]
+    return _demand_outputs(spark, root, refit=True)[0]
 
 
 def demand_model_metrics(spark: SparkSession, root: str) -> DataFrame:
@@ -414,12 +410,12 @@ def build_corpus(spark: SparkSession, root: str, procedures: DataFrame | None =
 
 
 def default_index_path(spark: SparkSession, root: str) -> str:
-    """Where the maintenance index of a table folder is published (under the shared folder)."""
+    """Where the index of a table folder's present files is published (under the shared folder); changed files get a new place."""
     import hashlib
 
     from voltlake.session import shared_dir
 
-    digest = hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:16]
+    digest = hashlib.sha1(files_state(spark, root).encode()).hexdigest()[:16]
     return os.path.join(shared_dir(spark), "maintenance-index", digest)
 
 

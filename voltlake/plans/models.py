@@ -78,16 +78,13 @@ def feature_vectors(model: PipelineModel, df: DataFrame, keep: list[str]) -> Dat
 # --------------------------------------------------------------- failure
 
 
-ROWS_PER_TRAINING_PARTITION = 500_000
+TRAINING_PARTITIONS = 32
 
 
-def training_partitions(n_rows: int) -> int:
-    """Partitions for a cached training set: one per half-million rows.
-
-    Iterative solvers run one distributed pass per iteration; on small inputs
-    the per-task overhead dominates, on large ones the work spreads out.
-    """
-    return max(1, -(-n_rows // ROWS_PER_TRAINING_PARTITION))
+def placed_rows(train: DataFrame) -> DataFrame:
+    """Training rows in a fixed place and order, so that the same rows always give the same model."""
+    keys = [c for c in ("station_id", "state", "metric_date") if c in train.columns]
+    return train.repartition(TRAINING_PARTITIONS, *keys).sortWithinPartitions(*keys)
 
 
 def class_weights(train: DataFrame, label: str) -> DataFrame:
@@ -113,7 +110,7 @@ def train_failure_model(rows: DataFrame, candidates: list[str], label: str = "fa
         standardization=False, maxIter=max_iter, fitIntercept=True, probabilityCol="_prob",
         rawPredictionCol="_raw", predictionCol="_pred",
     )
-    fit_input = weighted.withColumn(label, F.col(label).cast("double")).repartition(training_partitions(n))
+    fit_input = placed_rows(weighted.withColumn(label, F.col(label).cast("double")))
     model = Pipeline(stages=[*preprocessing_stages(usable, fills), lr]).fit(fit_input)
     train.unpersist()
     return model, usable, fills, n
@@ -195,10 +192,7 @@ def train_demand_model(rows: DataFrame, candidates: list[str], label: str = "ses
         featuresCol="features", labelCol=label, predictionCol="_pred", numTrees=250, maxDepth=8,
         minInstancesPerNode=2, featureSubsetStrategy="all", seed=seed,
     )
-    n = train.count()
-    model = Pipeline(stages=[*preprocessing_stages(usable, fills), rf]).fit(
-        train.withColumn(label, F.col(label).cast("double")).repartition(training_partitions(n))
-    )
+    model = Pipeline(stages=[*preprocessing_stages(usable, fills), rf]).fit(placed_rows(train.withColumn(label, F.col(label).cast("double"))))
     train.unpersist()
     return model, usable, fills
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from voltlake.functions import bounded
 from voltlake.operators.ranking import latest_per_key, min_max_scale, top_k_per_group
 
 # Score weights: predicted risk, failure rate, latest queue time, latest demand.
@@ -67,12 +68,12 @@ def recommend_stations(snapshot: DataFrame, requests: DataFrame) -> DataFrame:
     """Answers a table of (request_id, state, top_k, max_risk) requests in one job.
 
     State matches ignoring case and surrounding blanks; stations at or below
-    the risk cap rank by score, then station_id. top_k is bounded to 1-20.
+    the risk cap rank by score, then station_id. A top_k outside 1-20 is an error.
     """
     req = requests.select(
         F.col("request_id").cast("long").alias("request_id"),
         normalised_state("state").alias("_state"),
-        F.least(F.greatest(F.coalesce(F.col("top_k").cast("long"), F.lit(5)), F.lit(1)), F.lit(MAX_TOP_K)).alias("_k"),
+        bounded(F.coalesce(F.col("top_k").cast("long"), F.lit(5)), 1, MAX_TOP_K).alias("_k"),
         F.coalesce(F.col("max_risk").cast("double"), F.lit(0.35)).alias("_cap"),
     )
     snap = snapshot.withColumn("_state", normalised_state("state"))

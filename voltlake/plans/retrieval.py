@@ -14,6 +14,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from voltlake.functions import bounded
 from voltlake.operators.ranking import top_k_per_group
 
 TOKEN_PATTERN = r"[\p{L}\p{N}_]{2,}"
@@ -118,7 +119,7 @@ def retrieve_documents(queries: DataFrame, corpus: DataFrame, vocab: DataFrame,
     """Top documents per query by cosine similarity; zero-score documents fill the list."""
     q = queries.select(
         F.col("query_id").cast("long").alias("query_id"), "text",
-        F.least(F.greatest(F.coalesce(F.col("top_k").cast("long"), F.lit(3)), F.lit(1)), F.lit(MAX_TOP_K)).alias("_k"),
+        bounded(F.coalesce(F.col("top_k").cast("long"), F.lit(3)), 1, MAX_TOP_K).alias("_k"),
     )
     qv = query_vectors(q, vocab, stop_words)
     scored = qv.join(postings, "term").groupBy("query_id", "document_id").agg(F.sum(F.col("qweight") * F.col("weight")).alias("score"))

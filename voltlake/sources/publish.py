@@ -8,6 +8,7 @@ complete run.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,12 +27,31 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    p, fs = _fs(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
+def files_state(spark: SparkSession, root: str) -> str:
+    """A digest of every file below a folder: path, size and time of change."""
+    p, fs = _fs(spark, root)
+    files, found = fs.listFiles(p, True), []
+    while files.hasNext():
+        f = files.next()
+        found.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(found)).encode()).hexdigest()
+
+
+#: CSV text keeps its blanks, quotes and line breaks when written and read with these.
+CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def publish_table(df: DataFrame, root: str, layer: str, name: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> str:
     """Replaces ``root/layer/name`` in full with ``df``."""
     path = os.path.join(root, layer, name)
     w = df.write.mode("overwrite").format(fmt)
     if fmt == "csv":
-        w = w.option("header", True).option("escape", '"')
+        w = w.options(**CSV)
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.save(path)
@@ -42,7 +62,7 @@ def export_csv(df: DataFrame, root: str, name: str, single_file: bool = False) -
     """CSV with a header. Single-file output funnels through one task and is opt-in."""
     out = df.coalesce(1) if single_file else df
     path = os.path.join(root, name)
-    out.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    out.write.mode("overwrite").options(**CSV).csv(path)
     return path
 
 
@@ -55,7 +75,8 @@ def read_table(spark: SparkSession, roots: list[str], layer: str, name: str, fmt
             if schema is not None:
                 r = r.schema(schema)
             if fmt == "csv":
-                r = r.option("header", True).option("escape", '"')
+                # an empty field is null, a quoted empty one is empty text
+                r = r.options(**CSV, multiLine=True, nullValue="\0")
             return r.load(path)
     raise FileNotFoundError(f"{layer}/{name} not found under {roots}")
 

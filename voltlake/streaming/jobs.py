@@ -23,11 +23,14 @@ from pyspark.sql import functions as F
 from voltlake.functions import exact_sum, mean_half_up, parse_instant
 from voltlake.operators.merge import newest_wins
 from voltlake.plans.incremental import StationDailyStore
-from voltlake.sources.publish import mark_complete, path_exists
+from voltlake.sources.publish import is_folder, mark_complete, path_exists
 from voltlake.sources.schemas import CHARGE_SESSIONS, QUEUE_EVENTS, TELEMETRY_EVENTS
 
 
 def file_stream(spark: SparkSession, folder: str, schema, glob: str | None = None, max_files: int | None = None) -> DataFrame:
+    """A stream of a table's files: ``folder`` holds either files that match ``glob`` or a folder of part files by that name."""
+    if glob and "*" not in glob and is_folder(spark, os.path.join(folder, glob)):
+        folder, glob = os.path.join(folder, glob), "*.parquet"
     r = spark.readStream.schema(schema)
     if glob:
         r = r.option("pathGlobFilter", glob)
