@@ -78,7 +78,7 @@ def feature_vectors(model: PipelineModel, df: DataFrame, keep: list[str]) -> Dat
 # --------------------------------------------------------------- failure
 
 
-TRAINING_PARTITIONS = 32
+TRAINING_PARTITIONS = 8
 
 
 def placed_rows(train: DataFrame) -> DataFrame:
