@@ -81,10 +81,10 @@ def feature_vectors(model: PipelineModel, df: DataFrame, keep: list[str]) -> Dat
 TRAINING_PARTITIONS = 8
 
 
-def placed_rows(train: DataFrame) -> DataFrame:
+def placed_rows(train: DataFrame, partitions: int = TRAINING_PARTITIONS) -> DataFrame:
     """Training rows in a fixed place and order, so that the same rows always give the same model."""
     keys = [c for c in ("station_id", "state", "metric_date") if c in train.columns]
-    return train.repartition(TRAINING_PARTITIONS, *keys).sortWithinPartitions(*keys)
+    return train.repartition(partitions, *keys).sortWithinPartitions(*keys)
 
 
 def class_weights(train: DataFrame, label: str) -> DataFrame:
@@ -192,7 +192,8 @@ def train_demand_model(rows: DataFrame, candidates: list[str], label: str = "ses
         featuresCol="features", labelCol=label, predictionCol="_pred", numTrees=250, maxDepth=8,
         minInstancesPerNode=2, featureSubsetStrategy="all", seed=seed,
     )
-    model = Pipeline(stages=[*preprocessing_stages(usable, fills), rf]).fit(placed_rows(train.withColumn(label, F.col(label).cast("double"))))
+    # one row per state and day: few enough for one partition, however many sessions there are
+    model = Pipeline(stages=[*preprocessing_stages(usable, fills), rf]).fit(placed_rows(train.withColumn(label, F.col(label).cast("double")), 1))
     train.unpersist()
     return model, usable, fills
 
