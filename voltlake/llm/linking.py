@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 #: Most rows of a two-column id table that may be broadcast (about 50 MB in an executor).
 BROADCAST_ROWS = 1_000_000
+#: Members of a bucket that meet one head, on average.
+PART = 8
 
 
 def small(ids: DataFrame) -> DataFrame:
@@ -42,22 +44,24 @@ def link_buckets(keyed: DataFrame, sketches: DataFrame, near: Callable[[Column,
     are candidates. ``near`` is a cheap first test on their ``sketches(node, sketch)``,
     and ``confirm(pairs(a, b))`` returns the pairs that really are links.
 
-    Each bucket first links its members to its smallest node only, which joins
-    most groups of copies with one pair per member. Members of one bucket that are
-    still in different groups then meet pairwise, so no link that could change a
-    group is missed.
+    Each bucket is first dealt into small parts, by another draw for every key, and
+    the members of a part only meet its smallest node. A document shares many
+    buckets with its copies, so this joins most groups with a few pairs per member.
+    Members of one bucket that are still in different groups then meet pairwise,
+    so no link that could change a group is missed.
     """
-    full = keyed.groupBy("key").count().where("count > 1").select("key")
-    shared = keyed.join(full, "key").join(sketches, "node").select("key", "node", "sketch").checkpoint()
-    heads = shared.groupBy("key").agg(F.min("node").alias("node")).join(sketches, "node").select("key", F.col("node").alias("head"), F.col("sketch").alias("head_sketch"))
-    star = shared.join(heads, "key").where((F.col("node") != F.col("head")) & near(F.col("sketch"), F.col("head_sketch")))
-    tried = star.select(F.col("head").alias("a"), F.col("node").alias("b")).distinct().checkpoint()
+    full = keyed.groupBy("key").count().where("count > 1")
+    drawn = F.pmod(F.xxhash64("key", "node"), F.ceil(F.col("count") / PART))
+    shared = keyed.join(full, "key").select("key", "node", drawn.alias("part")).checkpoint()
+    heads = shared.groupBy("key", "part").agg(F.min("node").alias("a"))
+    star = shared.join(heads, ["key", "part"]).where("node > a").select("a", F.col("node").alias("b")).distinct()
+    tried = star.join(sketches.toDF("a", "s"), "a").join(sketches.toDF("b", "t"), "b").where(near(F.col("s"), F.col("t"))).select("a", "b").checkpoint()
     links = confirm(tried).select("a", "b").checkpoint()
     groups = components(links)
 
-    placed = shared.join(groups, "node", "left").select("key", "node", "sketch", F.coalesce("component", "node").alias("component"))
+    placed = shared.join(groups, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
     split = placed.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi").select("key")
-    apart = placed.join(split, "key").checkpoint()
+    apart = placed.join(split, "key").join(sketches, "node").checkpoint()
     x, y = apart.alias("x"), apart.alias("y")
     cross = (
         x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.component") != F.col("y.component")) & (F.col("x.node") < F.col("y.node")) & near(F.col("x.sketch"), F.col("y.sketch")))

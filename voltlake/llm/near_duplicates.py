@@ -30,37 +30,64 @@ def shingle_sets(texts: pa.Array, words: int) -> Iterator[tuple[int, np.ndarray]
                 yield first + row, chain_hash(hashes, np.array([lo]), n) if n else np.zeros(0, dtype=np.uint64)
 
 
+#: Shingles in a block of documents whose sets one task compares with another block's (8 bytes each).
+BLOCK = 1_000_000
+#: Minhashes that a sketch keeps one bit of, and the 64-bit numbers that hold them.
+SKETCHED, LONGS = 512, 8
+
+
 def _signatures(words: int, parts: int):
-    """Per document: set size, a 128-bit identity of the set, and two collections of ``parts`` hashed MinHash pairs."""
-    seeds = mix64(np.arange(1, 4 * parts + 1, dtype=np.uint64)) | np.uint64(1)
+    """Per document: set size, a 128-bit identity of the set, a sketch, and two collections of ``parts`` hashed MinHash pairs."""
+    seeds = (mix64(np.arange(1, SKETCHED + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
+    salt = mix64(np.array([SKETCHED], dtype=np.uint64))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = np.zeros(len(batch), dtype=np.int64)
             identity = np.zeros((2, len(batch)), dtype=np.uint64)
-            lows = np.zeros((len(batch), 4 * parts), dtype=np.uint64)
+            lows = np.full((len(batch), SKETCHED), 0xFFFFFFFF, dtype=np.uint32)
             for row, shingles in shingle_sets(batch.column("text"), words):
                 sizes[row] = len(shingles)
                 if len(shingles):
                     identity[0, row] = mix64(shingles).sum()
-                    identity[1, row] = mix64(shingles ^ seeds[0]).sum()
-                    for k, seed in enumerate(seeds):
-                        x = shingles * seed
-                        lows[row, k] = (x ^ (x >> np.uint64(32))).min()
-            # two bits of every minhash
-            bits = (mix64(lows[:, :32]) >> np.uint64(62)) << (2 * np.arange(min(32, 4 * parts), dtype=np.uint64))
-            sketch = np.bitwise_or.reduce(bits, axis=1).view(np.int64)
-            pairs = mix64(lows[:, 0::2] * np.uint64(31) + lows[:, 1::2]).view(np.int64)
+                    identity[1, row] = mix64(shingles ^ salt).sum()
+                    short = (shingles >> np.uint64(32)).astype(np.uint32)[:, None]
+                    for k in range(0, len(short), 512):
+                        np.minimum(lows[row], (short[k : k + 512] * seeds).min(axis=0), out=lows[row])
+            bits = (lows * np.uint32(0x9E3779B1)) >> np.uint32(31)
+            sketch = np.packbits(bits.astype(bool), axis=1).view(np.int64)
+            banded = lows[:, : 4 * parts].astype(np.uint64)
+            pairs = mix64((banded[:, 0::2] << np.uint64(32)) | banded[:, 1::2]).view(np.int64)
             offsets = pa.array(np.arange(len(batch) + 1, dtype=np.int32) * parts)
             left, right = (pa.ListArray.from_arrays(offsets, pa.array(np.ascontiguousarray(x).ravel())) for x in (pairs[:, :parts], pairs[:, parts:]))
+            packed = pa.StructArray.from_arrays([pa.array(np.ascontiguousarray(sketch[:, k])) for k in range(LONGS)], names=[f"w{k}" for k in range(LONGS)])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(sizes), pa.array(identity[0].view(np.int64)), pa.array(identity[1].view(np.int64)), pa.array(sketch), left, right],
+                [batch.column("id"), pa.array(sizes), pa.array(identity[0].view(np.int64)), pa.array(identity[1].view(np.int64)), packed, left, right],
                 names=["id", "n_shingles", "set_a", "set_b", "sketch", "left", "right"],
             )
 
     return run
 
 
+def _alike(percent: int):
+    """The pairs of two blocks of documents whose sets are alike enough."""
+
+    def run(pairs: pa.Table, sets: pa.Table) -> pa.Table:
+        found: dict[int, list[np.ndarray]] = {}
+        for k, x in zip(sets["id"].to_pylist(), (x for chunk in sets["shingles"].chunks for x in chunk)):
+            found.setdefault(k, []).append(x.values.to_numpy())  # rows that repeat an id have a set each
+
+        def linked(s: np.ndarray, t: np.ndarray) -> bool:
+            both = len(np.intersect1d(s, t, assume_unique=True))
+            return 100 * both >= percent * (len(s) + len(t) - both)
+
+        ends = zip(pairs["a"].to_pylist(), pairs["b"].to_pylist())
+        keep = [any(linked(s, t) for s in found[a] for t in found[b]) for a, b in ends]
+        return pairs.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    return run
+
+
 def _sets(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -87,11 +114,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, parts: i
     apart are passed over (below 1 in 10,000 of true links); others are confirmed on whole sets.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
-    signed = texts.mapInArrow(_signatures(words, parts), "id long, n_shingles long, set_a long, set_b long, sketch long, left array<long>, right array<long>").checkpoint()
+    fields = ", ".join(f"w{k}: long" for k in range(LONGS))
+    signed = texts.mapInArrow(_signatures(words, parts), f"id long, n_shingles long, set_a long, set_b long, sketch struct<{fields}>, left array<long>, right array<long>").checkpoint()
     classes = (
         signed.where("n_shingles > 0 AND id IS NOT NULL")
         .groupBy("set_a", "set_b")
-        .agg(F.min("id").alias("node"), F.any_value("sketch").alias("sketch"), F.any_value("left").alias("left"), F.any_value("right").alias("right"))
+        .agg(F.min("id").alias("node"), F.any_value("n_shingles").alias("size"), F.any_value("sketch").alias("sketch"), F.any_value("left").alias("left"), F.any_value("right").alias("right"))
         .checkpoint()
     )
     keyed = (
@@ -101,21 +129,22 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, parts: i
     )
 
     def confirm(pairs: DataFrame) -> DataFrame:
-        ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-        sets = texts.join(small(ids.checkpoint()), "id", "left_semi").mapInArrow(_sets(words), "id long, shingles array<long>")
-        joined = pairs.join(sets.toDF("a", "s"), "a").join(sets.toDF("b", "t"), "b")
-        sized = joined.select("a", "b", F.size(F.array_intersect("s", "t")).cast("long").alias("both"), (F.size("s") + F.size("t")).alias("total"))
-        return sized.where(100 * F.col("both") >= percent * (F.col("total") - F.col("both")))
+        """Compares whole sets, block of documents by block; a set travels once to each block that it has a partner in."""
+        ids = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct().checkpoint()
+        blocks = 1 + (classes.join(ids, "node").agg(F.sum("size")).first()[0] or 0) // BLOCK
+        dealt = pairs.select("a", "b", *(F.pmod(F.xxhash64(x), F.lit(blocks)).alias(f"block_{x}") for x in ("a", "b")))
+        met = ["block_a", "block_b"]
+        sets = texts.join(small(ids.toDF("id")), "id", "left_semi").mapInArrow(_sets(words), "id long, shingles array<long>")
+        needed = dealt.select(*met, F.col("a").alias("id")).union(dealt.select(*met, "b")).distinct().join(sets, "id").toDF("id", "x", "y", "shingles")
+        return dealt.groupBy(met).cogroup(needed.groupBy("x", "y")).applyInArrow(_alike(percent), "a long, b long")
 
     def near(x: Column, y: Column) -> Column:
-        """Whether at most ``most`` of the minhashes kept in the sketches differ."""
-        differ = x.bitwiseXOR(y)
-        return F.bit_count(differ.bitwiseOR(F.shiftrightunsigned(differ, 1)).bitwiseAND(F.lit(0x5555555555555555))) <= most
-
-    # a pair at the least similarity differs in so many sketched minhashes on average, and rarely in 4.5 deviations more
-    rate = 0.75 * (1 - percent / 100)
-    kept = min(32, 4 * parts)
-    most = math.ceil(kept * rate + 4.5 * math.sqrt(kept * rate * (1 - rate)))
+        """Whether at most ``most`` bits of two sketches differ."""
+        return sum(F.bit_count(x[f"w{k}"].bitwiseXOR(y[f"w{k}"])) for k in range(LONGS)) <= most
+
+    # a pair at the least similarity differs in so many bits on average, and rarely in four deviations more
+    rate = (1 - percent / 100) / 2
+    most = math.ceil(SKETCHED * rate + 4 * math.sqrt(SKETCHED * rate * (1 - rate)))
     groups = link_buckets(keyed, classes.select("node", "sketch"), near, confirm)
     named = classes.join(groups, "node", "left").select("set_a", "set_b", F.coalesce("component", "node").alias("component"))
     return (
