@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 BROADCAST_ROWS = 1_000_000
 #: Members of a bucket that meet one head, on average.
 PART = 8
+#: Times that buckets are dealt into parts before their members meet pairwise.
+DRAWS = 3
 
 
 def small(ids: DataFrame) -> DataFrame:
@@ -37,36 +39,53 @@ def components(edges: DataFrame) -> DataFrame:
             return labels
 
 
-def link_buckets(keyed: DataFrame, sketches: DataFrame, near: Callable[[Column, Column], Column], confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def link_buckets(
+    keyed: DataFrame,
+    sketches: DataFrame,
+    near: Callable[[Column, Column], Column],
+    meeting: Callable[[Column, Column], Column],
+    confirm: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
     """(node, component) for nodes that a confirmed link joins to another node.
 
     ``keyed(key, node)`` has each node once per bucket key; nodes that share a key
     are candidates. ``near`` is a cheap first test on their ``sketches(node, sketch)``,
-    and ``confirm(pairs(a, b))`` returns the pairs that really are links.
+    ``meeting`` names the one of a pair's shared keys under which it counts, and
+    ``confirm(pairs(a, b))`` returns the pairs that really are links.
 
     Each bucket is first dealt into small parts, by another draw for every key, and
     the members of a part only meet its smallest node. A document shares many
-    buckets with its copies, so this joins most groups with a few pairs per member.
-    Members of one bucket that are still in different groups then meet pairwise,
-    so no link that could change a group is missed.
+    buckets with its copies, so a few such draws join most groups with a few pairs
+    per member. Members of one bucket that are still in different groups then meet
+    pairwise, so no link that could change a group is missed.
     """
     full = keyed.groupBy("key").count().where("count > 1")
-    drawn = F.pmod(F.xxhash64("key", "node"), F.ceil(F.col("count") / PART))
-    shared = keyed.join(full, "key").select("key", "node", drawn.alias("part")).checkpoint()
-    heads = shared.groupBy("key", "part").agg(F.min("node").alias("a"))
-    star = shared.join(heads, ["key", "part"]).where("node > a").select("a", F.col("node").alias("b")).distinct()
-    tried = star.join(sketches.toDF("a", "s"), "a").join(sketches.toDF("b", "t"), "b").where(near(F.col("s"), F.col("t"))).select("a", "b").checkpoint()
-    links = confirm(tried).select("a", "b").checkpoint()
-    groups = components(links)
+    apart = keyed.join(full, "key").withColumn("component", F.col("node")).checkpoint()
+    tried = links = groups = None
+    for turn in range(DRAWS):
+        part = F.pmod(F.xxhash64("key", "node", F.lit(turn)), F.ceil(F.col("count") / PART))
+        parts = apart.select("key", part.alias("part"), "node", "component")
+        heads = parts.groupBy("key", "part").agg(F.min(F.struct("component", "node")).alias("head"))
+        star = parts.join(heads, ["key", "part"]).where("component <> head.component")
+        pairs = star.select(F.least("node", "head.node").alias("a"), F.greatest("node", "head.node").alias("b")).distinct()
+        if tried is not None:
+            pairs = pairs.join(tried, ["a", "b"], "left_anti")
+        pairs = pairs.join(sketches.toDF("a", "s"), "a").join(sketches.toDF("b", "t"), "b").where(near(F.col("s"), F.col("t"))).select("a", "b").checkpoint()
+        found = confirm(pairs).select("a", "b").checkpoint()
+        tried, links = (pairs, found) if tried is None else (tried.union(pairs), links.union(found))
+        if turn == 0 or not found.isEmpty():
+            groups = components(links)
+        placed = apart.drop("component").join(groups, "node", "left").select("key", "count", "node", F.coalesce("component", "node").alias("component"))
+        split = placed.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi").select("key")
+        apart = placed.join(split, "key").checkpoint()
 
-    placed = shared.join(groups, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
-    split = placed.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi").select("key")
-    apart = placed.join(split, "key").join(sketches, "node").checkpoint()
-    x, y = apart.alias("x"), apart.alias("y")
+    sketched = apart.join(sketches, "node").checkpoint()
+    x, y = sketched.alias("x"), sketched.alias("y")
+    same = (F.col("x.key") == F.col("y.key")) & (F.col("x.component") != F.col("y.component")) & (F.col("x.node") < F.col("y.node"))
+    ends = F.col("x.sketch"), F.col("y.sketch")
     cross = (
-        x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.component") != F.col("y.component")) & (F.col("x.node") < F.col("y.node")) & near(F.col("x.sketch"), F.col("y.sketch")))
+        x.join(y, same & near(*ends) & (F.col("x.key") == meeting(*ends)))
         .select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
-        .distinct()
         .join(tried, ["a", "b"], "left_anti")
         .checkpoint()
     )

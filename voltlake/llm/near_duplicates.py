@@ -142,10 +142,17 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, parts: i
         """Whether at most ``most`` bits of two sketches differ."""
         return sum(F.bit_count(x[f"w{k}"].bitwiseXOR(y[f"w{k}"])) for k in range(LONGS)) <= most
 
+    def meeting(x: Column, y: Column) -> Column:
+        """The key of the first pair that two documents share in either collection."""
+        first = lambda side: F.array_position(F.zip_with(x[side], y[side], lambda p, q: p == q), True).cast("int") - 1
+        i, j = first("left"), first("right")
+        return F.xxhash64(i, F.get(x["left"], i), j, F.get(x["right"], j))
+
     # a pair at the least similarity differs in so many bits on average, and rarely in four deviations more
     rate = (1 - percent / 100) / 2
     most = math.ceil(SKETCHED * rate + 4 * math.sqrt(SKETCHED * rate * (1 - rate)))
-    groups = link_buckets(keyed, classes.select("node", "sketch"), near, confirm)
+    sketches = classes.select("node", F.struct("sketch.*", "left", "right").alias("sketch"))
+    groups = link_buckets(keyed, sketches, near, meeting, confirm)
     named = classes.join(groups, "node", "left").select("set_a", "set_b", F.coalesce("component", "node").alias("component"))
     return (
         signed.select("id", "n_shingles", "set_a", "set_b")
