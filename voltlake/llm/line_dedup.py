@@ -76,7 +76,7 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
 
     near = lambda x, y: F.bit_count(x.bitwiseXOR(y)) <= RADIUS
     meeting = lambda x, y: F.array_min(F.array_intersect(block_keys(x), block_keys(y)))
-    groups = link_buckets(keyed, kinds.select(F.col("line").alias("node"), F.col("bits").alias("sketch")), near, meeting, confirm)
+    groups = link_buckets(keyed, kinds.select(F.col("line").alias("node"), F.col("bits").alias("sketch"), F.col("bits").alias("bands")), near, meeting, confirm)
     named = kinds.join(groups, kinds["line"] == groups["node"], "left").select("line", "first", F.coalesce("component", "line").alias("component"))
     kept = named.groupBy("component").agg(F.min("first").alias("kept"))
     keeper = named.join(kept, "component").select("line", "kept")

@@ -12,7 +12,7 @@ BROADCAST_ROWS = 1_000_000
 #: Members of a bucket that meet one head, on average.
 PART = 8
 #: Times that buckets are dealt into parts before their members meet pairwise.
-DRAWS = 3
+DRAWS = 2
 
 
 def small(ids: DataFrame) -> DataFrame:
@@ -39,6 +39,11 @@ def components(edges: DataFrame) -> DataFrame:
             return labels
 
 
+def _joined(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """Edges that hold known groups together, one per member, and new links."""
+    return groups.where("component <> node").select(F.col("component").alias("a"), F.col("node").alias("b")).union(links)
+
+
 def link_buckets(
     keyed: DataFrame,
     sketches: DataFrame,
@@ -49,8 +54,9 @@ def link_buckets(
     """(node, component) for nodes that a confirmed link joins to another node.
 
     ``keyed(key, node)`` has each node once per bucket key; nodes that share a key
-    are candidates. ``near`` is a cheap first test on their ``sketches(node, sketch)``,
-    ``meeting`` names the one of a pair's shared keys under which it counts, and
+    are candidates. ``near`` is a cheap first test on the sketches in
+    ``sketches(node, sketch, bands)``, ``meeting`` finds from the bands the one of a
+    pair's shared keys under which it counts, and
     ``confirm(pairs(a, b))`` returns the pairs that really are links.
 
     Each bucket is first dealt into small parts, by another draw for every key, and
@@ -61,7 +67,8 @@ def link_buckets(
     """
     full = keyed.groupBy("key").count().where("count > 1")
     apart = keyed.join(full, "key").withColumn("component", F.col("node")).checkpoint()
-    tried = links = groups = None
+    light = sketches.select("node", "sketch")
+    tried = groups = None
     for turn in range(DRAWS):
         part = F.pmod(F.xxhash64("key", "node", F.lit(turn)), F.ceil(F.col("count") / PART))
         parts = apart.select("key", part.alias("part"), "node", "component")
@@ -70,11 +77,13 @@ def link_buckets(
         pairs = star.select(F.least("node", "head.node").alias("a"), F.greatest("node", "head.node").alias("b")).distinct()
         if tried is not None:
             pairs = pairs.join(tried, ["a", "b"], "left_anti")
-        pairs = pairs.join(sketches.toDF("a", "s"), "a").join(sketches.toDF("b", "t"), "b").where(near(F.col("s"), F.col("t"))).select("a", "b").checkpoint()
+        pairs = pairs.join(light.toDF("a", "s"), "a").join(light.toDF("b", "t"), "b").where(near(F.col("s"), F.col("t"))).select("a", "b").checkpoint()
         found = confirm(pairs).select("a", "b").checkpoint()
-        tried, links = (pairs, found) if tried is None else (tried.union(pairs), links.union(found))
-        if turn == 0 or not found.isEmpty():
-            groups = components(links)
+        tried = pairs if tried is None else tried.union(pairs)
+        if groups is None:
+            groups = components(found)
+        elif not found.isEmpty():
+            groups = components(_joined(groups, found))
         placed = apart.drop("component").join(groups, "node", "left").select("key", "count", "node", F.coalesce("component", "node").alias("component"))
         split = placed.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi").select("key")
         apart = placed.join(split, "key").checkpoint()
@@ -82,9 +91,8 @@ def link_buckets(
     sketched = apart.join(sketches, "node").checkpoint()
     x, y = sketched.alias("x"), sketched.alias("y")
     same = (F.col("x.key") == F.col("y.key")) & (F.col("x.component") != F.col("y.component")) & (F.col("x.node") < F.col("y.node"))
-    ends = F.col("x.sketch"), F.col("y.sketch")
     cross = (
-        x.join(y, same & near(*ends) & (F.col("x.key") == meeting(*ends)))
+        x.join(y, same & near(F.col("x.sketch"), F.col("y.sketch")) & (F.col("x.key") == meeting(F.col("x.bands"), F.col("y.bands"))))
         .select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
         .join(tried, ["a", "b"], "left_anti")
         .checkpoint()
@@ -92,4 +100,4 @@ def link_buckets(
     if cross.isEmpty():
         return groups
     more = confirm(cross).select("a", "b").checkpoint()
-    return groups if more.isEmpty() else components(links.union(more))
+    return groups if more.isEmpty() else components(_joined(groups, more))

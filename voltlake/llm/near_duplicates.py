@@ -151,7 +151,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, parts: i
     # a pair at the least similarity differs in so many bits on average, and rarely in four deviations more
     rate = (1 - percent / 100) / 2
     most = math.ceil(SKETCHED * rate + 4 * math.sqrt(SKETCHED * rate * (1 - rate)))
-    sketches = classes.select("node", F.struct("sketch.*", "left", "right").alias("sketch"))
+    sketches = classes.select("node", "sketch", F.struct("left", "right").alias("bands"))
     groups = link_buckets(keyed, sketches, near, meeting, confirm)
     named = classes.join(groups, "node", "left").select("set_a", "set_b", F.coalesce("component", "node").alias("component"))
     return (
