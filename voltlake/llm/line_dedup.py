@@ -10,47 +10,47 @@ from pyspark.sql import functions as F
 from voltlake.llm.linking import link_buckets, small
 
 #: Bits of a SimHash per pigeonhole block.
-BLOCKS = [13, 13, 13, 13, 12]
+BLOCKS = [13, 13, 13, 12, 12]
 RADIUS = 3
-#: What separates words: everything in ASCII but letters and digits.
-BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+#: Runs of what separates words inside a line: everything in ASCII but letters and digits.
+SEPARATORS = r"[\p{Punct}\p{Cntrl} &&[^\n]]+"
 #: A line's place as one number: doc_id times this plus the line's number.
 LINES = 10_000_000_000
 
 
-def words(line: Column) -> Column:
-    """Lower-case words of letters and digits."""
-    return F.split(F.lower(line), BETWEEN)
+def plain(text: Column) -> Column:
+    """Lower-case words with a blank between them; line breaks stay."""
+    return F.regexp_replace(F.lower(text), SEPARATORS, " ")
 
 
-def lines_of(docs: DataFrame) -> DataFrame:
-    """(id, pos, words, line) of every line with a word in ``docs(id, text)``; line is a hash of the words."""
-    split = docs.select("id", F.posexplode(F.split("text", "\n", -1)).alias("pos", "raw")).select("id", "pos", words(F.col("raw")).alias("words"))
-    # punctuation at either end leaves an empty word there
-    inner = F.when((F.get("words", F.lit(0)) == "") | (F.element_at("words", -1) == ""), F.array_remove("words", "")).otherwise(F.col("words"))
-    return split.select("id", "pos", inner.alias("words")).where(F.size("words") > 0).withColumn("line", F.xxhash64("words"))
+def split_lines(docs: DataFrame, text: Column) -> DataFrame:
+    """(id, pos, place, raw) of every line of ``text``."""
+    place = (F.col("id").cast("decimal(28,0)") * LINES + F.col("pos")).cast("decimal(38,0)")
+    return docs.select("id", F.posexplode(F.split(text, "\n", -1)).alias("pos", "raw")).withColumn("place", place)
 
 
-def simhashes(lines: DataFrame) -> DataFrame:
-    """(id, pos, line, bits): a 64-bit SimHash of the words of every line.
+def simhashes(docs: DataFrame) -> DataFrame:
+    """(id, pos, place, line, bits) of every line with a word in ``docs(id, text)``.
 
-    Each of 16 sums counts four bits of the word hashes, in 16 bits of a long each.
-    Beyond 65,535 words in a line counts run over and only equal lines surely agree.
+    line is a hash of the words in order. bits are 63, each set if more than half of the
+    words' hashes have it. A sum counts three of them, in 21 bits of a long each; beyond
+    two million words in a line it runs over, and only equal lines surely agree.
     """
-    hashed = lines.select("id", "pos", "line", F.explode("words").alias("word")).select("id", "pos", "line", F.xxhash64("word").alias("h"))
-    four = F.lit(0x0001000100010001)
-    counts = hashed.groupBy("id", "pos", "line").agg(F.count("*").alias("n"), *[F.sum(F.shiftright("h", k).bitwiseAND(four)).alias(f"s{k}") for k in range(16)])
+    lines = split_lines(docs, plain(F.col("text"))).select("id", "pos", "place", F.trim("raw").alias("norm")).where("norm <> ''")
+    words = lines.select("id", "pos", "place", F.xxhash64("norm").alias("line"), F.explode(F.split("norm", " ")).alias("word"))
+    three = F.lit(1 + (1 << 21) + (1 << 42))
+    hashed = words.withColumn("h", F.xxhash64("word"))
+    counts = hashed.groupBy("id", "pos", "place", "line").agg(F.count("*").alias("n"), *[F.try_sum(F.shiftright("h", k).bitwiseAND(three)).alias(f"s{k}") for k in range(21)])
     bits = F.lit(0).cast("long")
-    for k in range(16):
-        for part in range(4):
-            place = k + 16 * part
-            count = F.shiftrightunsigned(F.col(f"s{k}"), 16 * part).bitwiseAND(F.lit(0xFFFF))
-            bits = bits.bitwiseOR(F.when(2 * count > F.col("n"), F.lit((1 << place) - (1 << 64 if place == 63 else 0))).otherwise(F.lit(0)).cast("long"))
-    return counts.select("id", "pos", "line", bits.alias("bits"))
+    for k in range(21):
+        for lane in range(0, 63, 21):
+            count = F.shiftright(F.coalesce(f"s{k}", F.lit(0)), lane).bitwiseAND(F.lit((1 << 21) - 1))
+            bits = bits.bitwiseOR(F.when(2 * count > F.col("n"), F.lit(1 << (k + lane)).cast("long")).otherwise(F.lit(0).cast("long")))
+    return counts.select("id", "pos", "place", "line", bits.alias("bits"))
 
 
 def block_keys(bits: Column) -> Column:
-    """Keys made of two blocks each: hashes that differ in at most three of 64 bits share one."""
+    """Keys made of two blocks each: hashes that differ in at most three of their 63 bits share one."""
     parts, at = [], 0
     for width in BLOCKS:
         parts.append(F.shiftrightunsigned(bits, at).bitwiseAND(F.lit((1 << width) - 1)))
@@ -60,16 +60,15 @@ def block_keys(bits: Column) -> Column:
 
 def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """(id, gone): places of the lines to remove from each document that has any."""
-    place = (F.col("id").cast("decimal(28,0)") * LINES + F.col("pos")).cast("decimal(38,0)")
-    placed = simhashes(lines_of(docs.where("id IS NOT NULL"))).withColumn("place", place).checkpoint()
-    kinds = placed.groupBy("line").agg(F.min("place").alias("first"), F.any_value("id").alias("holder"), F.any_value("bits").alias("bits")).checkpoint()
+    placed = simhashes(docs.where("id IS NOT NULL")).checkpoint()
+    kinds = placed.groupBy("line").agg(F.min("place").alias("first"), F.any_value("bits").alias("bits")).checkpoint()
     keyed = kinds.select(F.explode(block_keys(F.col("bits"))).alias("key"), F.col("line").alias("node"))
 
     def confirm(pairs: DataFrame) -> DataFrame:
         ends = pairs.select(F.col("a").alias("line")).union(pairs.select("b")).distinct()
-        wanted = kinds.join(ends, "line").select("line", F.col("holder").alias("id")).checkpoint()
-        found = lines_of(docs.join(small(wanted.select("id").distinct()), "id", "left_semi"))
-        texts = found.join(small(wanted), ["id", "line"]).dropDuplicates(["line"]).select("line", F.array_join("words", " ").alias("norm"))
+        wanted = kinds.join(ends, "line").select("line", F.col("first").alias("place")).checkpoint()
+        found = split_lines(docs, F.col("text")).join(small(wanted), "place").select("line", F.trim(plain(F.col("raw"))).alias("norm"))
+        texts = found.where(F.xxhash64("norm") == F.col("line")).dropDuplicates(["line"])
         both = pairs.join(texts.toDF("a", "s"), "a").join(texts.toDF("b", "t"), "b")
         most = F.floor((1 - similarity) * F.greatest(F.length("s"), F.length("t"))).cast("int")
         return both.withColumn("most", most).where("levenshtein(s, t, most) >= 0")

@@ -65,8 +65,8 @@ def link_buckets(
     per member. Members of one bucket that are still in different groups then meet
     pairwise, so no link that could change a group is missed.
     """
-    full = keyed.groupBy("key").count().where("count > 1")
-    apart = keyed.join(full, "key").withColumn("component", F.col("node")).checkpoint()
+    full = keyed.groupBy("key").count().where("count > 1").checkpoint()
+    apart = keyed.join(small(full), "key").withColumn("component", F.col("node")).checkpoint()
     light = sketches.select("node", "sketch")
     tried = groups = None
     for turn in range(DRAWS):
