@@ -7,8 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Most rows of a two-column id table that may be broadcast (about 50 MB in an executor).
-BROADCAST_ROWS = 1_000_000
+#: Most rows of a two-column id table that may be broadcast (about 10 MB in an executor; the driver builds it).
+BROADCAST_ROWS = 200_000
 #: Members of a bucket that meet one head, on average.
 PART = 8
 #: Times that buckets are dealt into parts before their members meet pairwise.
@@ -65,8 +65,8 @@ def link_buckets(
     per member. Members of one bucket that are still in different groups then meet
     pairwise, so no link that could change a group is missed.
     """
-    full = keyed.groupBy("key").count().where("count > 1").checkpoint()
-    apart = keyed.join(small(full), "key").withColumn("component", F.col("node")).checkpoint()
+    full = keyed.groupBy("key").count().where("count > 1")
+    apart = keyed.join(full, "key").withColumn("component", F.col("node")).checkpoint()
     light = sketches.select("node", "sketch")
     tried = groups = None
     for turn in range(DRAWS):
