@@ -18,6 +18,17 @@ from voltlake.operators.keys import require_unique
 from voltlake.plans import marts, quality, warehouse
 from voltlake.plans.layers import Layers
 from voltlake.sources.publish import export_csv, mark_complete, new_run_dir, publish_table
+from voltlake.sources.schemas import TABLES
+from voltlake.sources.tables import Tables
+
+#: Operational tables and their stage tables.
+STAGE_TABLES = {
+    "site_profiles": "stage_augmented_stations",
+    "drivers": "stage_users",
+    "vehicles": "stage_vehicles",
+    "charge_sessions": "stage_charging_sessions",
+    **{name: f"stage_{name}" for name in ("telemetry_events", "queue_events", "failure_events", "maintenance_tickets", "maintenance_notes")},
+}
 
 FACT_KEYS = {
     "fact_charging_sessions": "session_id",
@@ -46,7 +57,7 @@ def build_warehouse(spark: SparkSession, raw_root: str, out_base: str) -> DataFr
     publish_table(L.stage_weather, run, "stage", "stage_raw_weather_hourly")
     publish_table(L.stage_grid, run, "stage", "stage_raw_energy_hourly")
     publish_table(warehouse.session_quarantine(L.raw.charge_sessions), run, "stage", "quarantine_charge_sessions")
-    publish_table(L.clean_sessions, run, "stage", "stage_charging_sessions")
+    stage_operational_tables(L.raw, run)
 
     facts = {
         "fact_charging_sessions": (L.sessions, ["session_date"]),
@@ -88,6 +99,15 @@ def build_warehouse(spark: SparkSession, raw_root: str, out_base: str) -> DataFr
     return spark.createDataFrame(rows, "layer string, table_name string, row_count long")
 
 
+def stage_operational_tables(tables: Tables, root: str) -> DataFrame:
+    """Replaces the stage table of every operational table, all rows as they are; returns (source_table, stage_table, row_count)."""
+    spark, rows = tables.spark, []
+    for source, name in STAGE_TABLES.items():
+        path = publish_table(getattr(tables, source), root, "stage", name)
+        rows.append((source, name, spark.read.schema(TABLES[source]).parquet(path).count()))
+    return spark.createDataFrame(rows, "source_table string, stage_table string, row_count long")
+
+
 def export_bi_bundle(spark: SparkSession, tables: dict[str, DataFrame], root: str, prefix: str = "", single_file: bool = False) -> DataFrame:
     """Writes each table as CSV with a header; returns (dataset, row_count, path)."""
     rows = []

@@ -732,3 +732,51 @@ def port_utilization_hourly(spark: SparkSession, root: str) -> DataFrame:
 
     L = Layers(spark, root)
     return utilization.port_utilization_hourly(L.sessions, L.registry)
+
+
+# ---------------------------------------------------------------- insights
+
+
+def driver_retention_weekly(spark: SparkSession, root: str) -> DataFrame:
+    """Per driver segment and first-charge week: how many drivers still charge in each later week."""
+    from voltlake.plans import driver_retention
+
+    L = Layers(spark, root)
+    return driver_retention.driver_retention_weekly(L.sessions, L.raw.drivers)
+
+
+def session_overlap_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions that share time with another on the same port, or of the same vehicle."""
+    from voltlake.plans import overlaps
+
+    return overlaps.session_overlap_audit(Layers(spark, root).clean_sessions)
+
+
+def charging_load_vs_grid(spark: SparkSession, root: str) -> DataFrame:
+    """Per state and UTC hour: charging energy beside the grid's demand."""
+    from voltlake.plans import grid_load, history
+
+    L = Layers(spark, root)
+    return grid_load.charging_load_vs_grid(L.sessions, L.registry, history.merge_grid_history(L.raw.grid_feed))
+
+
+def station_directory_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each station's directory listing, with the pulls where it began and ended."""
+    from voltlake.plans import directory_history
+
+    return directory_history.station_directory_history(Layers(spark, root).raw.station_feed)
+
+
+def failure_precursor_telemetry(spark: SparkSession, root: str) -> DataFrame:
+    """Per failure: what its port reported in the week before."""
+    from voltlake.plans import precursors
+
+    L = Layers(spark, root)
+    return precursors.failure_precursor_telemetry(L.raw.failure_events, L.raw.telemetry_events)
+
+
+def stage_operational_tables(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Publishes the nine operational tables as typed stage tables and counts their rows."""
+    from voltlake.plans import build
+
+    return build.stage_operational_tables(Layers(spark, root).raw, out_root or scratch_path(spark, "stage"))

@@ -50,10 +50,11 @@ def grid_state(c, state_map: dict[str, str] | None = None) -> Column:
     return expr
 
 
-def flatten_stations(snapshot: DataFrame) -> DataFrame:
+def flatten_stations(snapshot: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One typed stage row per station element; repeats are kept."""
     conns = F.col("ev_connector_types")
     return snapshot.select(
+        *keep,
         F.coalesce(F.col("id").cast("string"), F.lit("")).alias("source_station_id"),
         "station_name", "city", "state", "access_code", "ev_network",
         F.when(conns.isNull(), F.lit("")).otherwise(F.array_join(conns, "|")).alias("ev_connector_types"),
