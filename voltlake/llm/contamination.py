@@ -6,12 +6,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltlake.llm.text_arrays import LETTER_WORDS, chain_hash, text_chunks, word_hashes, word_spans
 
 _LOW, _HIGH = b"\x00", b"\xff"
+#: What a search adds to a document: counts, items, and the stretches of words inside passages.
+FOUND = {"n_words": "long", "n_hit": "long", "longest_run": "long", "items": "array<long>", "starts": "array<long>", "stops": "array<long>"}
 
 
 def _items(texts: pa.Array) -> list[np.ndarray]:
@@ -49,7 +51,7 @@ def _search(items: list[np.ndarray], item_ids: list, window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             n_words, n_hit, longest = (np.zeros(len(batch), dtype=np.int64) for _ in range(3))
-            found: list[np.ndarray] = [np.zeros(0, np.int64)] * len(batch)
+            found, run_starts, run_stops = ([np.zeros(0, np.int64)] * len(batch) for _ in range(3))
             for first, end, data, offsets in text_chunks(batch.column("text")):
                 starts, ends, rows = word_spans(data, offsets, LETTER_WORDS)
                 hashes = word_hashes(data, starts, ends)
@@ -83,14 +85,32 @@ def _search(items: list[np.ndarray], item_ids: list, window: int):
                 pairs = np.unique(np.stack([rows[place], ids[owner[which]]]), axis=1)
                 for row in np.unique(pairs[0]):
                     found[first + row] = pairs[1, pairs[0] == row]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(n_words), pa.array(n_hit), pa.array(longest), pa.array(found, pa.list_(pa.int64()))],
-                names=["doc_id", "n_words", "n_hit", "longest_run", "items"],
-            )
+                    own, begin = rows[runs] == row, np.searchsorted(rows, row)
+                    run_starts[first + row], run_stops[first + row] = runs[own] - begin, stops[own] - begin
+            lists = [pa.array(x, pa.list_(pa.int64())) for x in (found, run_starts, run_stops)]
+            keys = [name for name in batch.schema.names if name != "text"]
+            yield pa.RecordBatch.from_arrays([*map(batch.column, keys), pa.array(n_words), pa.array(n_hit), pa.array(longest), *lists], names=[*keys, *FOUND])
 
     return run
 
 
+def _merged(hits: DataFrame) -> DataFrame:
+    """(row, n_hit, longest_run, items) from what each block of items found in a row; a word counts once."""
+    spans = F.array_sort(F.flatten(F.collect_list(F.arrays_zip("starts", "stops"))))
+    items = F.array_sort(F.array_distinct(F.flatten(F.collect_list("items"))))
+    zero = F.lit(0).cast("long")
+
+    def add(state: Column, span: Column) -> Column:
+        start = F.when(span["starts"] <= state["stop"], state["start"]).otherwise(span["starts"])
+        stop = F.greatest(state["stop"], span["stops"])
+        fresh = F.greatest(zero, span["stops"] - F.greatest(state["stop"], span["starts"]))
+        return F.struct(start.alias("start"), stop.alias("stop"), (state["n_hit"] + fresh).alias("n_hit"), F.greatest(state["longest_run"], stop - start).alias("longest_run"))
+
+    begin = F.struct(*[zero.alias(name) for name in ("start", "stop", "n_hit", "longest_run")])
+    grouped = hits.groupBy("row").agg(spans.alias("spans"), items.alias("items"))
+    return grouped.select("row", F.aggregate("spans", begin, add).alias("sum"), "items").select("row", "sum.n_hit", "sum.longest_run", "items")
+
+
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 10, max_items: int = 20_000) -> DataFrame:
     """Verbatim benchmark passages in every document.
 
@@ -104,13 +124,33 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 10, m
 
     Each block of training text becomes a suffix array in its task, and every
     test suffix is looked up in it by binary search; training text is never
-    shuffled. The test set goes to every task, so it may have at most ``max_items``
-    items; a larger one is an error, to be split by the caller.
+    shuffled. Up to ``max_items`` items go to every task at once. A larger test set is
+    searched in blocks of about that many, each in a pass of its own over the
+    training text, and what they find in a document is merged.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
-    tests = benchmark.where("item_id IS NOT NULL").select(F.col("item_id").cast("long").alias("item_id"), "text").distinct().orderBy("item_id", "text")
-    rows = tests.limit(max_items + 1).toArrow()
-    schema = "doc_id long, n_words long, n_hit long, longest_run long, items array<long>"
-    if len(rows) > max_items:
-        raise ValueError(f"more than {max_items} test items")
-    return texts.mapInArrow(_search(_items(rows["text"]), rows["item_id"].to_pylist(), window), schema)
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    tests = benchmark.where("item_id IS NOT NULL").select(F.col("item_id").cast("long").alias("item_id"), "text").distinct()
+    found = ", ".join(f"{name} {kind}" for name, kind in FOUND.items())
+
+    def search(part: DataFrame, frame: DataFrame, keys: str) -> DataFrame:
+        rows = part.orderBy("item_id", "text").toArrow()
+        return frame.mapInArrow(_search(_items(rows["text"]), rows["item_id"].to_pylist(), window), f"{keys}, {found}")
+
+    blocks = -(-tests.count() // max_items)
+    if blocks <= 1:
+        return search(tests, texts, "doc_id long").drop("starts", "stops")
+    # rows get a key, as ids may repeat or be null; the checkpoint keeps it the same in every pass
+    keyed = texts.withColumn("row", F.monotonically_increasing_id()).checkpoint()
+    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
+    passes = [search(tests.where(block == 0), keyed, "doc_id long, row long").checkpoint()]
+    for k in range(1, blocks):
+        passes.append(search(tests.where(block == k), keyed, "doc_id long, row long").where("n_hit > 0").checkpoint())
+    hits = passes[0].where("n_hit > 0")
+    for more in passes[1:]:
+        hits = hits.union(more)
+    none = F.lit(0).cast("long")
+    return (
+        passes[0].select("doc_id", "row", "n_words")
+        .join(_merged(hits.select("row", "starts", "stops", "items")), "row", "left")
+        .select("doc_id", "n_words", F.coalesce("n_hit", none).alias("n_hit"), F.coalesce("longest_run", none).alias("longest_run"), F.coalesce("items", F.array().cast("array<long>")).alias("items"))
+    )
