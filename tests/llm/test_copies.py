@@ -81,3 +81,38 @@ def test_similar_lines_are_found_and_different_ones_stay(spark):
     got = {r.doc_id: r.lines_removed for r in dedupe_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
     assert not any(got[k] for k in range(60))
     assert sum(got[100 + k] for k in range(60)) >= 40
+
+
+def test_similar_lines_of_ordinary_length_are_found(spark):
+    """Made-up lines of 5 to 60 words with a word replaced or letters changed all over, against edit distances."""
+    rng = random.Random(4)
+    word = lambda: "".join(rng.choice("abcdefghijklmnopqrst") for _ in range(rng.randint(3, 8)))
+
+    def spread(line, share):
+        letters = list(line)
+        for k in rng.sample(range(len(line)), int(share * len(line))):
+            letters[k] = rng.choice(["", "u", letters[k] + "v"]) if letters[k] != " " else " "
+        return "".join(letters)
+
+    lines = [[word() for _ in range(size)] for size in (5, 8, 12, 20, 31, 60) for _ in range(20)]
+    kinds = {"word": [], "tenth": [], "limit": []}
+    for words in lines:
+        at = rng.randrange(len(words))
+        kinds["word"].append(" ".join([*words[:at], word(), *words[at + 1 :]]))
+        kinds["tenth"].append(spread(" ".join(words), 0.1))
+        kinds["limit"].append(spread(" ".join(words), 0.2))
+    pairs = [(kind, " ".join(words), copy) for kind, copies in kinds.items() for words, copy in zip(lines, copies)]
+    frame = spark.createDataFrame([(k, *pair) for k, pair in enumerate(pairs)], "k long, kind string, a string, b string")
+    alike = {r.k: r.kind for r in frame.where("5 * levenshtein(a, b) <= greatest(length(a), length(b))").collect()}
+    docs = [(k, " ".join(words)) for k, words in enumerate(lines)] + [(1000 + k, copy) for k, (_, _, copy) in enumerate(pairs)]
+    gone = {r.doc_id - 1000 for r in dedupe_lines(spark.createDataFrame(docs, "doc_id long, text string")).where("lines_removed = 1").collect()}
+    assert min(gone) >= 0
+    for kind, least in (("word", 1), ("tenth", 0.97), ("limit", 0.85)):
+        wanted = {k for k, x in alike.items() if x == kind}
+        assert len(wanted) > 60 and len(wanted & gone) >= least * len(wanted), (kind, len(wanted & gone), len(wanted))
+
+
+def test_lines_exactly_at_the_limit_and_without_blanks(spark):
+    docs = [(1, "abcde"), (2, "abcdx"), (3, "klmnopqrst"), (4, "klmnopqrzz"), (5, "klmnoyyyst")]
+    got = {r.doc_id: r.lines_removed for r in dedupe_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert got == {1: 0, 2: 1, 3: 0, 4: 1, 5: 0}

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from itertools import combinations
+import math
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltlake.llm.linking import link_buckets, small
 
-#: Bits of a SimHash per pigeonhole block.
-BLOCKS = [13, 13, 13, 12, 12]
-RADIUS = 3
+#: Keys of a line in each of its size classes.
+KEYS = 24
+#: Characters in the strings that keys are made of, at most.
+LONGEST = 13
 #: Runs of what separates words inside a line: everything in ASCII but letters and digits.
 SEPARATORS = r"[\p{Punct}\p{Cntrl} &&[^\n]]+"
 #: A line's place as one number: doc_id times this plus the line's number.
@@ -29,40 +31,43 @@ def split_lines(docs: DataFrame, text: Column) -> DataFrame:
     return docs.select("id", F.posexplode(F.split(text, "\n", -1)).alias("pos", "raw")).withColumn("place", place)
 
 
-def simhashes(docs: DataFrame) -> DataFrame:
-    """(id, pos, place, line, bits) of every line with a word in ``docs(id, text)``.
+def most_edits(size: Column, similarity: float) -> Column:
+    """Edits that a pair of lines may need if the longer one has ``size`` characters; exact for decimal similarities."""
+    return F.floor(F.lit(1 - Decimal(str(similarity))) * size).cast("int")
 
-    line is a hash of the words in order. bits are 63, each set if more than half of the
-    words' hashes have it. A sum counts three of them, in 21 bits of a long each; beyond
-    two million words in a line it runs over, and only equal lines surely agree.
+
+def line_keys(norm: Column, similarity: float) -> Column:
+    """Keys of which two lines with at least this edit similarity most likely share one.
+
+    Edits leave runs of characters as they were. Of all strings of a fixed length in
+    a line, those with the smallest hashes become keys, so lines with a string in
+    common tend to choose the same. Size classes double: longer lines use
+    longer strings, as common ones would bring unrelated lines together. A line whose
+    partner may be in a smaller class has keys there too.
     """
+    size = F.length(norm)
+    own, least = (F.length(F.bin(x.cast("long"))) for x in (size, size - most_edits(size, similarity)))
+    keys = []
+    for down in range(1 + math.ceil(-math.log2(similarity))):
+        level = own - down
+        width = F.greatest(F.lit(1), F.least(F.lit(LONGEST), 2 * level - 4))
+        strings = F.regexp_extract_all(norm, F.concat(F.lit("(?s)(?=(.{"), width.cast("string"), F.lit("}))")), F.lit(1))
+        chosen = F.slice(F.sort_array(F.array_distinct(F.transform(strings, lambda x: F.xxhash64(level, x)))), 1, KEYS)
+        keys.append(F.when(level >= least, chosen).otherwise(F.array().cast("array<long>")))
+    return F.concat(*keys)
+
+
+def keyed_lines(docs: DataFrame, similarity: float) -> DataFrame:
+    """(id, pos, place, line, size, keys) of every line with a word in ``docs(id, text)``; line is a hash of the words in order."""
     lines = split_lines(docs, plain(F.col("text"))).select("id", "pos", "place", F.trim("raw").alias("norm")).where("norm <> ''")
-    words = lines.select("id", "pos", "place", F.xxhash64("norm").alias("line"), F.explode(F.split("norm", " ")).alias("word"))
-    three = F.lit(1 + (1 << 21) + (1 << 42))
-    hashed = words.withColumn("h", F.xxhash64("word"))
-    counts = hashed.groupBy("id", "pos", "place", "line").agg(F.count("*").alias("n"), *[F.try_sum(F.shiftright("h", k).bitwiseAND(three)).alias(f"s{k}") for k in range(21)])
-    bits = F.lit(0).cast("long")
-    for k in range(21):
-        for lane in range(0, 63, 21):
-            count = F.shiftright(F.coalesce(f"s{k}", F.lit(0)), lane).bitwiseAND(F.lit((1 << 21) - 1))
-            bits = bits.bitwiseOR(F.when(2 * count > F.col("n"), F.lit(1 << (k + lane)).cast("long")).otherwise(F.lit(0).cast("long")))
-    return counts.select("id", "pos", "place", "line", bits.alias("bits"))
-
-
-def block_keys(bits: Column) -> Column:
-    """Keys made of two blocks each: hashes that differ in at most three of their 63 bits share one."""
-    parts, at = [], 0
-    for width in BLOCKS:
-        parts.append(F.shiftrightunsigned(bits, at).bitwiseAND(F.lit((1 << width) - 1)))
-        at += width
-    return F.array(*[F.xxhash64(F.lit(k), a, b) for k, (a, b) in enumerate(combinations(parts, 2))])
+    return lines.select("id", "pos", "place", F.xxhash64("norm").alias("line"), F.length("norm").alias("size"), line_keys(F.col("norm"), similarity).alias("keys"))
 
 
 def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """(id, gone): places of the lines to remove from each document that has any."""
-    placed = simhashes(docs.where("id IS NOT NULL")).checkpoint()
-    kinds = placed.groupBy("line").agg(F.min("place").alias("first"), F.any_value("bits").alias("bits")).checkpoint()
-    keyed = kinds.select(F.explode(block_keys(F.col("bits"))).alias("key"), F.col("line").alias("node"))
+    placed = keyed_lines(docs.where("id IS NOT NULL"), similarity).checkpoint()
+    kinds = placed.groupBy("line").agg(F.min("place").alias("first"), F.any_value("size").alias("size"), F.any_value("keys").alias("keys")).checkpoint()
+    keyed = kinds.select(F.explode("keys").alias("key"), F.col("line").alias("node"))
 
     def confirm(pairs: DataFrame) -> DataFrame:
         ends = pairs.select(F.col("a").alias("line")).union(pairs.select("b")).distinct()
@@ -70,12 +75,12 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
         found = split_lines(docs, F.col("text")).join(small(wanted), "place").select("line", F.trim(plain(F.col("raw"))).alias("norm"))
         texts = found.where(F.xxhash64("norm") == F.col("line")).dropDuplicates(["line"])
         both = pairs.join(texts.toDF("a", "s"), "a").join(texts.toDF("b", "t"), "b")
-        most = F.floor((1 - similarity) * F.greatest(F.length("s"), F.length("t"))).cast("int")
+        most = most_edits(F.greatest(F.length("s"), F.length("t")), similarity)
         return both.withColumn("most", most).where("levenshtein(s, t, most) >= 0")
 
-    near = lambda x, y: F.bit_count(x.bitwiseXOR(y)) <= RADIUS
-    meeting = lambda x, y: F.array_min(F.array_intersect(block_keys(x), block_keys(y)))
-    groups = link_buckets(keyed, kinds.select(F.col("line").alias("node"), F.col("bits").alias("sketch"), F.col("bits").alias("bands")), near, meeting, confirm)
+    near = lambda x, y: F.abs(x - y) <= most_edits(F.greatest(x, y), similarity)
+    meeting = lambda x, y: F.array_min(F.array_intersect(x, y))
+    groups = link_buckets(keyed, kinds.select(F.col("line").alias("node"), F.col("size").alias("sketch"), F.col("keys").alias("bands")), near, meeting, confirm)
     named = kinds.join(groups, kinds["line"] == groups["node"], "left").select("line", "first", F.coalesce("component", "line").alias("component"))
     kept = named.groupBy("component").agg(F.min("first").alias("kept"))
     keeper = named.join(kept, "component").select("line", "kept")
@@ -88,8 +93,10 @@ def dedupe_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     ``docs`` needs an integer ``doc_id`` and ``text``. Returns its columns with the
     shortened text, plus lines_before and lines_removed. Lines count as equal in
     their letters and digits, whatever their case and punctuation; lines without
-    any stay. Similar lines have SimHashes that differ in at most three bits and an
-    edit similarity of at least ``similarity``. The occurrence with the smallest
+    any stay. Similar lines have an edit similarity of at least ``similarity``: one minus
+    the edits between them over the longer one's length. They are found by strings that they share, so
+    a few pairs whose edits are spread over the whole line, close to the limit, are
+    missed. The occurrence with the smallest
     doc_id, then place, stays. Null text stays null; rows with a null doc_id stay
     as they are; rows that repeat a doc_id lose the same lines.
     """
