@@ -17,10 +17,10 @@ MIXED = r"^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])"
 
 
 def find_candidates(docs: DataFrame) -> DataFrame:
-    """(id, owner, repo, rank, kind, start, stop, secret): every match, in code points, end exclusive.
+    """(id, row, owner, repo, rank, kind, start, stop, secret): every match, in code points, end exclusive.
 
     Matches of a kind are leftmost and don't overlap. Splitting a text at its
-    matches gives the gaps between them; running sums of gaps and matches give places.
+    matches gives the gaps between them; running sums of gaps and matches give places. Equal rows are summed apart.
     """
     kinds = [
         F.struct(
@@ -30,13 +30,13 @@ def find_candidates(docs: DataFrame) -> DataFrame:
         )
         for rank, (kind, pattern, _) in enumerate(KINDS)
     ]
-    by_kind = docs.where("text IS NOT NULL").select("id", "owner", "repo", F.explode(F.array(*kinds)).alias("k"))
-    cuts = by_kind.where(F.size("k.cuts") > 1).select("id", "owner", "repo", "k.rank", "k.kind", F.posexplode("k.cuts").alias("n", "cut")).where("cut.match IS NOT NULL")
-    so_far = Window.partitionBy("id", "repo", "rank").orderBy("n").rowsBetween(Window.unboundedPreceding, 0)
+    by_kind = docs.where("text IS NOT NULL").withColumn("copy", F.monotonically_increasing_id()).select("copy", "id", "row", "owner", "repo", F.explode(F.array(*kinds)).alias("k"))
+    cuts = by_kind.where(F.size("k.cuts") > 1).select("copy", "id", "row", "owner", "repo", "k.rank", "k.kind", F.posexplode("k.cuts").alias("n", "cut")).where("cut.match IS NOT NULL")
+    so_far = Window.partitionBy("copy", "rank").orderBy("n").rowsBetween(Window.unboundedPreceding, 0)
     placed = cuts.withColumn("stop", F.sum(F.col("cut.gap") + F.length("cut.match")).over(so_far))
     secret = F.when(F.col("kind") == "assign", F.regexp_extract("cut.match", KINDS[0][1], 2)).otherwise(F.col("cut.match"))
     least = F.element_at(F.array(*[F.lit(size) for _, _, size in KINDS]), F.col("rank") + 1)
-    found = placed.select("id", "owner", "repo", "rank", "kind", (F.col("stop") - F.length("cut.match")).alias("start"), "stop", secret.alias("secret"))
+    found = placed.select("id", "row", "owner", "repo", "rank", "kind", (F.col("stop") - F.length("cut.match")).alias("start"), "stop", secret.alias("secret"))
     return found.where((F.length("secret") >= least) & ((F.col("kind") != "token") | F.col("secret").rlike(MIXED)))
 
 
@@ -49,20 +49,21 @@ def scan_secrets(docs: DataFrame, owner: str, repo: str, most_owners: int = 1, m
     examples that get copied. Assignments, access keys and long hex runs are always
     reported; other mixed tokens only if live-looking and apart from those.
     Documents without findings, or with null or empty text, have an empty array.
-    Rows that repeat a doc_id share their findings.
+    Rows that repeat a doc_id, or have none, each have the findings of their own text.
     """
-    texts = docs.select(F.col("doc_id").alias("id"), F.coalesce(F.col(owner).cast("string"), F.lit("")).alias("owner"), F.coalesce(F.col(repo).cast("string"), F.lit("")).alias("repo"), "text")
-    found = find_candidates(texts).select("id", "owner", "repo", "rank", "kind", "start", "stop", F.sha2("secret", 256).alias("secret")).distinct().checkpoint()
+    row = F.xxhash64("text")
+    texts = docs.select(F.col("doc_id").alias("id"), row.alias("row"), F.coalesce(F.col(owner).cast("string"), F.lit("")).alias("owner"), F.coalesce(F.col(repo).cast("string"), F.lit("")).alias("repo"), "text")
+    found = find_candidates(texts).select("id", "row", "owner", "repo", "rank", "kind", "start", "stop", F.sha2("secret", 256).alias("secret")).distinct().checkpoint()
     owned = found.groupBy("secret").agg(F.count_distinct("owner").alias("owners"), F.count_distinct("repo").alias("repos"))
     judged = found.join(owned, "secret").withColumn("live", (F.col("owners") <= most_owners) & (F.col("repos") <= most_repos))
-    place = Window.partitionBy("id").orderBy("start", "stop")
+    place = Window.partitionBy("id", "row").orderBy("start", "stop")
     base = F.col("kind").isin(BASE)
     before = F.max(F.when(base, F.col("stop"))).over(place.rowsBetween(Window.unboundedPreceding, 0))
     after = F.min(F.when(base, F.col("start"))).over(place.rowsBetween(0, Window.unboundedFollowing))
     apart = judged.withColumn("before", F.coalesce(before, F.lit(0))).withColumn("after", F.coalesce(after, F.col("stop")))
     kept = apart.where(base | (F.col("live") & (F.col("before") <= F.col("start")) & (F.col("after") >= F.col("stop"))))
     item = F.struct("start", "rank", "stop", "kind", "owners", "repos", "live")
-    per_doc = kept.groupBy("id").agg(F.array_sort(F.collect_set(item)).alias("found"))
-    ids = docs.select("doc_id")
+    per_doc = kept.groupBy("id", "row").agg(F.array_sort(F.collect_set(item)).alias("found"))
+    ids = docs.select("doc_id", row.alias("text_row"))
     kind = "array<struct<start:bigint,rank:int,stop:bigint,kind:string,owners:bigint,repos:bigint,live:boolean>>"
-    return ids.join(per_doc, ids["doc_id"] == per_doc["id"], "left").select("doc_id", F.coalesce(F.col("found").cast(kind), F.array().cast(kind)).alias("findings"))
+    return ids.join(per_doc, ids["doc_id"].eqNullSafe(per_doc["id"]) & (ids["text_row"] == per_doc["row"]), "left").select("doc_id", F.coalesce(F.col("found").cast(kind), F.array().cast(kind)).alias("findings"))
