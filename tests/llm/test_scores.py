@@ -128,3 +128,12 @@ def test_mix_meets_targets(spark, empty, block):
     again = mix_sources(frame.repartition(7), [3, 1, 2], block=block)
     assert {(r.doc_id, r.taken) for r in again.collect()} == {(r.doc_id, r.taken) for r in got}
     assert mix_sources(empty, [3, 1, 2]).count() == 0
+
+
+def test_small_source_meets_its_target_beside_a_large_one(spark):
+    """A source of one block is as exact as it is alone, whatever the size of others."""
+    sizes = [20 + k * k % 181 for k in range(45)]
+    rows = [(k, "w " * n, "small") for k, n in enumerate(sizes)] + [(1000 + k, "w " * (5 + k % 90), "large") for k in range(130)]
+    mixed = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), [1, 2], share=1.3, block=60)
+    miss = {r.source: abs(r.taken - r.target) for r in mixed.groupBy("source").agg({"taken": "sum", "target": "max"}).toDF("source", "a", "b").selectExpr("source", "greatest(a, b) AS taken", "least(a, b) AS target").collect()}
+    assert miss["small"] <= 1 and miss["large"] <= 1, miss

@@ -70,10 +70,11 @@ def landing(chance: list[float], size: list[int]) -> list[float]:
     return out
 
 
-def _decide(last: bool, columns: list[str]):
+def _decide(columns: list[str]):
     """Settles a block. The last block of a source keeps units of many sizes back for the landing, which then is nearly exact."""
 
     def run(rows: pd.DataFrame) -> pd.DataFrame:
+        last = rows["blocks"].iloc[0] == 1
         rows = rows.sort_values(["size", "order", "doc_id"], ascending=[False, True, True], kind="stable")
         sizes, chance = rows["size"].tolist(), rows["chance"].tolist()
         rng = random.Random(int(rows["order"].iloc[0]))
@@ -115,7 +116,7 @@ def mix_sources(docs: DataFrame, weights: list[int], share: float = 1.5, most: f
         blocks = waiting.groupBy("source").agg(F.ceil(F.count("*") / block).alias("blocks")).select(F.col("source").alias("name"), "blocks").checkpoint()
         many = (blocks.agg(F.max("blocks")).first()[0] or 0) > 1
         placed = waiting.join(blocks, F.col("source").eqNullSafe(F.col("name"))).withColumn("part", F.pmod("order", "blocks"))
-        done = placed.groupBy("source", "part").applyInPandas(_decide(not many, schema.names), schema).checkpoint()
+        done = placed.groupBy("source", "part").applyInPandas(_decide(schema.names), schema).checkpoint()
         if not many:
             settled.append(done)
             break
