@@ -1,9 +1,10 @@
-"""Comparing result tables from Spark and DuckDB."""
+"""The test tables' folders, and comparing result tables from Spark and DuckDB."""
 
 from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 
 RAW_TABLES = [
     "station_feed", "weather_feed", "grid_feed", "site_profiles", "drivers", "vehicles", "charge_sessions",
@@ -11,6 +12,11 @@ RAW_TABLES = [
 ]
 
 
+def data_dir(scale: str) -> str:
+    """The folder of the test tables of one size."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 def duckdb_rows(sql: str, root: str) -> tuple[list[str], list[tuple]]:
     import duckdb
 

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from conftest import data_dir
+from frames import data_dir
 from voltlake.operators.keys import DuplicateKeyError
 from voltlake.plans import build, jobs
 from voltlake.sources.publish import COMPLETE_MARKER, latest_complete_run

@@ -2,7 +2,7 @@
 
 import os
 
-from conftest import data_dir
+from frames import data_dir
 from voltlake.plans import jobs, retrieval
 
 

@@ -4,7 +4,7 @@ import os
 import shutil
 
 import pytest
-from conftest import data_dir
+from frames import data_dir
 
 from voltlake.plans import build, jobs, recommend
 from voltlake.sources.publish import export_csv, read_table

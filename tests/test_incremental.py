@@ -4,8 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
-from frames import normalised
+from frames import data_dir, normalised
 from voltlake.plans import jobs
 from voltlake.plans.layers import Layers
 from voltlake.plans.incremental import StationDailyStore

@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from conftest import data_dir
+from frames import data_dir
 from voltlake.plans import directory_history, grid_load, jobs
 from voltlake.plans.build import STAGE_TABLES, stage_operational_tables
 from voltlake.sources.schemas import STATION_FEED, TABLES

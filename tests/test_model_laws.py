@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from frames import data_dir
 from voltlake.plans import jobs
 
 

@@ -2,8 +2,7 @@
 
 import pytest
 
-from frames import assert_same
-from conftest import data_dir
+from frames import assert_same, data_dir
 from voltlake.plans import jobs
 from voltlake.plans.reference_sql import reference_sql
 

@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from frames import data_dir
 from voltlake.sources import feeds, landing, publish
 from voltlake.sources.schemas import TABLES
 from voltlake.sources.tables import load_stage_csv, read_raw
