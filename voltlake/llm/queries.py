@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltlake.llm.contamination import benchmark_matches
+from voltlake.llm.licenses import scan_licenses
 from voltlake.llm.line_dedup import dedupe_lines
 from voltlake.llm.line_quality import score_quality, train_line_model
 from voltlake.llm.near_duplicates import near_duplicates
@@ -21,6 +22,8 @@ from voltlake.session import scratch_path, shared_dir
 
 #: Sources take these weights in turn.
 MIX_WEIGHTS = [3, 1, 2]
+#: Key phrases of licence notices that are counted on their own.
+COUNTED_NOTICES = ["cc by", "general public license", "all rights reserved"]
 
 
 def read(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -93,3 +96,15 @@ def toxicity_grades(spark: SparkSession, root: str) -> DataFrame:
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """How many words of each document the mix of all sources takes."""
     return mix_sources(read(spark, root, "documents"), MIX_WEIGHTS)
+
+
+def license_notices(spark: SparkSession, root: str) -> DataFrame:
+    """Licence notices of every document: places of the three most frequent ones, and the labels of all."""
+    found = scan_licenses(read(spark, root, "documents"))
+    counted = F.filter("places", lambda x: x["key"].isin(COUNTED_NOTICES))
+    words = F.transform(counted, lambda x: x["word"])
+    labels = lambda places: F.array_join(F.array_sort(F.array_distinct(F.transform(places, lambda x: x["label"]))), ",")
+    score = F.coalesce(F.array_max(F.transform("places", lambda x: x["share"])), F.lit(0.0))
+    return found.select(
+        "doc_id", "n_words", F.size(counted).cast("long").alias("n_base"), F.array_min(words).alias("first_word"), F.array_max(words).alias("last_word"), labels(counted).alias("base_labels"), labels(F.col("places")).alias("labels"), score.alias("score")
+    )
