@@ -7,7 +7,7 @@ import pytest
 from frames import data_dir
 
 from voltlake.plans import build, jobs, recommend
-from voltlake.sources.publish import export_csv, read_table
+from voltlake.sources.publish import export_csv, latest_complete_run, read_table
 
 
 @pytest.fixture()
@@ -56,3 +56,31 @@ def test_top_k_out_of_range_is_an_error(spark):
     request = spark.createDataFrame([(1, "CA", 50, 0.5)], "request_id long, state string, top_k long, max_risk double")
     with pytest.raises(Exception, match="50 is not between 1 and 20"):
         recommend.recommend_stations(snapshot, request).collect()
+
+
+def test_streams_without_events_give_empty_tables(spark, tables):
+    for name, job in (("queue_events", jobs.stream_queue_pressure_hourly), ("telemetry_events", jobs.stream_telemetry_station_health)):
+        columns = job(spark, tables).schema
+        spark.read.parquet(f"{tables}/{name}.parquet").limit(0).write.parquet(f"{tables}/none")
+        os.rename(f"{tables}/{name}.parquet", f"{tables}/old_{name}")
+        os.rename(f"{tables}/none", f"{tables}/{name}.parquet")
+        empty = job(spark, tables)
+        assert empty.count() == 0 and [(f.name, f.dataType) for f in empty.schema] == [(f.name, f.dataType) for f in columns]
+
+
+def test_requests_read_the_published_snapshot(spark, scratch):
+    root, store = data_dir("sf0.001"), os.path.join(scratch, "recommendations")
+    request = spark.createDataFrame([(1, "CA", 20, 1.0)], "request_id long, state string, top_k long, max_risk double")
+    snapshot = jobs.recommendation_snapshot(spark, root, store)
+    exported = read_table(spark, [latest_complete_run(spark, store)], "export", "recommendation_snapshot", "csv", snapshot.schema)
+    assert rows(exported) == rows(snapshot)
+    answers = rows(jobs.recommend_stations(spark, root, request, store))
+    assert answers == rows(recommend.recommend_stations(snapshot, request))
+    # answers come from the store, not from the tables
+    assert rows(jobs.recommend_stations(spark, os.path.join(scratch, "no tables"), request, store)) == answers
+
+
+def test_metrics_are_those_saved_with_the_model(spark):
+    for job in (jobs.failure_model_metrics, jobs.demand_model_metrics):
+        found = job(spark, data_dir("sf0.001"))
+        assert found.count() == 1 and found.first().test_rows > 0 and "InMemoryRelation" not in found._jdf.queryExecution().toString()

@@ -4,6 +4,9 @@ import datetime as dt
 
 
 
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
+
 from voltlake.operators.keys import exact_medians, exact_modes, with_running_sum
 from voltlake.plans import features, models
 
@@ -78,8 +81,8 @@ def test_failure_model_reload_scores_the_same(spark, scratch):
         rows.append((f"s{i % 5}", d(1 + i % 28), "CA" if i % 2 else "TX", float(i % 7) + 3 * y, y, "train" if i < 45 else "test"))
     df = spark.createDataFrame(rows, "station_id string, metric_date date, state string, lag_session_count double, failure_target long, split string")
     model, usable, fills, _ = models.train_failure_model(df, ["state", "lag_session_count"], max_iter=200)
-    first = models.failure_scores(model, df, ["station_id", "metric_date", "split"])
-    models.save_bundle(model, scratch, usable, fills, "failure_target")
+    df.observe(Observation(), F.count("*").alias("n")).count()  # a fitted model can't be sent to tasks once a session observes a query
+    first = models.failure_scores(models.save_bundle(spark, model, scratch, usable, fills, "failure_target"), df, ["station_id", "metric_date", "split"])
     again, meta = models.load_bundle(spark, scratch)
     second = models.failure_scores(again, df, ["station_id", "metric_date", "split"])
     a = sorted((r.station_id, r.metric_date, r.split, round(r.predicted_failure_probability, 9)) for r in first.collect())

@@ -1,6 +1,7 @@
 """Recommendation scores and batched requests on a worked example."""
 
 import datetime as dt
+import random
 
 from voltlake.plans import recommend, reports
 
@@ -21,3 +22,20 @@ def test_snapshot_scores_and_requests(spark):
     got = sorted((r.request_id, r.rank, r.station_id) for r in recommend.recommend_stations(snap, req).collect())
     assert got == [(1, 1, "A"), (1, 2, "C"), (1, 3, "B"), (2, 1, "A")]
     assert [r.state for r in reports.available_states(stations).collect()] == ["CA", "ca"]
+
+
+def test_many_requests_read_few_stations(spark):
+    rng = random.Random(2)
+    rows = [(f"s{k:04}", f"Name {k}", "c", rng.choice(["CA", " ca", "TX"]), rng.choice([0.1, 0.2, 0.5, round(rng.random(), 3)]), round(rng.random(), 2)) for k in range(3000)]
+    columns = "station_id string, station_name string, city string, state string, predicted_failure_probability double, recommendation_score double"
+    snapshot = spark.createDataFrame(rows + [("s", "No state", "c", None, 0.0, 1.0)], columns).repartition(4)
+    few = recommend.contenders(snapshot).cache()
+    assert few.count() < 500
+    requests = [(k, rng.choice(["ca", "TX ", "ZZ"]), rng.randint(1, 20), cap) for k, cap in enumerate([0.0, 1.0, 0.1, 0.5, 0.35] + [round(rng.random(), 3) for _ in range(300)])]
+    table = spark.createDataFrame(requests, "request_id long, state string, top_k long, max_risk double")
+    got = sorted((r.request_id, r.rank, r.station_id) for r in recommend.recommend_stations(few, table).collect())
+    want = []
+    for k, state, top, cap in requests:
+        able = sorted((-r[5], r[0]) for r in rows if r[3].strip().upper() == state.strip().upper() and r[4] <= cap)
+        want += [(k, n + 1, station) for n, (_, station) in enumerate(able[:top])]
+    assert got == sorted(want)

@@ -108,6 +108,18 @@ def stage_operational_tables(tables: Tables, root: str) -> DataFrame:
     return spark.createDataFrame(rows, "source_table string, stage_table string, row_count long")
 
 
+def export_tables(layers: Layers, predictions: DataFrame, snapshot: DataFrame) -> dict[str, DataFrame]:
+    """What the export bundle holds, by name."""
+    return {
+        "station_daily_metrics": layers.station_daily(),
+        "state_daily_demand": layers.state_daily,
+        "station_health": layers.health,
+        "station_day_features": layers.station_day_features,
+        "failure_predictions": predictions,
+        "recommendation_snapshot": snapshot,
+    }
+
+
 def export_bi_bundle(spark: SparkSession, tables: dict[str, DataFrame], root: str, prefix: str = "", single_file: bool = False) -> DataFrame:
     """Writes each table as CSV with a header; returns (dataset, row_count, path)."""
     rows = []

@@ -42,7 +42,7 @@ FAILURE_CANDIDATES = [
 CATEGORICAL = ("state", "traffic_segment")
 
 
-def _calendar(df: DataFrame) -> DataFrame:
+def with_calendar(df: DataFrame) -> DataFrame:
     dow = F.weekday("metric_date").cast("long")
     return df.withColumn("day_of_week", dow).withColumn(
         "is_weekend", F.when(dow.isin(5, 6), F.lit(1)).when(dow.isNotNull(), F.lit(0)).cast("long")
@@ -58,7 +58,7 @@ def demand_features(state_daily: DataFrame) -> DataFrame:
         .withColumn("lag_total_energy_kwh", F.lag("total_energy_kwh").over(w))
         .withColumn("lag_avg_grid_demand_mw", F.lag("avg_grid_demand_mw").over(w))
     )
-    df = _calendar(df).dropna(subset=["lag_session_count", "lag_total_energy_kwh", "lag_avg_grid_demand_mw"])
+    df = with_calendar(df).dropna(subset=["lag_session_count", "lag_total_energy_kwh", "lag_avg_grid_demand_mw"])
     return df.select(*DEMAND_COLUMNS)
 
 
@@ -85,7 +85,7 @@ def failure_features(station_day: DataFrame, health: DataFrame) -> DataFrame:
     df = df.withColumn(
         "failure_target", F.when(F.col("failure_event_count") > 0, F.lit(1)).otherwise(F.lit(0)).cast("long")
     )
-    df = _calendar(df).dropna(subset=list(lags))
+    df = with_calendar(df).dropna(subset=list(lags))
     return df.select(*FAILURE_COLUMNS)
 
 

@@ -7,6 +7,7 @@ same definition of clean sessions, facts and marts serves every result.
 
 from __future__ import annotations
 
+import hashlib
 import os
 from functools import reduce
 
@@ -16,8 +17,8 @@ from pyspark.sql import functions as F
 from voltlake.plans import features as feat
 from voltlake.plans import models, quality, recommend, reports, warehouse
 from voltlake.plans.layers import Layers
-from voltlake.session import scratch_path, use_utc
-from voltlake.sources.publish import files_state
+from voltlake.session import scratch_path, shared_dir, use_utc
+from voltlake.sources.publish import export_csv, files_state, latest_complete_run, mark_complete, new_run_dir, publish_table, read_table
 from voltlake.sources.schemas import OPERATIONAL_KEYS
 
 # ------------------------------------------------------------------ stage
@@ -211,48 +212,47 @@ def failure_features(spark: SparkSession, root: str) -> DataFrame:
     return feat.failure_features(L.station_day_features, L.health)
 
 
-def _demand_rows(spark: SparkSession, root: str) -> DataFrame:
-    rows = feat.demand_features(Layers(spark, root).state_daily).cache()
+def _demand_rows(layers: Layers) -> DataFrame:
+    rows = feat.demand_features(layers.state_daily).cache()
     return feat.time_holdout_split(rows, "metric_date", DEMAND_HOLDOUT_DAYS)
 
 
 def demand_holdout_split(spark: SparkSession, root: str) -> DataFrame:
     """Demand rows marked 'test' for the last seven distinct dates, else 'train'."""
-    return _demand_rows(spark, root).select("state", "metric_date", "split")
+    return _demand_rows(Layers(spark, root)).select("state", "metric_date", "split")
 
 
-def _failure_rows(spark: SparkSession, root: str) -> DataFrame:
-    rows = failure_features(spark, root).cache()
+def _failure_rows(layers: Layers) -> DataFrame:
+    rows = feat.failure_features(layers.station_day_features, layers.health).cache()
     return feat.class_aware_split(rows, "metric_date", "failure_target", FAILURE_HOLDOUT_DAYS, ["station_id", "metric_date"])
 
 
 def failure_holdout_split(spark: SparkSession, root: str) -> DataFrame:
     """Failure rows split by the last ten dates, or a seeded random split when classes are missing."""
-    return _failure_rows(spark, root).select("station_id", "metric_date", "split", "fallback")
+    return _failure_rows(Layers(spark, root)).select("station_id", "metric_date", "split", "fallback")
 
 
 def failure_usable_features(spark: SparkSession, root: str) -> DataFrame:
     """Which of the fifteen failure-model candidates have a non-null training value."""
-    train = _failure_rows(spark, root).filter(F.col("split") == "train")
+    train = _failure_rows(Layers(spark, root)).filter(F.col("split") == "train")
     return feat.usable_features(train, feat.FAILURE_CANDIDATES)
 
 
 def failure_imputation_values(spark: SparkSession, root: str) -> DataFrame:
     """Training mode (categories) and exact median (numbers) used to fill nulls."""
-    train = _failure_rows(spark, root).filter(F.col("split") == "train").cache()
+    train = _failure_rows(Layers(spark, root)).filter(F.col("split") == "train").cache()
     usable, _ = models.feature_plan(train, feat.FAILURE_CANDIDATES)
     return feat.imputation_values(train, usable)
 
 
 def failure_feature_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Every failure row encoded as the model's numeric input vector."""
-    rows = _failure_rows(spark, root)
+    rows = _failure_rows(Layers(spark, root))
     train = rows.filter(F.col("split") == "train")
     usable, fills = models.feature_plan(train, feat.FAILURE_CANDIDATES)
     pre = models.fit_preprocessing(train, usable, fills)
-    return models.feature_vectors(pre, rows, ["station_id", "metric_date", "split"]).join(
-        rows.select("station_id", "metric_date", "failure_target"), ["station_id", "metric_date"]
-    ).select("station_id", "metric_date", "split", "features", "failure_target")
+    vectors = models.feature_vectors(pre, rows, ["station_id", "metric_date", "split", "failure_target"])
+    return vectors.select("station_id", "metric_date", "split", "features", "failure_target")
 
 
 def ml_exploratory_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -267,129 +267,162 @@ def ml_exploratory_summary(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------------ models
 
 
-def _train_failure(spark: SparkSession, root: str):
-    rows = _failure_rows(spark, root).cache()
-    feat.require_training_rows(rows)
-    model, usable, fills, _ = models.train_failure_model(rows, feat.FAILURE_CANDIDATES)
-    test = rows.filter(F.col("split") == "test")
-    preds = models.failure_scores(model, test, ["station_id", "metric_date", "failure_target"]).cache()
-    return rows, model, usable, fills, preds
-
-
 # The newest trained run of each kind. Readers use it only while the tables' files
 # are the ones it was fitted on; training always fits.
-_newest_runs: dict[str, tuple[tuple[str, str], tuple]] = {}
+_newest_runs: dict[str, tuple[tuple[str, str], str]] = {}
 
 
-def _run(spark: SparkSession, root: str, kind: str, fit, refit: bool) -> tuple:
+def _run(spark: SparkSession, root: str, kind: str, fit, refit: bool = False) -> str:
+    """The folder of the newest run of a kind over the present tables; ``fit(layers, path)`` makes a new one."""
     state = (spark.sparkContext.applicationId, files_state(spark, root))
     if refit or _newest_runs.get(kind, (None,))[0] != state:
-        _newest_runs[kind] = (state, fit(spark, root))
+        path = scratch_path(spark, f"{kind}-model")
+        fit(Layers(spark, root), path)
+        _newest_runs[kind] = (state, path)
     return _newest_runs[kind][1]
 
 
-def _failure_outputs(spark: SparkSession, root: str, refit: bool = False):
-    return _run(spark, root, "failure", _fit_failure_outputs, refit)
+def _predictions(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(os.path.join(path, "predictions"))
 
 
-def _fit_failure_outputs(spark: SparkSession, root: str, path: str | None = None):
-    rows, model, usable, fills, preds = _train_failure(spark, root)
-    metrics = models.classification_metrics(preds, "failure_target", "predicted_failure_probability")
-    path = path or scratch_path(spark, "failure-model")
-    models.save_bundle(model, path, usable, fills, "failure_target", metrics)
-    published = preds.select(
+def fit_failure_model(layers: Layers, path: str) -> None:
+    """Fits the failure-risk model and saves it with metadata, holdout metrics and holdout predictions."""
+    rows = _failure_rows(layers)
+    feat.require_training_rows(rows)
+    fitted, usable, fills, _ = models.train_failure_model(rows, feat.FAILURE_CANDIDATES)
+    model = models.save_bundle(layers.spark, fitted, path, usable, fills, "failure_target")
+    scored = models.failure_scores(model, rows.filter(F.col("split") == "test"), ["station_id", "metric_date", "failure_target"]).cache()
+    models.save_metrics(models.classification_metrics(scored, "failure_target", "predicted_failure_probability"), path)
+    scored.select(
         "station_id", "metric_date", "failure_target",
         F.round("predicted_failure_probability", 4).alias("predicted_failure_probability"),
         "predicted_failure_flag",
-    )
-    published.write.mode("overwrite").parquet(os.path.join(path, "predictions"))
-    published = spark.read.parquet(os.path.join(path, "predictions"))
-    return rows, published, metrics, path
+    ).write.mode("overwrite").parquet(os.path.join(path, "predictions"))
+    scored.unpersist()
 
 
 def train_failure_model(spark: SparkSession, root: str) -> DataFrame:
     """Fits the failure-risk model, saves it with metadata and metrics, returns holdout predictions."""
-    return _failure_outputs(spark, root, refit=True)[1]
+    return _predictions(spark, _run(spark, root, "failure", fit_failure_model, refit=True))
 
 
 def failure_model_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Holdout accuracy, precision, recall, F1, positive rate and ROC AUC of the failure model."""
-    return _failure_outputs(spark, root)[2]
+    return models.saved_metrics(spark, _run(spark, root, "failure", fit_failure_model), models.CLASSIFICATION_METRICS)
 
 
 def score_failure_risk(spark: SparkSession, root: str) -> DataFrame:
     """Reloads the saved failure model and scores every feature row in one batch."""
-    rows, _, _, path = _failure_outputs(spark, root)
+    path = _run(spark, root, "failure", fit_failure_model)
     model, _ = models.load_bundle(spark, path)
-    scored = models.failure_scores(model, rows, ["station_id", "metric_date"])
     out = os.path.join(path, "scored_station_days")
-    scored.write.mode("overwrite").parquet(out)
+    models.failure_scores(model, failure_features(spark, root), ["station_id", "metric_date"]).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
 
-def _demand_outputs(spark: SparkSession, root: str, refit: bool = False):
-    return _run(spark, root, "demand", _fit_demand_outputs, refit)
-
-
-def _fit_demand_outputs(spark: SparkSession, root: str):
-    rows = _demand_rows(spark, root).cache()
+def fit_demand_model(layers: Layers, path: str) -> None:
+    """Fits the demand forest and saves it with metadata, holdout metrics and holdout predictions."""
+    rows = _demand_rows(layers)
     feat.require_training_rows(rows)
-    model, usable, fills = models.train_demand_model(rows, feat.DEMAND_CANDIDATES)
+    fitted, usable, fills = models.train_demand_model(rows, feat.DEMAND_CANDIDATES)
+    model = models.save_bundle(layers.spark, fitted, path, usable, fills, "session_count")
     test = model.transform(rows.filter(F.col("split") == "test")).cache()
-    metrics = models.regression_metrics(test, "session_count", "_pred")
-    path = scratch_path(spark, "demand-model")
-    models.save_bundle(model, path, usable, fills, "session_count", metrics)
+    models.save_metrics(models.regression_metrics(test, "session_count", "_pred"), path)
     preds = test.select("state", "metric_date", "session_count", F.round("_pred", 2).alias("predicted_session_count"))
     preds.write.mode("overwrite").parquet(os.path.join(path, "predictions"))
-    return spark.read.parquet(os.path.join(path, "predictions")), metrics
+    test.unpersist()
 
 
 def train_demand_model(spark: SparkSession, root: str) -> DataFrame:
     """Fits the demand forest, saves it with metadata and metrics, returns holdout predictions."""
-    return _demand_outputs(spark, root, refit=True)[0]
+    return _predictions(spark, _run(spark, root, "demand", fit_demand_model, refit=True))
 
 
 def demand_model_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Holdout MAE, RMSE and R squared of the demand model."""
-    return _demand_outputs(spark, root)[1]
+    return models.saved_metrics(spark, _run(spark, root, "demand", fit_demand_model), models.REGRESSION_METRICS)
 
 
-# --------------------------------------------------------- recommendations
+def forecast_state_demand(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Publishes a forecast of each state's sessions for the seven days after the data ends."""
+    from voltlake.plans import forecast
+
+    L = Layers(spark, root)
+    found = forecast.forecast_state_demand(L.state_daily, L.weather_daily)
+    return spark.read.parquet(publish_table(found, out_root or scratch_path(spark, "forecast"), "ml", "demand_forecast"))
 
 
-def _snapshot(spark: SparkSession, root: str):
+def forecast_backtest(spark: SparkSession, root: str, folds: int = 4, out_root: str | None = None) -> DataFrame:
+    """The same forecast made in past weeks, beside what happened and the week before; publishes each fold's mean errors."""
+    from voltlake.plans import forecast
+
     L = Layers(spark, root)
-    _, preds, _, _ = _failure_outputs(spark, root)
-    snap = recommend.recommendation_snapshot(L.registry, L.health, L.station_daily(), preds)
-    return L, preds, snap
+    out_root = out_root or scratch_path(spark, "forecast")
+    found = spark.read.parquet(publish_table(forecast.forecast_backtest(L.state_daily, L.weather_daily, folds), out_root, "ml", "demand_backtest"))
+    publish_table(forecast.backtest_errors(found), out_root, "ml", "demand_backtest_errors")
+    return found
+
+
+# --------------------------------------------------------- recommendations
+
+
+def _place(spark: SparkSession, root: str, kind: str) -> str:
+    """Where results over a table folder's present files are published (under the shared folder); changed files get a new place."""
+    digest = hashlib.sha1(files_state(spark, root).encode()).hexdigest()[:16]
+    return os.path.join(shared_dir(spark), kind, digest)
+
 
+def publish_recommendations(layers: Layers, predictions: DataFrame, store: str) -> str:
+    """Writes a new, complete-marked snapshot below ``store``: the scored stations, as CSV too, and those that requests can reach."""
+    run = new_run_dir(store)
+    snapshot = recommend.recommendation_snapshot(layers.registry, layers.health, layers.station_daily(), predictions)
+    published = layers.spark.read.parquet(publish_table(snapshot, run, "recommender", "recommendation_snapshot"))
+    export_csv(published, os.path.join(run, "export"), "recommendation_snapshot")
+    publish_table(recommend.contenders(published), run, "recommender", "recommendation_contenders")
+    mark_complete(layers.spark, run)
+    return run
 
-def recommendation_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """Every station scored for drivers from risk, failure rate, latest queue and demand."""
-    return _snapshot(spark, root)[2]
+
+def recommendation_snapshot(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Scores every station for drivers from risk, failure rate, latest queue and demand, and publishes the result."""
+    predictions = _predictions(spark, _run(spark, root, "failure", fit_failure_model))
+    run = publish_recommendations(Layers(spark, root), predictions, store or _place(spark, root, "recommendations"))
+    return read_table(spark, [run], "recommender", "recommendation_snapshot")
 
 
 def high_risk_station_days(spark: SparkSession, root: str, k: int = 12) -> DataFrame:
     """The k most recent, riskiest scored station-days with station name, city and state."""
-    L, preds, _ = _snapshot(spark, root)
-    return reports.high_risk_station_days(preds, L.registry, k)
+    predictions = _predictions(spark, _run(spark, root, "failure", fit_failure_model))
+    return reports.high_risk_station_days(predictions, Layers(spark, root).registry, k)
 
 
-def recommend_stations(spark: SparkSession, root: str, requests: DataFrame) -> DataFrame:
-    """Answers a table of (request_id, state, top_k, max_risk) requests."""
-    return recommend.recommend_stations(_snapshot(spark, root)[2], requests)
+def recommend_stations(spark: SparkSession, root: str, requests: DataFrame, store: str | None = None) -> DataFrame:
+    """Answers (request_id, state, top_k, max_risk) requests from the newest published snapshot, which is made first if there is none."""
+    store = store or _place(spark, root, "recommendations")
+    if latest_complete_run(spark, store) is None:
+        recommendation_snapshot(spark, root, store)
+    reachable = read_table(spark, [latest_complete_run(spark, store)], "recommender", "recommendation_contenders")
+    return recommend.recommend_stations(reachable, requests)
 
 
 def network_overview(spark: SparkSession, root: str, state: str = "CA") -> DataFrame:
     """A state's top three recommendations next to the headline summary."""
-    L, _, snap = _snapshot(spark, root)
+    L = Layers(spark, root)
     req = spark.createDataFrame([(1, state, 3, 0.35)], "request_id long, state string, top_k long, max_risk double")
     summary = reports.exploratory_summary(
         feat.demand_features(L.state_daily), feat.failure_features(L.station_day_features, L.health)
     )
-    return reports.network_overview(summary, recommend.recommend_stations(snap, req))
+    return reports.network_overview(summary, recommend_stations(spark, root, req))
 
 
+def nearest_alternative_stations(spark: SparkSession, root: str, top_k: int = 5) -> DataFrame:
+    """Per station, the nearest others with a shared connector type, for when it is down or full."""
+    from voltlake.plans import nearest_stations
+
+    L = Layers(spark, root)
+    shared_dir(spark)
+    return nearest_stations.nearest_alternative_stations(L.raw.site_profiles, top_k)
 
 
 # --------------------------------------------------------------- retrieval
@@ -409,16 +442,6 @@ def build_corpus(spark: SparkSession, root: str, procedures: DataFrame | None =
     return retrieval.build_corpus(L.raw.maintenance_notes, L.raw.maintenance_tickets, procedures)
 
 
-def default_index_path(spark: SparkSession, root: str) -> str:
-    """Where the index of a table folder's present files is published (under the shared folder); changed files get a new place."""
-    import hashlib
-
-    from voltlake.session import shared_dir
-
-    digest = hashlib.sha1(files_state(spark, root).encode()).hexdigest()[:16]
-    return os.path.join(shared_dir(spark), "maintenance-index", digest)
-
-
 def _index(spark: SparkSession, root: str, procedures=None, stop_words=None, index_path: str | None = None):
     """(documents, vocabulary, postings), read from the published index or built and published first."""
     from voltlake.plans import retrieval
@@ -428,7 +451,7 @@ def _index(spark: SparkSession, root: str, procedures=None, stop_words=None, ind
         corpus = build_corpus(spark, root, procedures)
         vocab, postings = retrieval.tfidf_index(corpus, sw)
         return corpus, vocab, postings
-    path = index_path or default_index_path(spark, root)
+    path = index_path or _place(spark, root, "maintenance-index")
     return retrieval.load_or_build_index(spark, path, lambda: build_corpus(spark, root), sw)
 
 
@@ -638,20 +661,19 @@ def export_bi_bundle(spark: SparkSession, root: str, export_root: str | None = N
     """Refreshes the recommendation snapshot, then exports six CSV files."""
     from voltlake.plans import build
 
-    L, preds, snap = _snapshot(spark, root)
-    snap_path = scratch_path(spark, "recommendation-snapshot")
-    snap.write.mode("overwrite").parquet(snap_path)
-    tables = {
-        "station_daily_metrics": L.station_daily(),
-        "state_daily_demand": L.state_daily,
-        "station_health": L.health,
-        "station_day_features": L.station_day_features,
-        "failure_predictions": preds,
-        "recommendation_snapshot": spark.read.parquet(snap_path),
-    }
+    snapshot = recommendation_snapshot(spark, root)
+    predictions = _predictions(spark, _run(spark, root, "failure", fit_failure_model))
+    tables = build.export_tables(Layers(spark, root), predictions, snapshot)
     return build.export_bi_bundle(spark, tables, export_root or scratch_path(spark, "bi-export"), prefix)
 
 
+def refresh_network(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Rebuilds warehouse, models, recommendations, search index and exports in one run; returns its manifest."""
+    from voltlake.plans import refresh
+
+    return refresh.refresh_network(spark, root, store or scratch_path(spark, "network"))
+
+
 def incremental_station_daily_refresh(spark: SparkSession, root: str, batches: list[tuple[str, DataFrame]], store_root: str | None = None) -> DataFrame:
     """Applies session batches in order to a station-day store; returns the final mart."""
     from voltlake.plans.incremental import StationDailyStore
@@ -686,7 +708,7 @@ def stream_telemetry_station_health(spark: SparkSession, root: str, source_folde
     work = work or scratch_path(spark, "stream-telemetry")
     table = KeyedTable(spark, os.path.join(work, "table"), ["station_id"])
     telemetry_health_stream(spark, source_folder or root, table, os.path.join(work, "checkpoint"), glob, max_files)
-    return table.latest()
+    return table.current("station_id string, readings long, degraded_readings long, avg_packet_loss_pct double, max_connector_temperature_c double, last_event_ts timestamp")
 
 
 def stream_queue_pressure_hourly(spark: SparkSession, root: str, source_folder: str | None = None, glob: str | None = "queue_events.parquet", work: str | None = None, max_files: int | None = None) -> DataFrame:
@@ -697,7 +719,8 @@ def stream_queue_pressure_hourly(spark: SparkSession, root: str, source_folder:
     work = work or scratch_path(spark, "stream-queue")
     table = KeyedTable(spark, os.path.join(work, "table"), ["station_id", "window_start"], partition_by="window_date")
     queue_pressure_stream(spark, source_folder or root, table, os.path.join(work, "checkpoint"), glob, max_files)
-    return table.latest().select("station_id", "window_start", "queue_events", "max_queue_depth", "avg_wait_minutes")
+    columns = "station_id string, window_start timestamp, queue_events long, max_queue_depth long, avg_wait_minutes double"
+    return table.current(columns).select("station_id", "window_start", "queue_events", "max_queue_depth", "avg_wait_minutes")
 
 
 # ---------------------------------------------------------------- downtime

@@ -97,9 +97,10 @@ def class_weights(train: DataFrame, label: str) -> DataFrame:
     return train.withColumn("_weight", F.when(F.col(label) == 1, F.lit(w_pos)).otherwise(F.lit(w_neg))), n
 
 
-def train_failure_model(rows: DataFrame, candidates: list[str], label: str = "failure_target", max_iter: int = 2000):
+def train_failure_model(rows: DataFrame, candidates: list[str], label: str = "failure_target", max_iter: int = 2000, partitions: int = TRAINING_PARTITIONS):
     """Class-balanced logistic regression with an L2 penalty of 1/n on unscaled inputs.
 
+    ``partitions`` fixes how many tasks each pass takes; the same number and rows give the same model.
     ``rows`` carries a ``split`` column. Returns (model, usable, fills, n_train).
     """
     train = rows.filter(F.col("split") == "train").cache()
@@ -110,7 +111,7 @@ def train_failure_model(rows: DataFrame, candidates: list[str], label: str = "fa
         standardization=False, maxIter=max_iter, fitIntercept=True, probabilityCol="_prob",
         rawPredictionCol="_raw", predictionCol="_pred",
     )
-    fit_input = placed_rows(weighted.withColumn(label, F.col(label).cast("double")))
+    fit_input = placed_rows(weighted.withColumn(label, F.col(label).cast("double")), partitions)
     model = Pipeline(stages=[*preprocessing_stages(usable, fills), lr]).fit(fit_input)
     train.unpersist()
     return model, usable, fills, n
@@ -184,12 +185,16 @@ def roc_auc_reference(scored: DataFrame, label: str, score: str) -> float:
 # ---------------------------------------------------------------- demand
 
 
+#: Trees of the demand forest.
+DEMAND_TREES = 250
+
+
 def train_demand_model(rows: DataFrame, candidates: list[str], label: str = "session_count", seed: int = 42):
     """Random forest: 250 trees, depth 8, 2 rows per leaf, every feature at each split."""
     train = rows.filter(F.col("split") == "train").cache()
     usable, fills = feature_plan(train, candidates)
     rf = RandomForestRegressor(
-        featuresCol="features", labelCol=label, predictionCol="_pred", numTrees=250, maxDepth=8,
+        featuresCol="features", labelCol=label, predictionCol="_pred", numTrees=DEMAND_TREES, maxDepth=8,
         minInstancesPerNode=2, featureSubsetStrategy="all", seed=seed,
     )
     # one row per state and day: few enough for one partition, however many sessions there are
@@ -218,19 +223,31 @@ def regression_metrics(df: DataFrame, label: str, prediction: str) -> DataFrame:
 # ----------------------------------------------------------- persistence
 
 
-def save_bundle(model: PipelineModel, path: str, usable: list[str], fills: dict, target: str, metrics: DataFrame | None = None) -> str:
-    """Saves the pipeline, its feature list, fill values and target, and metrics beside it."""
+def save_bundle(spark, model: PipelineModel, path: str, usable: list[str], fills: dict, target: str) -> PipelineModel:
+    """Saves the pipeline with its feature list, fill values and target, and returns it as it was saved.
+
+    A fitted model still holds on to its training session, which can't be sent
+    to tasks once a query of that session is observed; the saved one doesn't.
+    """
     model.write().overwrite().save(os.path.join(path, "model"))
-    spark = metrics.sparkSession if metrics is not None else None
     meta = json.dumps({"features": usable, "fills": fills, "target": target})
-    if spark is None:
-        from pyspark.sql import SparkSession
-
-        spark = SparkSession.getActiveSession()
     spark.createDataFrame([(meta,)], "meta string").coalesce(1).write.mode("overwrite").json(os.path.join(path, "meta"))
-    if metrics is not None:
-        metrics.coalesce(1).write.mode("overwrite").json(os.path.join(path, "metrics"))
-    return path
+    return load_bundle(spark, path)[0]
+
+
+def save_metrics(metrics: DataFrame, path: str) -> None:
+    """Saves holdout metrics beside a model."""
+    metrics.coalesce(1).write.mode("overwrite").json(os.path.join(path, "metrics"))
+
+
+#: Columns of the metrics that are saved beside a model.
+CLASSIFICATION_METRICS = "accuracy double, precision double, recall double, f1 double, test_positive_rate double, roc_auc double, test_rows long"
+REGRESSION_METRICS = "mae double, rmse double, r2 double, test_rows long"
+
+
+def saved_metrics(spark, path: str, columns: str) -> DataFrame:
+    """The metrics saved beside a model."""
+    return spark.read.schema(columns).json(os.path.join(path, "metrics"))
 
 
 def load_bundle(spark, path: str):

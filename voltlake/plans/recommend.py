@@ -6,6 +6,10 @@ counts as risk-free, and scaling spans all states together.
 
 from __future__ import annotations
 
+import heapq
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -64,6 +68,34 @@ def normalised_state(c):
     return F.upper(F.trim(F.col(c) if isinstance(c, str) else c))
 
 
+def _reachable(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of rows sorted by state, then best first: those with fewer than ``MAX_TOP_K`` better rows at their risk or below."""
+    state, lowest = None, []  # the least risks so far in this state, negated
+    for batch in batches:
+        keep = []
+        for name, risk in zip(batch.column("_state").to_pylist(), batch.column("predicted_failure_probability").to_pylist()):
+            if name != state:
+                state, lowest = name, []
+            keep.append(len(lowest) < MAX_TOP_K or risk < -lowest[0])
+            if len(lowest) < MAX_TOP_K:
+                heapq.heappush(lowest, -risk)
+            elif keep[-1]:
+                heapq.heapreplace(lowest, -risk)
+        yield batch.filter(pa.array(keep, pa.bool_()))
+
+
+def contenders(snapshot: DataFrame) -> DataFrame:
+    """The stations that some request can return: fewer than ``MAX_TOP_K`` of their state are better and no riskier.
+
+    Every partition first drops its own hopeless stations, so only a few of each
+    travel to the task that decides for a state.
+    """
+    best_first = ["_state", F.col("recommendation_score").desc(), "station_id"]
+    rows = snapshot.withColumn("_state", normalised_state("state")).where("_state IS NOT NULL AND predicted_failure_probability IS NOT NULL")
+    few = rows.sortWithinPartitions(*best_first).mapInArrow(_reachable, rows.schema)
+    return few.repartition("_state").sortWithinPartitions(*best_first).mapInArrow(_reachable, rows.schema).drop("_state")
+
+
 def recommend_stations(snapshot: DataFrame, requests: DataFrame) -> DataFrame:
     """Answers a table of (request_id, state, top_k, max_risk) requests in one job.
 

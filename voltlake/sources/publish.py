@@ -91,12 +91,14 @@ def mark_complete(spark: SparkSession, run_dir: str) -> None:
     fs.create(p, True).close()
 
 
-def latest_complete_run(spark: SparkSession, base: str) -> str | None:
+def run_dirs(spark: SparkSession, base: str) -> list[str]:
+    """The run folders below ``base``, oldest first."""
     p, fs = _fs(spark, base)
     if not fs.exists(p):
-        return None
-    runs = sorted(str(s.getPath().getName()) for s in fs.listStatus(p) if s.isDirectory())
-    for name in reversed(runs):
-        if path_exists(spark, os.path.join(base, name, COMPLETE_MARKER)):
-            return os.path.join(base, name)
-    return None
+        return []
+    return [os.path.join(base, name) for name in sorted(str(s.getPath().getName()) for s in fs.listStatus(p) if s.isDirectory())]
+
+
+def latest_complete_run(spark: SparkSession, base: str) -> str | None:
+    complete = (run for run in reversed(run_dirs(spark, base)) if path_exists(spark, os.path.join(run, COMPLETE_MARKER)))
+    return next(complete, None)

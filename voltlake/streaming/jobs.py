@@ -75,6 +75,11 @@ class KeyedTable:
         )
         return self.spark.read.parquet(done[-1]) if done else None
 
+    def current(self, columns: str) -> DataFrame:
+        """The newest table; an empty one with these columns while nothing has arrived."""
+        found = self.latest()
+        return self.spark.createDataFrame([], columns) if found is None else found
+
     def merge(self, changed: DataFrame, epoch: int) -> None:
         if self.partition_by:
             self._merge_partitions(changed)
