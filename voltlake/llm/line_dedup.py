@@ -14,6 +14,8 @@ from voltlake.llm.linking import link_buckets, small
 KEYS = 24
 #: Characters in the strings that keys are made of, at most.
 LONGEST = 13
+#: Lines shorter than this have strings at every character, longer ones where a word starts.
+SHORT = 128
 #: Runs of what separates words inside a line: everything in ASCII but letters and digits.
 SEPARATORS = r"[\p{Punct}\p{Cntrl} &&[^\n]]+"
 #: A line's place as one number: doc_id times this plus the line's number.
@@ -43,18 +45,23 @@ def line_keys(norm: Column, similarity: float) -> Column:
     a line, those with the smallest hashes become keys, so lines with a string in
     common tend to choose the same. Size classes double: longer lines use
     longer strings, as common ones would bring unrelated lines together. A line whose
-    partner may be in a smaller class has keys there too.
+    partner may be in a smaller class has keys there too. Long lines only use strings
+    that start with a word, unless their words are very long.
     """
     size = F.length(norm)
     own, least = (F.length(F.bin(x.cast("long"))) for x in (size, size - most_edits(size, similarity)))
+    wordy = 12 * (1 + size - F.length(F.replace(norm, F.lit(" "), F.lit("")))) > size
     keys = []
     for down in range(1 + math.ceil(-math.log2(similarity))):
         level = own - down
         width = F.greatest(F.lit(1), F.least(F.lit(LONGEST), 2 * level - 4))
-        strings = F.regexp_extract_all(norm, F.concat(F.lit("(?s)(?=(.{"), width.cast("string"), F.lit("}))")), F.lit(1))
-        chosen = F.slice(F.sort_array(F.array_distinct(F.transform(strings, lambda x: F.xxhash64(level, x)))), 1, KEYS)
-        keys.append(F.when(level >= least, chosen).otherwise(F.array().cast("array<long>")))
-    return F.concat(*keys)
+        starts = F.when(wordy & (level > SHORT.bit_length() - 1), "(?:^| )").otherwise("")
+        strings = F.regexp_extract_all(norm, F.concat(starts, F.lit("(?=(.{"), width.cast("string"), F.lit("}))")), F.lit(1))
+        # a function of the string alone: anything else here would be worked out again for every string
+        chosen = F.slice(F.sort_array(F.array_distinct(F.transform(strings, lambda x: F.xxhash64(x)))), 1, KEYS)
+        other = level >= least if down == 0 else (level >= least) & (2 * level - 4 < LONGEST)  # the longest strings serve several classes
+        keys.append(F.when(other, chosen).otherwise(F.array().cast("array<long>")))
+    return F.array_distinct(F.concat(*keys))
 
 
 def keyed_lines(docs: DataFrame, similarity: float) -> DataFrame:
