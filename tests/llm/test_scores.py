@@ -85,6 +85,9 @@ def test_token_totals_follow_inserts_deletes_and_revisions(spark, documents, scr
     later = counted.where("doc_id % 3 <> 0").withColumn("tokens", counted["tokens"] + (counted["doc_id"] % 2))
     for _ in range(2):  # the second commit of a batch counts for nothing
         commit_batch(signed_changes(counted, later), store, "2")
+    commit_batch(signed_changes(counted, later), store, "1")  # a known batch with other rows, and one that was committed without any
+    commit_batch(signed_changes(counted, counted), store, "3")
+    commit_batch(signed_changes(counted, later), store, "3")
     want = defaultdict(lambda: [0, 0])
     for r in later.collect():
         total = want[r.source, r.lang, r.tokenizer]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import time
 import uuid
 from collections.abc import Iterator
 from functools import cache
@@ -12,6 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voltlake.sources.publish import path_exists
+
 #: The split pattern that belongs to the byte-level rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 KEYS = ["source", "lang", "tokenizer"]
@@ -55,13 +58,19 @@ def signed_changes(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def commit_batch(changes: DataFrame, store: str, batch: str) -> None:
-    """Adds one batch of ``changes`` (keys, tokens, sign) to the store; committing a batch again changes nothing.
+    """Adds one batch of ``changes`` (keys, tokens, sign) to the store; committing a batch again changes nothing, whatever it holds.
 
-    Every attempt is one new file that appears whole; readers use one attempt of
-    each batch. Nothing is overwritten, so a job that dies halfway can be rerun.
+    Every attempt is one new file that appears whole and begins with a row without keys, so that a
+    batch without changes counts as committed too. Nothing is overwritten, so a job that dies
+    halfway can be rerun. If attempts run at the same time, readers use the one that began first.
     """
+    spark = changes.sparkSession
+    if path_exists(spark, os.path.join(store, "_SUCCESS")) and not spark.read.parquet(store).where(F.col("batch") == batch).isEmpty():
+        return
     rollup = changes.groupBy(KEYS).agg(F.sum("sign").cast("long").alias("n_docs"), F.sum(F.col("sign") * F.col("tokens")).cast("long").alias("n_tokens"))
-    marked = rollup.select("*", F.lit(batch).alias("batch"), F.lit(uuid.uuid4().hex).alias("attempt"))
+    begun = spark.range(1).select(*(F.lit(None).cast("string").alias(k) for k in KEYS), *(F.lit(0).cast("long").alias(n) for n in ("n_docs", "n_tokens")))
+    attempt = f"{time.time_ns():020}-{uuid.uuid4().hex}"
+    marked = rollup.union(begun).select("*", F.lit(batch).alias("batch"), F.lit(attempt).alias("attempt"))
     marked.coalesce(1).write.mode("append").parquet(store)
 
 
