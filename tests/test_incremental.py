@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from frames import data_dir, normalised
@@ -125,6 +126,23 @@ def test_history_merge_is_idempotent_and_order_free(spark):
     _same(twice, once)
 
 
+@pytest.mark.parametrize("kind", ["grid", "weather"])
+def test_stored_history_takes_pulls_in_any_order(spark, scratch, kind):
+    from voltlake.plans import history
+
+    feed = getattr(Layers(spark, data_dir("sf0.001")).raw, f"{kind}_feed")
+    open_store, merge_all = getattr(history, f"{kind}_history"), getattr(history, f"merge_{kind}_history")
+    pulls = sorted(r[0] for r in feed.select("snapshot_id").distinct().collect())
+    some, store = [pulls[0], pulls[-1], pulls[len(pulls) // 2]], open_store(spark, scratch)
+    store.merge(feed.where(F.col("snapshot_id") == some[1]))
+    store.merge(feed.where(F.col("snapshot_id").isin(some[0], some[1])))  # an older pull arrives late, a known one again
+    found = store.merge(feed.where(F.col("snapshot_id").isin(some)))
+    _same(found, merge_all(feed.where(F.col("snapshot_id").isin(some))))
+    assert store.merged_pulls() == sorted(some)
+    # a known pull isn't read again, whatever it holds now
+    _same(store.merge(feed.where(F.col("snapshot_id").isin(some)).limit(3)), found)
+
+
 def test_quantiles_within_one_percent_of_exact_ranks(spark):
     root = data_dir("sf0.01")
     L = Layers(spark, root)

@@ -11,7 +11,7 @@ from voltlake.sources.schemas import STATION_FEED, TABLES
 from voltlake.sources.tables import Tables
 
 
-def test_directory_versions(spark):
+def test_directory_versions(spark, scratch):
     def row(pull, key, name):
         known = {"snapshot_id": pull, "fetched_at": dt.datetime(2024, 1, 1), "id": key, "station_name": name}
         return tuple(known.get(f) for f in STATION_FEED.fieldNames())
@@ -21,10 +21,19 @@ def test_directory_versions(spark):
         row("1", 8, None), row("3", 8, None), row("4", 8, None),  # missing from the second
         row("4", None, "no id"),
     ]
-    out = directory_history.station_directory_history(spark.createDataFrame(rows, STATION_FEED)).collect()
-    got = {(r.source_station_id, r.valid_from_snapshot_id): (r.valid_to_snapshot_id, r.is_current, r.station_name) for r in out}
-    assert len(out) == len(got)
-    assert got == {("7", "1"): ("3", False, "a"), ("7", "3"): ("4", False, "b"), ("8", "1"): ("2", False, None), ("8", "3"): (None, True, None)}
+    feed = spark.createDataFrame(rows, STATION_FEED)
+    # all at once, then pull by pull: late ones cut and join versions, repeated ones change nothing
+    for k, arrivals in enumerate([["1234"], ["1", "2", "3", "4"], ["4", "14", "3", "2"], ["13", "13", "24"], ["2", "4", "1", "3", "1234"]]):
+        for pulls in arrivals:
+            out = directory_history.merge_directory_history(spark, feed.where(feed.snapshot_id.isin(*pulls)), f"{scratch}/{k}").collect()
+        got = {(r.source_station_id, r.valid_from_snapshot_id): (r.valid_to_snapshot_id, r.is_current, r.station_name) for r in out}
+        assert len(out) == len(got)
+        assert got == {("7", "1"): ("3", False, "a"), ("7", "3"): ("4", False, "b"), ("8", "1"): ("2", False, None), ("8", "3"): (None, True, None)}, arrivals
+
+
+def test_empty_directory(spark, scratch):
+    for _ in range(2):
+        assert directory_history.merge_directory_history(spark, spark.createDataFrame([], STATION_FEED), scratch).collect() == []
 
 
 def test_energy_is_spread_over_hours(spark):

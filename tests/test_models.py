@@ -2,8 +2,6 @@
 
 import datetime as dt
 
-
-
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 

@@ -21,6 +21,12 @@ def test_no_python_evaluation(spark, name):
         assert node not in text, node
 
 
+def test_session_dedupe_exchanges_each_row_once(spark):
+    text = plan_text(jobs.dedupe_session_stage(spark, data_dir("sf0.001")))
+    assert text.count("Exchange ") == 1
+    assert text.count("partial_first(struct(session_id") == 1 and "partial_min(struct(session_id" not in text
+
+
 def test_newest_snapshot_filter_reaches_scan(spark):
     df = jobs.ingest_grid_feed(spark, data_dir("sf0.001"))
     df.collect()

@@ -1,24 +1,31 @@
 """Exact deduplication of re-delivered rows.
 
 A key whose deliveries are all identical collapses to one row; a key whose
-deliveries disagree is set aside whole. Both come from one shuffle on the key:
-the least and greatest whole row per key are equal exactly when every row of
-the key is the same (nulls compare equal).
+deliveries disagree is set aside whole. Both come from one shuffle on the key
+that carries each row once, beside the least and greatest 128-bit hash of the
+key's rows; these are equal when all rows are the same (nulls compare equal).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def row_hash(columns: list[str]) -> Column:
+    """128 bits that tell rows apart; null cells count, wherever they are."""
+    cells = [F.col(c) for c in columns] + [F.col(c).isNull() for c in columns]
+    return F.struct(F.xxhash64(F.lit(1), *cells).alias("a"), F.xxhash64(F.lit(2), *cells).alias("b"))
+
+
 def split_consistent(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """(clean, conflicting_keys): one row per consistent key, and the keys that disagree."""
     cols = df.columns
     row = F.struct(*[F.col(c) for c in cols])
-    grouped = df.groupBy(key).agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
-    same = F.col("_lo").eqNullSafe(F.col("_hi"))
-    clean = grouped.filter(same).select(*[F.col(f"_lo.{c}").alias(c) for c in cols])
+    digest = row_hash(cols)
+    grouped = df.groupBy(key).agg(F.any_value(row).alias("_row"), F.min(digest).alias("_lo"), F.max(digest).alias("_hi"))
+    same = F.col("_lo") == F.col("_hi")
+    clean = grouped.filter(same).select(*[F.col(f"_row.{c}").alias(c) for c in cols])
     conflicts = grouped.filter(~same).select(key)
     return clean, conflicts
 

@@ -19,16 +19,18 @@ class DuplicateKeyError(RuntimeError):
     """A dimension or fact key repeats."""
 
 
-def surplus_keys(df: DataFrame, key: str) -> int:
-    """Non-null key cells minus distinct non-null keys."""
-    row = df.agg((F.count(key) - F.count_distinct(key)).alias("s")).first()
+def surplus_keys(df: DataFrame, *key: str) -> int:
+    """Rows whose key columns are all filled, minus distinct such keys."""
+    filled = df.dropna(subset=list(key))
+    row = filled.agg((F.count("*") - F.count_distinct(*key)).alias("s")).first()
     return int(row["s"] or 0)
 
 
-def require_unique(df: DataFrame, key: str, table: str = "") -> None:
-    s = surplus_keys(df, key)
+def require_unique(df: DataFrame, key: str | tuple[str, ...], table: str = "") -> None:
+    columns = (key,) if isinstance(key, str) else key
+    s = surplus_keys(df, *columns)
     if s:
-        raise DuplicateKeyError(f"{table or 'table'}: {s} surplus rows on key {key}")
+        raise DuplicateKeyError(f"{table or 'table'}: {s} surplus rows on key {', '.join(columns)}")
 
 
 def with_ordinal(df: DataFrame, order: list, name: str = "ordinal") -> DataFrame:

@@ -37,6 +37,7 @@ FACT_KEYS = {
     "fact_failure_events": "failure_event_id",
     "fact_maintenance_tickets": "ticket_id",
     "fact_maintenance_notes": "note_id",
+    "fact_energy_hourly": ("respondent", "period_utc", "value_type"),
 }
 
 
@@ -67,8 +68,6 @@ def build_warehouse(spark: SparkSession, raw_root: str, out_base: str) -> DataFr
         "fact_maintenance_tickets": (L.tickets, None),
         "fact_maintenance_notes": (L.notes, None),
     }
-    for name, key in FACT_KEYS.items():
-        require_unique(facts[name][0], key, name)
     require_unique(L.registry, "station_id", "dim_station")
     require_unique(L.raw.drivers, "user_id", "dim_user")
     require_unique(L.raw.vehicles, "vehicle_id", "dim_vehicle")
@@ -78,7 +77,10 @@ def build_warehouse(spark: SparkSession, raw_root: str, out_base: str) -> DataFr
     put("warehouse", "dim_vehicle", warehouse.dim_vehicle(L.raw.vehicles, check=False))
     pub = {name: put("warehouse", name, df, partition_by=parts) for name, (df, parts) in facts.items()}
     weather = put("warehouse", "fact_weather_hourly", L.weather)
-    energy = put("warehouse", "fact_energy_hourly", L.energy)
+    energy = pub["fact_energy_hourly"] = put("warehouse", "fact_energy_hourly", L.energy)
+    # checked on the written tables, so that no fact is worked out twice; readers see the run only once it is complete
+    for name, key in FACT_KEYS.items():
+        require_unique(pub[name], key, name)
 
     registry = spark.read.parquet(os.path.join(run, "warehouse", "dim_station")).drop("station_key")
     wd, gd = marts.weather_daily(weather), marts.grid_daily(energy)

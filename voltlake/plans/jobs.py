@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voltlake.operators.dedupe import row_hash
 from voltlake.plans import features as feat
 from voltlake.plans import models, quality, recommend, reports, warehouse
 from voltlake.plans.layers import Layers
@@ -50,7 +51,7 @@ def key_uniqueness_report(spark: SparkSession, root: str) -> DataFrame:
     parts = []
     for table, key in OPERATIONAL_KEYS.items():
         df = getattr(L.raw, table)
-        row = F.struct(*[F.col(c) for c in df.columns])
+        row = row_hash(df.columns)
         g = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"), F.min(row).alias("_lo"), F.max(row).alias("_hi"))
         k = F.col(key).isNotNull()
         parts.append(
@@ -585,18 +586,18 @@ def generation_manifest(spark: SparkSession, root: str, seed: int = GENERATION_S
 # ----------------------------------------------------------------- history
 
 
-def merge_grid_history(spark: SparkSession, root: str) -> DataFrame:
-    """Every grid pull merged per area, hour and type; the newest pull wins."""
+def merge_grid_history(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Merges the grid pulls that ``store`` doesn't hold yet; returns the history, newest pull first per hour."""
     from voltlake.plans import history
 
-    return history.merge_grid_history(Layers(spark, root).raw.grid_feed)
+    return history.grid_history(spark, store or _place(spark, root, "grid-history")).merge(Layers(spark, root).raw.grid_feed)
 
 
-def merge_weather_history(spark: SparkSession, root: str) -> DataFrame:
-    """Every weather pull merged per location group and hour; the newest forecast wins."""
+def merge_weather_history(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Merges the weather pulls that ``store`` doesn't hold yet; returns the history, newest forecast per hour."""
     from voltlake.plans import history
 
-    return history.merge_weather_history(Layers(spark, root).raw.weather_feed)
+    return history.weather_history(spark, store or _place(spark, root, "weather-history")).merge(Layers(spark, root).raw.weather_feed)
 
 
 def state_daily_demand_history(spark: SparkSession, root: str) -> DataFrame:
@@ -605,7 +606,7 @@ def state_daily_demand_history(spark: SparkSession, root: str) -> DataFrame:
 
     L = Layers(spark, root)
     return history.state_daily_demand_history(
-        L.sessions, L.registry, history.merge_weather_history(L.raw.weather_feed), history.merge_grid_history(L.raw.grid_feed)
+        L.sessions, L.registry, merge_weather_history(spark, root), merge_grid_history(spark, root)
     )
 
 
@@ -777,17 +778,17 @@ def session_overlap_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def charging_load_vs_grid(spark: SparkSession, root: str) -> DataFrame:
     """Per state and UTC hour: charging energy beside the grid's demand."""
-    from voltlake.plans import grid_load, history
+    from voltlake.plans import grid_load
 
     L = Layers(spark, root)
-    return grid_load.charging_load_vs_grid(L.sessions, L.registry, history.merge_grid_history(L.raw.grid_feed))
+    return grid_load.charging_load_vs_grid(L.sessions, L.registry, merge_grid_history(spark, root))
 
 
-def station_directory_history(spark: SparkSession, root: str) -> DataFrame:
-    """Every version of each station's directory listing, with the pulls where it began and ended."""
+def station_directory_history(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Merges the directory pulls that ``store`` doesn't hold yet; returns every version of each station's listing."""
     from voltlake.plans import directory_history
 
-    return directory_history.station_directory_history(Layers(spark, root).raw.station_feed)
+    return directory_history.merge_directory_history(spark, Layers(spark, root).raw.station_feed, store or _place(spark, root, "directory-history"))
 
 
 def failure_precursor_telemetry(spark: SparkSession, root: str) -> DataFrame:

@@ -21,7 +21,7 @@ def land_snapshots(feed: DataFrame, root: str, source: str) -> str:
     """Writes every snapshot in ``feed`` under its source and snapshot id."""
     path = os.path.join(root, f"source={source}")
     tagged = feed.withColumn("landed_source", F.lit(source))
-    tagged.repartition("snapshot_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("snapshot_id").parquet(path)
+    tagged.hint("rebalance", "snapshot_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("snapshot_id").parquet(path)
     return path
 
 

@@ -47,8 +47,10 @@ CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreT
 
 
 def publish_table(df: DataFrame, root: str, layer: str, name: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> str:
-    """Replaces ``root/layer/name`` in full with ``df``."""
+    """Replaces ``root/layer/name`` in full with ``df``; with partitions, rows gather by partition so that each has few files."""
     path = os.path.join(root, layer, name)
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)  # splits a large partition over several tasks
     w = df.write.mode("overwrite").format(fmt)
     if fmt == "csv":
         w = w.options(**CSV)
