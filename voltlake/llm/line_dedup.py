@@ -87,7 +87,7 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
 
     near = lambda x, y: F.abs(x - y) <= most_edits(F.greatest(x, y), similarity)
     meeting = lambda x, y: F.array_min(F.array_intersect(x, y))
-    groups = link_buckets(keyed, kinds.select(F.col("line").alias("node"), F.col("size").alias("sketch"), F.col("keys").alias("bands")), near, meeting, confirm)
+    groups = link_buckets(keyed, kinds.select(F.col("line").alias("node"), F.col("size").alias("sketch"), F.col("keys").alias("bands")), near, confirm, meeting)
     named = kinds.join(groups, kinds["line"] == groups["node"], "left").select("line", "first", F.coalesce("component", "line").alias("component"))
     kept = named.groupBy("component").agg(F.min("first").alias("kept"))
     keeper = named.join(kept, "component").select("line", "kept")

@@ -48,22 +48,25 @@ def link_buckets(
     keyed: DataFrame,
     sketches: DataFrame,
     near: Callable[[Column, Column], Column],
-    meeting: Callable[[Column, Column], Column],
     confirm: Callable[[DataFrame], DataFrame],
+    meeting: Callable[[Column, Column], Column] | None = None,
+    leftovers: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """(node, component) for nodes that a confirmed link joins to another node.
 
     ``keyed(key, node)`` has each node once per bucket key; nodes that share a key
     are candidates. ``near`` is a cheap first test on the sketches in
-    ``sketches(node, sketch, bands)``, ``meeting`` finds from the bands the one of a
-    pair's shared keys under which it counts, and
+    ``sketches(node, sketch, bands)``, and
     ``confirm(pairs(a, b))`` returns the pairs that really are links.
 
     Each bucket is first dealt into small parts, by another draw for every key, and
     the members of a part only meet its smallest node. A document shares many
     buckets with its copies, so a few such draws join most groups with a few pairs
-    per member. Members of one bucket that are still in different groups then meet
-    pairwise, so no link that could change a group is missed.
+    per member. Members of one bucket may then still be in different groups. With
+    ``leftovers(nodes(node, component))`` these are compared in another way: it returns at least
+    the pairs that are links. Otherwise they meet pairwise, and ``meeting`` finds from the bands
+    the one of a pair's shared keys under which it counts. Either way, no link that
+    could change a group is missed.
     """
     full = keyed.groupBy("key").count().where("count > 1")
     apart = keyed.join(full, "key").withColumn("component", F.col("node")).checkpoint()
@@ -88,6 +91,10 @@ def link_buckets(
         split = placed.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi").select("key")
         apart = placed.join(split, "key").checkpoint()
 
+    if leftovers is not None:
+        met = leftovers(apart.select("node", "component").distinct().checkpoint())
+        cross = met.join(tried, ["a", "b"], "left_anti").join(light.toDF("a", "s"), "a").join(light.toDF("b", "t"), "b").where(near(F.col("s"), F.col("t"))).select("a", "b").checkpoint()
+        return _with_links(groups, cross, confirm)
     sketched = apart.join(sketches, "node").checkpoint()
     x, y = sketched.alias("x"), sketched.alias("y")
     same = (F.col("x.key") == F.col("y.key")) & (F.col("x.component") != F.col("y.component")) & (F.col("x.node") < F.col("y.node"))
@@ -97,6 +104,11 @@ def link_buckets(
         .join(tried, ["a", "b"], "left_anti")
         .checkpoint()
     )
+    return _with_links(groups, cross, confirm)
+
+
+def _with_links(groups: DataFrame, cross: DataFrame, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The groups after those of the pairs that really are links join them."""
     if cross.isEmpty():
         return groups
     more = confirm(cross).select("a", "b").checkpoint()

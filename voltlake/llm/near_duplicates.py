@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltlake.llm.linking import link_buckets, small
@@ -142,17 +142,29 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, parts: i
         """Whether at most ``most`` bits of two sketches differ."""
         return sum(F.bit_count(x[f"w{k}"].bitwiseXOR(y[f"w{k}"])) for k in range(LONGS)) <= most
 
-    def meeting(x: Column, y: Column) -> Column:
-        """The key of the first pair that two documents share in either collection."""
-        first = lambda side: F.array_position(F.zip_with(x[side], y[side], lambda p, q: p == q), True).cast("int") - 1
-        i, j = first("left"), first("right")
-        return F.xxhash64(i, F.get(x["left"], i), j, F.get(x["right"], j))
+    def leftovers(nodes: DataFrame) -> DataFrame:
+        """Pairs of different groups that share one of their rarest shingles.
+
+        Two sets that are alike enough share at least ``percent`` of the larger one, so they can't differ
+        in all of the rarest ones if one more than the rest of a set is looked at. Shingles count
+        by how many of these nodes hold them, in one order for all.
+        """
+        sets = texts.join(small(nodes.select(F.col("node").alias("id"))), "id", "left_semi").mapInArrow(_sets(words), "id long, shingles array<long>")
+        # rows that repeat an id have a set each
+        held = sets.select(F.col("id").alias("node"), F.xxhash64("shingles").alias("set"), F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+        counts = held.groupBy("shingle").agg(F.count("*").alias("n"))
+        rarest = Window.partitionBy("node", "set").orderBy("n", "shingle")
+        looked_at = F.col("size") - F.floor((F.col("size") * percent + 99) / 100) + 1
+        few = held.join(counts, "shingle").withColumn("rank", F.row_number().over(rarest)).where((F.col("rank") <= looked_at) & (F.col("n") > 1))
+        placed = few.select("node", "shingle").distinct().join(nodes, "node").checkpoint()
+        x, y = placed.toDF("a", "shingle", "p"), placed.toDF("b", "shingle", "q")
+        return x.join(y, "shingle").where("a < b AND p <> q").select("a", "b").distinct()
 
     # a pair at the least similarity differs in so many bits on average, and rarely in four deviations more
     rate = (1 - percent / 100) / 2
     most = math.ceil(SKETCHED * rate + 4 * math.sqrt(SKETCHED * rate * (1 - rate)))
-    sketches = classes.select("node", "sketch", F.struct("left", "right").alias("bands"))
-    groups = link_buckets(keyed, sketches, near, meeting, confirm)
+    sketches = classes.select("node", "sketch")
+    groups = link_buckets(keyed, sketches, near, confirm, leftovers=leftovers)
     named = classes.join(groups, "node", "left").select("set_a", "set_b", F.coalesce("component", "node").alias("component"))
     return (
         signed.select("id", "n_shingles", "set_a", "set_b")
