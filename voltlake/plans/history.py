@@ -76,7 +76,7 @@ class FeedHistory:
         """Takes in the feed's new pulls and returns the whole history."""
         shared_dir(self.spark)
         new = sorted({r[0] for r in feed.select("snapshot_id").distinct().collect()} - set(self.merged_pulls()))
-        first = not path_exists(self.spark, os.path.join(self.table, "_SUCCESS"))
+        first = not path_exists(self.spark, self.pulls)
         if new or first:
             rows = self.flatten(feed.where(F.col("snapshot_id").isin(new)))
             time = next(k for k in self.keys if k.endswith("_utc"))
