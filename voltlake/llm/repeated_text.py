@@ -123,9 +123,8 @@ def _repeats(length: int):
         """The suffix array of some pieces, rows in document order.
 
         Suffixes count to ``length`` bytes, as only longer matches matter. In suffix
-        order, equal strings then stand together by document, and the previous smaller
-        document of an entry is the first of its run: its longest previous factor
-        reaches ``length`` if that document is smaller than its own.
+        order, equal strings then stand together by document; an entry is repeated if
+        the first document of its run is smaller than its own.
         """
         _, bounds, data = texts.buffers()
         offsets = np.frombuffer(bounds, dtype=np.int32)[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
