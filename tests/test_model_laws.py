@@ -34,7 +34,7 @@ def test_demand_forest_stays_within_training_range(spark):
     assert 0 <= m.mae <= m.rmse and m.r2 <= 1 and m.test_rows == len(rows)
 
 
-def test_models_recover_a_planted_signal(spark):
+def test_models_recover_a_planted_signal(spark, scratch):
     import datetime as dt
 
     from voltlake.plans import models
@@ -46,7 +46,8 @@ def test_models_recover_a_planted_signal(spark):
         rows.append((f"s{i % 20}", dt.date(2024, 1, 1) + dt.timedelta(days=i // 20), "CA" if i % 3 else "TX", load,
                      1 if load >= 70 else 0, "train" if i < 300 else "test"))
     df = spark.createDataFrame(rows, "station_id string, metric_date date, state string, lag_session_count double, failure_target long, split string")
-    model, *_ = models.train_failure_model(df, ["state", "lag_session_count"], max_iter=500)
+    fitted, usable, fills, _ = models.train_failure_model(df, ["state", "lag_session_count"], max_iter=500)
+    model = models.save_bundle(spark, fitted, scratch, usable, fills, "failure_target")
     scored = models.failure_scores(model, df.filter("split = 'test'"), ["station_id", "metric_date", "failure_target"])
     m = models.classification_metrics(scored, "failure_target", "predicted_failure_probability").collect()[0]
     assert m.roc_auc > 0.95 and m.accuracy > 0.85

@@ -102,6 +102,7 @@ def train_failure_model(rows: DataFrame, candidates: list[str], label: str = "fa
 
     ``partitions`` fixes how many tasks each pass takes; the same number and rows give the same model.
     ``rows`` carries a ``split`` column. Returns (model, usable, fills, n_train).
+    Score with the model that :func:`save_bundle` returns.
     """
     train = rows.filter(F.col("split") == "train").cache()
     usable, fills = feature_plan(train, candidates)
