@@ -105,7 +105,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, parts: i
     Returns doc_id, n_shingles, component_id (smallest doc_id in the group) and
     kept (whether the document is that one). Words are runs of non-blank
     characters, A-Z lower-cased. Null, empty and blank texts have no shingles and
-    stand alone; rows that repeat a doc_id share its group; a null doc_id stands alone.
+    stand alone; rows that repeat a doc_id share its group; a null doc_id joins the group of an equal text.
 
     Two collections of ``parts`` small bands (two minhashes each) are paired into
     parts^2 table keys, so 4 * parts minhashes do the work of 4 * parts^2. A pair at
