@@ -108,6 +108,29 @@ def test_store_quarantines_conflicting_resends(spark, scratch):
     assert len(q) == 2 and len({r.session_id for r in q}) == 1
 
 
+def test_a_batch_writes_only_the_dates_it_touches(spark, scratch):
+    L = Layers(spark, data_dir("sf0.001"))
+    store = StationDailyStore(spark, os.path.join(scratch, "store"), L.registry, L.queue, L.failures)
+    day = F.substring("session_start_utc", 1, 10)
+    sessions = L.clean_sessions.join(L.registry.select("station_id"), "station_id", "left_semi").select(L.clean_sessions.columns).cache()
+    first, second = [r[0] for r in sessions.groupBy(day.alias("day")).count().orderBy(F.desc("count"), "day").limit(2).collect()]
+    folders = lambda v: {f for f in os.listdir(os.path.join(scratch, "store", "mart", f"v={v}")) if f.startswith("metric_date=")}
+    store.apply(sessions.where(day != second), "all but one day")
+    before = {tuple(r) for r in store.current().collect()}
+    store.apply(sessions.where(day == second), "one day")
+    assert folders(2) == {f"metric_date={second}"} and len(folders(1)) > 1
+    after = {tuple(r) for r in store.current().collect()}
+    assert before < after and {str(r[1]) for r in after - before} == {second}
+    # made up for the test: a session comes again with a start on another day, so it counts on neither
+    one = sessions.where(day == first).orderBy("session_id").limit(1)
+    store.apply(one.withColumn("session_start_utc", F.concat(F.lit(second), F.substring("session_start_utc", 11, 99))), "moved")
+    assert folders(3) <= {f"metric_date={first}", f"metric_date={second}"}
+    rest = sessions.join(one.select("session_id"), "session_id", "left_anti").select(sessions.columns)
+    whole = StationDailyStore(spark, os.path.join(scratch, "whole"), L.registry, L.queue, L.failures)
+    whole.apply(rest, "rest")
+    _same(store.current(), whole.current())
+
+
 def test_history_merge_is_idempotent_and_order_free(spark):
     from voltlake.plans import history
 
