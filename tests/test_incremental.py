@@ -11,7 +11,7 @@ from voltlake.plans.layers import Layers
 from voltlake.plans.incremental import StationDailyStore
 from voltlake.sources import landing
 from voltlake.sources.schemas import TABLES
-from voltlake.streaming.jobs import KeyedTable, queue_pressure_stream, station_daily_stream
+from voltlake.streaming.jobs import KeyedTable, TelemetryHealth, queue_pressure_stream, station_daily_stream, telemetry_health_stream
 
 
 def _same(a, b):
@@ -76,6 +76,28 @@ def test_queue_pressure_stream(spark, scratch):
     _same(got, expected)
 
 
+def test_telemetry_repeats_count_once_across_batches_and_restarts(spark, scratch):
+    root, src = data_dir("sf0.001"), os.path.join(scratch, "incoming")
+    readings = Layers(spark, root).raw.telemetry_events
+    part = F.pmod(F.xxhash64("telemetry_id"), F.lit(3))
+    health, progress = TelemetryHealth(spark, os.path.join(scratch, "health")), os.path.join(scratch, "progress")
+    readings.where(part < 2).write.parquet(os.path.join(src, "part0"))
+    telemetry_health_stream(spark, src + "/*", health, progress, max_files=1)
+    readings.where(part > 0).write.parquet(os.path.join(src, "part1"))  # a third of all readings comes again
+    telemetry_health_stream(spark, src + "/*", health, progress, max_files=1)
+    whole = TelemetryHealth(spark, os.path.join(scratch, "whole"))
+    whole.update(readings, 0)
+    _same(health.current(), whole.current())
+    # an epoch that was cut off after storing its ids counts in full when it is replayed
+    cut = TelemetryHealth(spark, os.path.join(scratch, "cut"))
+    cut.update(readings, 0)
+    cut.totals = os.path.join(scratch, "cut-again")
+    cut.update(readings, 0)
+    cut.update(readings, 0)
+    cut.update(readings, 1)
+    _same(cut.current(), whole.current())
+
+
 def test_landing_round_trip(spark, scratch):
     root = data_dir("sf0.001")
     feed = spark.read.schema(TABLES["grid_feed"]).parquet(f"{root}/grid_feed.parquet")

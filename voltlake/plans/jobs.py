@@ -703,13 +703,13 @@ def stream_station_daily_metrics(spark: SparkSession, root: str, source_folder:
 
 def stream_telemetry_station_health(spark: SparkSession, root: str, source_folder: str | None = None, glob: str | None = "telemetry_events.parquet", work: str | None = None, max_files: int | None = None) -> DataFrame:
     """Runs the telemetry stream until caught up; returns running per-station health."""
-    from voltlake.streaming.jobs import KeyedTable, telemetry_health_stream
+    from voltlake.streaming.jobs import TelemetryHealth, telemetry_health_stream
 
     use_utc(spark)
     work = work or scratch_path(spark, "stream-telemetry")
-    table = KeyedTable(spark, os.path.join(work, "table"), ["station_id"])
-    telemetry_health_stream(spark, source_folder or root, table, os.path.join(work, "checkpoint"), glob, max_files)
-    return table.current("station_id string, readings long, degraded_readings long, avg_packet_loss_pct double, max_connector_temperature_c double, last_event_ts timestamp")
+    health = TelemetryHealth(spark, os.path.join(work, "health"))
+    telemetry_health_stream(spark, source_folder or root, health, os.path.join(work, "checkpoint"), glob, max_files)
+    return health.current()
 
 
 def stream_queue_pressure_hourly(spark: SparkSession, root: str, source_folder: str | None = None, glob: str | None = "queue_events.parquet", work: str | None = None, max_files: int | None = None) -> DataFrame:
