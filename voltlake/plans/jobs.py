@@ -799,6 +799,33 @@ def failure_precursor_telemetry(spark: SparkSession, root: str) -> DataFrame:
     return precursors.failure_precursor_telemetry(L.raw.failure_events, L.raw.telemetry_events)
 
 
+def repair_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Per resolved failure: whether the fault came back within a week, and the port's packet loss since."""
+    from voltlake.plans import repairs
+
+    r = Layers(spark, root).raw
+    return repairs.repair_outcomes(r.failure_events, r.maintenance_tickets, r.telemetry_events)
+
+
+def session_energy_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per session: billed energy beside metered energy and what the battery took."""
+    from voltlake.plans import metering
+
+    L = Layers(spark, root)
+    return metering.session_energy_audit(L.clean_sessions, L.raw.telemetry_events, L.raw.vehicles)
+
+
+def driver_station_suggestions(spark: SparkSession, root: str, max_risk: float = 0.35, out_root: str | None = None) -> DataFrame:
+    """Publishes, for every driver, the best station among their usual one and its nearest alternatives."""
+    from voltlake.plans import suggestions
+
+    L = Layers(spark, root)
+    found = suggestions.driver_station_suggestions(
+        L.clean_sessions, L.raw.vehicles, recommendation_snapshot(spark, root), nearest_alternative_stations(spark, root), max_risk
+    )
+    return spark.read.parquet(publish_table(found, out_root or scratch_path(spark, "suggestions"), "recommender", "driver_station_suggestions"))
+
+
 def stage_operational_tables(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Publishes the nine operational tables as typed stage tables and counts their rows."""
     from voltlake.plans import build

@@ -1,4 +1,4 @@
-"""What a failing port reported before each failure."""
+"""What a failing port reported in a span of time, such as the week before each failure."""
 
 from __future__ import annotations
 
@@ -10,29 +10,29 @@ from voltlake.functions import parse_instant
 DAY = 86_400
 
 
-def failure_precursor_telemetry(failures: DataFrame, telemetry: DataFrame, lookback_hours: int = 168) -> DataFrame:
-    """Per failure: readings of its station and port in the ``lookback_hours`` before it opened.
+def readings_within(spans: DataFrame, telemetry: DataFrame) -> DataFrame:
+    """(failure_event_id, at, reading columns): what each failure's port reported from ``since`` until before ``until``.
 
-    Failures and readings meet by port and UTC day, so a reading is compared only with
-    failures whose window touches its day. Repeated readings count once per failure.
+    Spans and readings meet by port and UTC day, so a reading is compared only with
+    spans that touch its day. Repeated readings count once per failure.
     """
-    events = failures.select("failure_event_id", "station_id", "port_number", "failure_code", parse_instant("opened_at_utc").alias("opened"))
-    since = F.col("opened") - F.make_dt_interval(hours=F.lit(lookback_hours))
     day = lambda c: F.floor(F.unix_seconds(c) / DAY)
-    windows = events.where("opened IS NOT NULL").select("failure_event_id", "station_id", "port_number", "opened", since.alias("since"), F.explode(F.sequence(day(since), day(F.col("opened")))).alias("day"))
+    days = F.explode(F.sequence(day(F.col("since")), day(F.col("until"))))
+    windows = spans.where("since < until").select("failure_event_id", "station_id", "port_number", "since", "until", days.alias("day"))
     readings = telemetry.select("telemetry_id", "station_id", "port_number", "heartbeat_status", "connector_temperature_c", "packet_loss_pct", parse_instant("event_ts_utc").alias("at"))
-    seen = (
-        readings.withColumn("day", day(F.col("at")))
-        .join(windows, ["station_id", "port_number", "day"])
-        .where("at >= since AND at < opened")
-        .dropDuplicates(["failure_event_id", "telemetry_id"])
-        .groupBy("failure_event_id")
-        .agg(
-            F.count("*").alias("readings"),
-            F.count_if(F.col("heartbeat_status") == "degraded").alias("degraded_readings"),
-            F.max("connector_temperature_c").alias("max_connector_temperature_c"),
-            F.avg("packet_loss_pct").alias("avg_packet_loss_pct"),
-            F.max("at").alias("last_reading_ts_utc"),
-        )
+    met = readings.withColumn("day", day(F.col("at"))).join(windows, ["station_id", "port_number", "day"])
+    return met.where("at >= since AND at < until").dropDuplicates(["failure_event_id", "telemetry_id"])
+
+
+def failure_precursor_telemetry(failures: DataFrame, telemetry: DataFrame, lookback_hours: int = 168) -> DataFrame:
+    """Per failure: readings of its station and port in the ``lookback_hours`` before it opened."""
+    events = failures.select("failure_event_id", "station_id", "port_number", "failure_code", parse_instant("opened_at_utc").alias("until"))
+    since = F.col("until") - F.make_dt_interval(hours=F.lit(lookback_hours))
+    seen = readings_within(events.withColumn("since", since), telemetry).groupBy("failure_event_id").agg(
+        F.count("*").alias("readings"),
+        F.count_if(F.col("heartbeat_status") == "degraded").alias("degraded_readings"),
+        F.max("connector_temperature_c").alias("max_connector_temperature_c"),
+        F.avg("packet_loss_pct").alias("avg_packet_loss_pct"),
+        F.max("at").alias("last_reading_ts_utc"),
     )
-    return events.drop("opened").join(seen, "failure_event_id", "left").fillna(0, ["readings", "degraded_readings"])
+    return events.drop("until").join(seen, "failure_event_id", "left").fillna(0, ["readings", "degraded_readings"])
