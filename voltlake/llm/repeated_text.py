@@ -105,12 +105,12 @@ def _cut(length: int, shards: int):
                 # known spans need no partner, so they go wherever the last shard's block goes
                 bounds = np.flatnonzero(np.r_[True, np.diff(shard[fresh]) != 0]) if len(fresh) else np.array([0])
                 ends = np.r_[bounds[1:], len(owners)]
-                blocks = []
-                for a, b in zip(bounds.tolist(), ends.tolist()):
-                    sink = pa.BufferOutputStream()
-                    with pa.ipc.new_stream(sink, PIECES, options=options) as writer:
+                sink = pa.BufferOutputStream()
+                with pa.ipc.new_stream(sink, PIECES, options=options) as writer:
+                    for a, b in zip(bounds.tolist(), ends.tolist()):
                         writer.write_batch(table.slice(a, b - a))
-                    blocks.append(sink.getvalue().to_pybytes())
+                # one message per shard; the schema, which comes first, would outweigh the pieces of a small block
+                blocks = [message.serialize().to_pybytes() for message in pa.ipc.MessageReader.open_stream(sink.getvalue())][1:]
                 yield pa.record_batch([pa.array(shard[fresh][bounds] if len(fresh) else np.array([0]), pa.int64()), pa.array(blocks, pa.binary())], names=["shard", "pieces"])
 
     return run
@@ -143,7 +143,7 @@ def _repeats(length: int):
         return _joined(owner[found], begin, begin + length)
 
     def run(table: pa.Table) -> pa.Table:
-        pieces = pa.concat_tables([pa.ipc.open_stream(x.as_buffer()).read_all() for x in table["pieces"]]).combine_chunks()
+        pieces = pa.Table.from_batches([pa.ipc.read_record_batch(x.as_buffer(), PIECES) for x in table["pieces"]]).combine_chunks()
         pieces = pieces.take(pa.array(np.argsort(pieces["id"].to_numpy(), kind="stable")))
         ids, starts = (pieces[k].to_numpy() for k in ("id", "start"))
         texts = pieces["text"].combine_chunks()
