@@ -1,5 +1,6 @@
 """TF-IDF index and batched retrieval on a worked example."""
 
+from test_plans import plan_text
 from voltlake.plans import retrieval
 
 
@@ -60,3 +61,12 @@ def test_corpus_rules(spark):
     assert len(c) == 5 and c["n1"].content == "  text\r\nline " and c["n2"].content == ""
     assert c["t1"].content == "Checked. Resolution: unknown" and c["t2"].content == ""
     assert c["connector_reset"].title == "Connector Reset" and c["connector_reset"].source_type == "sop"
+
+
+def test_terms_of_small_files_are_not_broadcast(spark, scratch):
+    _corpus(spark).write.parquet(f"{scratch}/corpus")
+    corpus = spark.read.parquet(f"{scratch}/corpus")
+    vocab, postings = retrieval.tfidf_index(corpus, ["the"])
+    assert "BroadcastHashJoin [term" not in plan_text(postings)
+    q = spark.createDataFrame([(1, "reset fan", 2)], "query_id long, text string, top_k long")
+    assert "BroadcastHashJoin [document_id" not in plan_text(retrieval.retrieve_documents(q, corpus, vocab, postings, ["the"]))

@@ -101,7 +101,8 @@ def tfidf_index(corpus: DataFrame, stop_words: list[str]) -> tuple[DataFrame, Da
         "term", F.col("df").cast("long").alias("df"),
         (F.log((1 + F.col("n")) / (1 + F.col("df"))) + 1).alias("idf"),
     )
-    raw = tf.join(vocab.select("term", "idf"), "term").withColumn("_w", F.col("tf") * F.col("idf"))
+    # a few MB of compressed text hold millions of terms, so neither side may be broadcast on the size of its files
+    raw = tf.join(vocab.select("term", "idf").hint("merge"), "term").withColumn("_w", F.col("tf") * F.col("idf"))
     norm = F.sqrt(F.sum(F.col("_w") * F.col("_w")).over(Window.partitionBy("document_id")))
     postings = raw.select("document_id", "term", (F.col("_w") / norm).alias("weight")).filter(F.col("weight") > 0)
     return vocab, postings
@@ -129,7 +130,7 @@ def retrieve_documents(queries: DataFrame, corpus: DataFrame, vocab: DataFrame,
     cand = cand.withColumn("_s9", F.round("score", 9))
     ranked = top_k_per_group(cand, ["query_id"], [F.col("_s9").desc(), F.col("document_id").asc()], MAX_TOP_K)
     ranked = ranked.join(q.select("query_id", "_k"), "query_id").filter(F.col("rank") <= F.col("_k"))
-    meta = corpus.select("document_id", "title", "source_type", "content")
+    meta = corpus.select("document_id", "title", "source_type", "content").hint("merge")  # all texts: never broadcast
     return ranked.join(meta, "document_id").select(
         "query_id", "rank", "document_id", "title", "source_type", F.round("score", 4).alias("score"), "content"
     )
