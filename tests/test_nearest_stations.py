@@ -5,8 +5,9 @@ import random
 
 from frames import data_dir
 
+from test_plans import plan_text
 from voltlake.plans import jobs
-from voltlake.plans.nearest_stations import nearest_alternative_stations
+from voltlake.plans.nearest_stations import _meetings, nearest_alternative_stations
 
 SCHEMA = "station_id string, latitude double, longitude double, connector_types string"
 
@@ -53,3 +54,9 @@ def test_equal_to_all_pairs_on_the_registry(spark):
 
 def test_no_stations(spark):
     assert found(nearest_alternative_stations(spark.createDataFrame([], SCHEMA))) == set()
+
+
+def test_cubes_of_small_files_are_not_broadcast(spark, scratch):
+    spark.createDataFrame([(f"s{k}", 30.0 + k, -100.0, ["A"], "A") for k in range(9)], "station_id string, latitude double, longitude double, types array<string>, type string").write.parquet(f"{scratch}/sites")
+    sites = spark.read.parquet(f"{scratch}/sites")
+    assert "Broadcast" not in plan_text(_meetings(sites.drop("type"), sites, 0.1))

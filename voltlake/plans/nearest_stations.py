@@ -33,6 +33,18 @@ def _cells(side: float) -> list[Column]:
     return [F.floor(c / side).alias(name) for name, c in (("cx", F.cos(lat) * F.cos(lon)), ("cy", F.cos(lat) * F.sin(lon)), ("cz", F.sin(lat)))]
 
 
+def _meetings(asking: DataFrame, offers: DataFrame, side: float) -> DataFrame:
+    """Every station of ``asking`` as ``a`` beside those of ``offers`` as ``b`` in the cubes around it that share a type."""
+    step = F.array(*[F.lit(k).cast("long") for k in (-1, 0, 1)])
+    around = asking.select("station_id", "latitude", "longitude", "types", F.explode("types").alias("type"), *_cells(side))
+    for axis in ("cx", "cy", "cz"):
+        around = around.withColumn("_d", F.explode(step)).withColumn(axis, F.col(axis) + F.col("_d")).drop("_d")
+    # 27 cubes per station and type are far more rows than the size of the stations suggests, so Spark must not broadcast them
+    a, b = around.alias("a"), offers.select("*", *_cells(side)).hint("merge").alias("b")
+    met = a.join(b, ["type", "cx", "cy", "cz"]).where("a.station_id <> b.station_id")
+    return met.where(F.col("type") == F.array_min(F.array_intersect("a.types", "b.types")))  # a pair meets once, however many types it shares
+
+
 def nearest_alternative_stations(stations: DataFrame, top_k: int = 5) -> DataFrame:
     """(station_id, rank, alternative_station_id, distance_km): the nearest others that share a connector type.
 
@@ -49,14 +61,8 @@ def nearest_alternative_stations(stations: DataFrame, top_k: int = 5) -> DataFra
     # cubes that would hold about top_k stations each if these were spread evenly over the sphere, then two sizes finer
     side = min(2.0, 2.0 ** (math.floor(math.log2(math.sqrt(4 * math.pi * top_k / max(1, placed.count())))) - 2))
     asking, answers = placed, []
-    step = F.array(*[F.lit(k).cast("long") for k in (-1, 0, 1)])
     while True:
-        around = asking.select("station_id", "latitude", "longitude", "types", F.explode("types").alias("type"), *_cells(side))
-        for axis in ("cx", "cy", "cz"):
-            around = around.withColumn("_d", F.explode(step)).withColumn(axis, F.col(axis) + F.col("_d")).drop("_d")
-        a, b = around.alias("a"), offers.select("*", *_cells(side)).alias("b")
-        met = a.join(b, ["type", "cx", "cy", "cz"]).where("a.station_id <> b.station_id")
-        met = met.where(F.col("type") == F.array_min(F.array_intersect("a.types", "b.types")))  # a pair meets once, however many types it shares
+        met = _meetings(asking, offers, side)
         distance = great_circle_km(*(F.col(c) for c in ("a.latitude", "a.longitude", "b.latitude", "b.longitude")))
         pairs = met.select("a.station_id", F.col("b.station_id").alias("alternative_station_id"), distance.alias("distance_km"))
         ranked = top_k_per_group(pairs, ["station_id"], [F.col("distance_km"), F.col("alternative_station_id")], top_k)
@@ -67,7 +73,7 @@ def nearest_alternative_stations(stations: DataFrame, top_k: int = 5) -> DataFra
         sure = F.max(F.when(F.col("rank") == top_k, F.col("distance_km"))).over(Window.partitionBy("station_id")) < EARTH_KM * side - ROUNDING_KM
         found = ranked.withColumn("_sure", sure).where("_sure").drop("_sure").checkpoint()
         answers.append(found)
-        asking = asking.join(found.select("station_id").distinct(), "station_id", "left_anti").checkpoint()
+        asking = asking.join(found.select("station_id").distinct().hint("merge"), "station_id", "left_anti").checkpoint()
         if asking.isEmpty():
             break
         side *= 2
