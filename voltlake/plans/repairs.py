@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voltlake.functions import exact_sum, parse_instant
+from voltlake.functions import parse_instant
 from voltlake.plans.precursors import readings_within
 
 FAULT = ["station_id", "port_number", "failure_code"]
@@ -35,7 +35,7 @@ def repair_outcomes(failures: DataFrame, tickets: DataFrame, telemetry: DataFram
         .groupBy("failure_event_id")
         .agg(F.count("*").alias("repeat_failures"))
     )
-    loss = readings_within(resolved, telemetry).groupBy("failure_event_id").agg(exact_sum("packet_loss_pct").alias("lost"), F.count("packet_loss_pct").alias("n"))
+    loss = readings_within(resolved, telemetry).select("failure_event_id", F.col("exact_loss").alias("lost"), F.col("loss_known").alias("n"))
     joined = resolved.join(resolution, "failure_event_id", "left").join(repeats, "failure_event_id", "left").join(loss.where("n > 0"), "failure_event_id", "left")
     return joined.select(
         "failure_event_id", *FAULT, "resolution_code", F.coalesce("repeat_failures", F.lit(0)).cast("long").alias("repeat_failures"),
