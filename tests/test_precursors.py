@@ -4,8 +4,10 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from voltlake.plans.precursors import failure_precursor_telemetry
+from voltlake.plans.repairs import repair_outcomes
 
 READING = "telemetry_id string, station_id string, port_number long, event_ts_utc string, heartbeat_status string, connector_temperature_c double, packet_loss_pct double"
 FAILURE = "failure_event_id string, station_id string, port_number long, failure_code string, opened_at_utc string"
@@ -32,11 +34,9 @@ def test_equal_to_every_pair(spark, hours):
         assert got[name][3] == (pytest.approx(sum(loss) / len(loss)) if loss else None)
 
 
-def test_busy_port_does_not_pair_readings_with_failures(spark):
-    _, _, failures, telemetry = made_up(spark, 20, 300, 200)
-    found = failure_precursor_telemetry(failures, telemetry)
-    found.collect()
-    joined, nodes = [], [found._jdf.queryExecution().executedPlan()]
+def largest_join(df) -> int:
+    """Most rows that a join of an executed query returned."""
+    joined, nodes = [], [df._jdf.queryExecution().executedPlan()]
     while nodes:
         node = nodes.pop()
         name = node.nodeName()
@@ -47,4 +47,19 @@ def test_busy_port_does_not_pair_readings_with_failures(spark):
         if "Join" in name:
             joined.append(node.metrics().apply("numOutputRows").value())
         nodes += [node.children().apply(k) for k in range(node.children().size())]
-    assert joined and max(joined) <= telemetry.count()  # 4,000 readings; pairs would be some 400,000
+    return max(joined)
+
+
+def test_busy_port_does_not_pair_readings_with_failures(spark):
+    _, _, failures, telemetry = made_up(spark, 20, 300, 200)
+    found = failure_precursor_telemetry(failures, telemetry)
+    found.collect()
+    assert 0 < largest_join(found) <= telemetry.count()  # 4,000 readings; pairs would be some 400,000
+
+
+def test_busy_port_does_not_pair_readings_with_repairs(spark):
+    _, _, failures, telemetry = made_up(spark, 20, 300, 200)
+    apart = failures.withColumn("failure_code", F.col("failure_event_id")).withColumn("resolved_at_utc", F.col("opened_at_utc"))
+    found = repair_outcomes(apart, spark.createDataFrame([], "ticket_id string, failure_event_id string, closed_at_utc string, resolution_code string"), telemetry)
+    found.collect()
+    assert 0 < largest_join(found) <= telemetry.count()
