@@ -1,9 +1,11 @@
 """Physical plans: JVM-only expressions, pushed filters, pruned columns, partial top-k."""
 
+import re
+
 import pytest
 
 from frames import data_dir
-from voltlake.plans import jobs
+from voltlake.plans import jobs, reports
 
 
 def plan_text(df) -> str:
@@ -56,3 +58,11 @@ def test_results_ignore_shuffle_partitions(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert one == many
+
+
+def test_names_of_a_few_station_days_do_not_broadcast_all_stations(spark):
+    stations = spark.createDataFrame([("A", "a", "x", "CA"), ("B", "b", "y", "CA")], "station_id string, station_name string, city string, state string")
+    days = spark.createDataFrame([("A", "2024-01-01", 0.5, 1), ("C", "2024-01-02", 0.1, 0)], "station_id string, metric_date string, predicted_failure_probability double, predicted_failure_flag int")
+    found = reports.high_risk_station_days(days, stations)
+    assert not re.search("BroadcastHashJoin.*LeftOuter", plan_text(found))
+    assert [tuple(r)[:4] for r in found.orderBy("rank").collect()] == [(1, "C", "2024-01-02", None), (2, "A", "2024-01-01", "a")]

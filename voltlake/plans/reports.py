@@ -46,8 +46,8 @@ def high_risk_station_days(predictions: DataFrame, stations: DataFrame, k: int =
     ]
     top = predictions.orderBy(*order).limit(k)
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("long"))
-    st = stations.select("station_id", "station_name", "city", "state")
-    return ranked.join(st, "station_id", "left").select(
+    named = stations.select("station_id", "station_name", "city", "state").join(F.broadcast(ranked.select("station_id")), "station_id", "left_semi")
+    return ranked.join(named.hint("merge"), "station_id", "left").select(  # a left join would broadcast all stations for k rows
         "rank", "station_id", "metric_date", "station_name", "city", "state", "predicted_failure_probability",
         "predicted_failure_flag",
     )
