@@ -66,3 +66,12 @@ def test_names_of_a_few_station_days_do_not_broadcast_all_stations(spark):
     found = reports.high_risk_station_days(days, stations)
     assert not re.search("BroadcastHashJoin.*LeftOuter", plan_text(found))
     assert [tuple(r)[:4] for r in found.orderBy("rank").collect()] == [(1, "C", "2024-01-02", None), (2, "A", "2024-01-01", "a")]
+
+
+def meets_before_comparing(df) -> bool:
+    """Whether no table's rows are grouped before they are sent to the tasks of their keys."""
+    return all(above.rfind("Aggregate(") < above.rfind("Exchange ") for above in plan_text(df).split("FileScan")[:-1])
+
+
+def test_readings_are_not_held_by_the_tasks_that_read_files(spark):
+    assert meets_before_comparing(jobs.fact_telemetry_events(spark, data_dir("sf0.001")))

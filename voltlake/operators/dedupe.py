@@ -11,6 +11,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Rows that one task compares with each other, on average.
+TASK_ROWS = 250_000
+
+
+def tasks_for(df: DataFrame) -> int:
+    """Tasks for work that holds its rows in memory: more for a larger table, so that none of them needs more."""
+    return max(df.sparkSession.sparkContext.defaultParallelism, df.count() // TASK_ROWS)
+
 
 def row_hash(columns: list[str]) -> Column:
     """128 bits that tell rows apart; null cells count, wherever they are."""
@@ -41,5 +49,9 @@ def quarantined_rows(df: DataFrame, key: str) -> DataFrame:
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:
-    """Rows identical in every column count once."""
-    return df.dropDuplicates()
+    """Rows identical in every column count once.
+
+    Few rows repeat, so equal ones are sent to one task first: looking for them before
+    that would hold, and spill, nearly every row of a file.
+    """
+    return df.repartition(tasks_for(df), *df.columns).dropDuplicates()

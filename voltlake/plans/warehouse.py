@@ -63,7 +63,7 @@ def telemetry_packet_loss(telemetry: DataFrame) -> DataFrame:
     columns keeps exactly the readings of the full fact while shuffling a
     fraction of its bytes.
     """
-    return telemetry.select("telemetry_id", "station_id", "packet_loss_pct").dropDuplicates()
+    return distinct_rows(telemetry.select("telemetry_id", "station_id", "packet_loss_pct"))
 
 
 def fact_queue_events(queue: DataFrame) -> DataFrame:
