@@ -5,7 +5,9 @@ import re
 import pytest
 
 from frames import data_dir
+from voltlake.operators import dedupe
 from voltlake.plans import jobs, reports
+from voltlake.plans.layers import Layers
 
 
 def plan_text(df) -> str:
@@ -75,3 +77,12 @@ def meets_before_comparing(df) -> bool:
 
 def test_readings_are_not_held_by_the_tasks_that_read_files(spark):
     assert meets_before_comparing(jobs.fact_telemetry_events(spark, data_dir("sf0.001")))
+
+
+
+
+def test_more_readings_take_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(dedupe, "TASK_ROWS", 10)
+    root = data_dir("sf0.001")
+    tasks = str(Layers(spark, root).raw.telemetry_events.count() // 10)
+    assert tasks in re.findall(r"hashpartitioning\(session_id#\d+, (\d+)\)", plan_text(jobs.session_energy_audit(spark, root)))

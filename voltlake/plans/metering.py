@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltlake.functions import parse_instant
+from voltlake.operators.dedupe import tasks_for
 
 
 def session_energy_audit(clean_sessions: DataFrame, telemetry: DataFrame, vehicles: DataFrame) -> DataFrame:
@@ -15,9 +16,10 @@ def session_energy_audit(clean_sessions: DataFrame, telemetry: DataFrame, vehicl
     one's also back to its start. Readings at one instant act as one with their mean power. Values that
     can't be known are null. Everything is keyed by session, so readings are shuffled once.
     """
+    tasks = tasks_for(telemetry)
     start, end = parse_instant("session_start_utc"), parse_instant("session_end_utc")
-    sessions = clean_sessions.select("session_id", "vehicle_id", "energy_kwh", "start_soc_pct", "end_soc_pct", start.alias("start"), end.alias("end"))
-    power = telemetry.where("power_kw IS NOT NULL").select("session_id", "telemetry_id", "power_kw", parse_instant("event_ts_utc").alias("at"))
+    sessions = clean_sessions.select("session_id", "vehicle_id", "energy_kwh", "start_soc_pct", "end_soc_pct", start.alias("start"), end.alias("end")).repartition(tasks, "session_id")
+    power = telemetry.where("power_kw IS NOT NULL").select("session_id", "telemetry_id", "power_kw", parse_instant("event_ts_utc").alias("at")).repartition(tasks, "session_id")
     within = sessions.select("session_id", "start", "end").join(power, "session_id").where("at >= start AND at < end")
     once = within.dropDuplicates(["session_id", "telemetry_id"])
     instants = once.groupBy("session_id", "start", "end", "at").agg(F.avg("power_kw").alias("kw"), F.count("*").alias("n"))
