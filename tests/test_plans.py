@@ -8,6 +8,7 @@ from frames import data_dir
 from voltlake.operators import dedupe
 from voltlake.plans import jobs, reports
 from voltlake.plans.layers import Layers
+from voltlake.streaming.jobs import readings_once
 
 
 def plan_text(df) -> str:
@@ -80,6 +81,9 @@ def test_readings_are_not_held_by_the_tasks_that_read_files(spark):
 
 
 
+def test_streamed_readings_are_not_held_by_the_tasks_that_read_files(spark):
+    assert meets_before_comparing(readings_once(Layers(spark, data_dir("sf0.001")).raw.telemetry_events))
+
 
 def test_more_readings_take_more_tasks(spark, monkeypatch):
     monkeypatch.setattr(dedupe, "TASK_ROWS", 10)

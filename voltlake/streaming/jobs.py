@@ -17,10 +17,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltlake.functions import date_prefix, exact_sum, mean_half_up, parse_instant
+from voltlake.operators.dedupe import tasks_for
 from voltlake.operators.merge import newest_wins
 from voltlake.plans.incremental import StationDailyStore
 from voltlake.session import shared_dir
@@ -98,6 +99,20 @@ def station_daily_stream(
     return _run(stream.writeStream.foreachBatch(upsert), checkpoint, available_now)
 
 
+def reading_day() -> Column:
+    """The date of a reading as text."""
+    return F.coalesce(date_prefix("event_ts_utc").cast("string"), F.lit("unknown"))
+
+
+def readings_once(batch: DataFrame) -> DataFrame:
+    """Each reading of a batch once, with its day and what health totals need.
+
+    Nearly all ids differ, so copies are sent to one task before they are compared.
+    """
+    needed = batch.select("telemetry_id", "station_id", "heartbeat_status", "packet_loss_pct", "connector_temperature_c", "event_ts_utc", reading_day().alias("day"))
+    return needed.repartition(tasks_for(batch), "telemetry_id").dropDuplicates(["telemetry_id"])
+
+
 class TelemetryHealth:
     """Running health per station, over readings that count once however often they arrive.
 
@@ -131,9 +146,8 @@ class TelemetryHealth:
         out = os.path.join(self.totals, f"epoch={epoch:012d}")
         if path_exists(self.spark, os.path.join(out, COMPLETE_MARKER)):
             return
-        day = F.coalesce(date_prefix("event_ts_utc").cast("string"), F.lit("unknown"))
-        rows = batch.withColumn("day", day).dropDuplicates(["telemetry_id"])
-        days = [r[0] for r in batch.select(day).distinct().collect()]  # bounded by the calendar
+        rows = readings_once(batch)
+        days = [r[0] for r in batch.select(reading_day()).distinct().collect()]  # bounded by the calendar
         known = self._known(days, epoch)
         fresh = rows.join(known, (rows["day"] == known["day"]) & rows["telemetry_id"].eqNullSafe(known["telemetry_id"]), "left_anti").cache()
         fresh.select("telemetry_id", "day", F.lit(epoch).cast("long").alias("epoch")).hint("rebalance", "day").write.mode("overwrite").option(
