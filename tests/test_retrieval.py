@@ -70,3 +70,13 @@ def test_terms_of_small_files_are_not_broadcast(spark, scratch):
     assert "BroadcastHashJoin [term" not in plan_text(postings)
     q = spark.createDataFrame([(1, "reset fan", 2)], "query_id long, text string, top_k long")
     assert "BroadcastHashJoin [document_id" not in plan_text(retrieval.retrieve_documents(q, corpus, vocab, postings, ["the"]))
+
+
+def test_questions_do_not_broadcast_the_vocabulary(spark, scratch):
+    _corpus(spark).write.parquet(f"{scratch}/corpus")
+    vocab, _ = retrieval.tfidf_index(spark.read.parquet(f"{scratch}/corpus"), ["the"])
+    vocab.write.parquet(f"{scratch}/vocabulary")
+    q = spark.createDataFrame([(1, "reset fan")], "query_id long, text string")
+    vectors = retrieval.query_vectors(q, spark.read.parquet(f"{scratch}/vocabulary"), ["the"])
+    assert "BroadcastHashJoin [term" not in plan_text(vectors)
+    assert {r.term for r in vectors.collect()} == {"reset", "fan", "reset fan"}

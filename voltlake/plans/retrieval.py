@@ -111,7 +111,7 @@ def tfidf_index(corpus: DataFrame, stop_words: list[str]) -> tuple[DataFrame, Da
 def query_vectors(queries: DataFrame, vocab: DataFrame, stop_words: list[str]) -> DataFrame:
     """(query_id, term, qweight): known query terms, tf x idf normalised per query."""
     tf = term_counts(queries, "query_id", "text", stop_words)
-    raw = tf.join(vocab.select("term", "idf"), "term").withColumn("_w", F.col("tf") * F.col("idf"))
+    raw = tf.join(vocab.select("term", "idf").hint("merge"), "term").withColumn("_w", F.col("tf") * F.col("idf"))  # all terms: never broadcast
     norm = F.sqrt(F.sum(F.col("_w") * F.col("_w")).over(Window.partitionBy("query_id")))
     return raw.select("query_id", "term", (F.col("_w") / norm).alias("qweight"))
 
