@@ -80,6 +80,9 @@ def test_readings_are_not_held_by_the_tasks_that_read_files(spark):
     assert meets_before_comparing(jobs.fact_telemetry_events(spark, data_dir("sf0.001")))
 
 
+def test_keys_are_not_held_by_the_tasks_that_read_files(spark):
+    assert meets_before_comparing(jobs.key_uniqueness_report(spark, data_dir("sf0.001")))
+
 
 def test_streamed_readings_are_not_held_by_the_tasks_that_read_files(spark):
     assert meets_before_comparing(readings_once(Layers(spark, data_dir("sf0.001")).raw.telemetry_events))

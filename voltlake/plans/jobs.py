@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltlake.operators.dedupe import row_hash
+from voltlake.operators.dedupe import row_hash, tasks_for
 from voltlake.plans import features as feat
 from voltlake.plans import models, quality, recommend, reports, warehouse
 from voltlake.plans.layers import Layers
@@ -51,14 +51,15 @@ def key_uniqueness_report(spark: SparkSession, root: str) -> DataFrame:
     parts = []
     for table, key in OPERATIONAL_KEYS.items():
         df = getattr(L.raw, table)
-        row = row_hash(df.columns)
-        g = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"), F.min(row).alias("_lo"), F.max(row).alias("_hi"))
-        k = F.col(key).isNotNull()
+        # nearly every key is unique, so copies of a row are sent to one task before they are counted
+        rows = df.select(F.col(key).alias("_key"), row_hash(df.columns).alias("_row")).repartition(tasks_for(df), "_key", "_row")
+        g = rows.groupBy("_key", "_row").agg(F.count("*").alias("_n")).groupBy("_key").agg(F.sum("_n").alias("_n"), F.count("*").alias("_versions"))
+        k = F.col("_key").isNotNull()
         parts.append(
             g.agg(
                 F.sum("_n").alias("row_count"),
                 F.sum(F.when(k, F.col("_n") - 1).otherwise(F.lit(0))).alias("surplus_rows"),
-                F.count_if(k & ~F.col("_lo").eqNullSafe(F.col("_hi"))).alias("conflicting_keys"),
+                F.count_if(k & (F.col("_versions") > 1)).alias("conflicting_keys"),
                 F.sum(F.when(~k, F.col("_n")).otherwise(F.lit(0))).alias("null_keys"),
             ).select(
                 F.lit(table).alias("table_name"), F.lit(key).alias("key_column"),
