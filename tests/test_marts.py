@@ -73,6 +73,19 @@ def test_peak_flag_and_resends(spark):
     assert warehouse.session_quarantine(df).count() == 2
 
 
+def test_measures_and_checks_agree_with_whole_sessions(spark):
+    t = "2024-01-01T10:00:00Z"
+    rows = [
+        _session("s1", "A", t, 1.0), _session("s1", "A", t, 1.0), _session("s2", None, t, None), _session("s3", "B", "bad", -1.0),
+        _session("s4", "A", t, 1.0, flag="true"), _session("s4", "A", t, 1.0, flag="false"), _session(None, "A", t, 1.0),
+    ]
+    df = spark.createDataFrame(rows, CHARGE_SESSIONS)
+    clean = warehouse.clean_sessions(df)
+    fact = warehouse.fact_charging_sessions(clean)
+    got = warehouse.session_measures(df)
+    assert sorted(got.collect(), key=str) == sorted(fact.select(got.columns).collect(), key=str) and got.count() == 4
+
+
 def test_dense_keys_ignore_partitioning(spark):
     ids = [f"K{i:04d}" for i in range(500)] + ["a", "Z", "é"]
     df = spark.createDataFrame([(i,) for i in ids], "k string")

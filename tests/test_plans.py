@@ -32,6 +32,12 @@ def test_session_dedupe_exchanges_each_row_once(spark):
     assert text.count("partial_first(struct(session_id") == 1 and "partial_min(struct(session_id" not in text
 
 
+@pytest.mark.parametrize("name", ["station_health", "station_day_features", "state_daily_demand"])
+def test_marts_exchange_only_what_they_sum_up(spark, name):
+    carried = re.findall(r"partial_first\(struct\((.*?)\)", plan_text(getattr(jobs, name)(spark, data_dir("sf0.001"))))
+    assert carried and not any(c in text for text in carried for c in ("vehicle_id", "session_end_utc", "driver_segment"))
+
+
 def test_newest_snapshot_filter_reaches_scan(spark):
     df = jobs.ingest_grid_feed(spark, data_dir("sf0.001"))
     df.collect()

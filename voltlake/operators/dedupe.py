@@ -26,14 +26,18 @@ def row_hash(columns: list[str]) -> Column:
     return F.struct(F.xxhash64(F.lit(1), *cells).alias("a"), F.xxhash64(F.lit(2), *cells).alias("b"))
 
 
-def split_consistent(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """(clean, conflicting_keys): one row per consistent key, and the keys that disagree."""
+def split_consistent(df: DataFrame, key: str, carried: list[Column] | None = None) -> tuple[DataFrame, DataFrame]:
+    """(clean, conflicting_keys): one row per consistent key, and the keys that disagree.
+
+    Clean rows are whole, or hold the key and the ``carried`` columns if given. Deliveries
+    have to agree in every column either way.
+    """
     cols = df.columns
-    row = F.struct(*[F.col(c) for c in cols])
+    row = F.struct(*([F.col(c) for c in cols] if carried is None else carried))
     digest = row_hash(cols)
     grouped = df.groupBy(key).agg(F.any_value(row).alias("_row"), F.min(digest).alias("_lo"), F.max(digest).alias("_hi"))
     same = F.col("_lo") == F.col("_hi")
-    clean = grouped.filter(same).select(*[F.col(f"_row.{c}").alias(c) for c in cols])
+    clean = grouped.filter(same).select(*([] if carried is None else [key]), "_row.*")
     conflicts = grouped.filter(~same).select(key)
     return clean, conflicts
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from voltlake.operators.dedupe import row_hash, tasks_for
 from voltlake.plans import features as feat
-from voltlake.plans import models, quality, recommend, reports, warehouse
+from voltlake.plans import marts, models, quality, recommend, reports, warehouse
 from voltlake.plans.layers import Layers
 from voltlake.session import scratch_path, shared_dir, use_utc
 from voltlake.sources.publish import export_csv, files_state, latest_complete_run, mark_complete, new_run_dir, publish_table, read_table
@@ -168,9 +168,10 @@ def station_day_features(spark: SparkSession, root: str) -> DataFrame:
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
     """The seven named data-quality checks with level, status and failing-row count."""
     L = Layers(spark, root)
+    daily = marts.station_daily_metrics(L.sessions, L.registry, L.queue, L.failures)  # of the sessions that are checked, so these are sent once
     return quality.quality_report(
         L.raw.site_profiles, L.clean_sessions, L.raw.vehicles, L.raw.maintenance_tickets,
-        L.raw.maintenance_notes.dropDuplicates(), L.station_daily(),
+        L.raw.maintenance_notes.dropDuplicates(), daily,
     )
 
 
@@ -607,7 +608,7 @@ def state_daily_demand_history(spark: SparkSession, root: str) -> DataFrame:
 
     L = Layers(spark, root)
     return history.state_daily_demand_history(
-        L.sessions, L.registry, merge_weather_history(spark, root), merge_grid_history(spark, root)
+        L.session_measures, L.registry, merge_weather_history(spark, root), merge_grid_history(spark, root)
     )
 
 

@@ -80,6 +80,10 @@ class Layers:
         return warehouse.station_registry(self.raw.site_profiles, self.stage_stations.dropDuplicates())
 
     # marts
+    @cached_property
+    def session_measures(self) -> DataFrame:
+        return warehouse.session_measures(self.raw.charge_sessions)
+
     @cached_property
     def weather_daily(self) -> DataFrame:
         return marts.weather_daily(self.weather)
@@ -89,20 +93,20 @@ class Layers:
         return marts.grid_daily(self.energy)
 
     def station_daily(self, fanout: bool = False) -> DataFrame:
-        return marts.station_daily_metrics(self.sessions, self.registry, self.queue, self.failures, fanout=fanout)
+        return marts.station_daily_metrics(self.session_measures, self.registry, self.queue, self.failures, fanout=fanout)
 
     @cached_property
     def state_daily(self) -> DataFrame:
-        return marts.state_daily_demand(self.sessions, self.registry, self.weather_daily, self.grid_daily)
+        return marts.state_daily_demand(self.session_measures, self.registry, self.weather_daily, self.grid_daily)
 
     @cached_property
     def health(self) -> DataFrame:
         return marts.station_health(
-            self.registry, self.sessions, self.failures, warehouse.telemetry_packet_loss(self.raw.telemetry_events)
+            self.registry, self.session_measures, self.failures, warehouse.telemetry_packet_loss(self.raw.telemetry_events)
         )
 
     @cached_property
     def station_day_features(self) -> DataFrame:
         return marts.station_day_features(
-            self.sessions, self.registry, self.queue, self.failures, self.weather_daily, self.grid_daily
+            self.session_measures, self.registry, self.queue, self.failures, self.weather_daily, self.grid_daily
         )

@@ -26,6 +26,13 @@ def clean_sessions(sessions: DataFrame) -> DataFrame:
     return split_consistent(sessions, "session_id")[0]
 
 
+def session_measures(sessions: DataFrame) -> DataFrame:
+    """Clean sessions with only what marts sum up, so that the rest isn't sent to find copies."""
+    measures = ["session_duration_minutes", "energy_kwh", "queue_minutes", "price_usd"]
+    carried = [F.col("station_id"), date_prefix("session_start_utc").alias("session_date"), *map(F.col, measures)]
+    return split_consistent(sessions, "session_id", carried)[0]
+
+
 def session_quarantine(sessions: DataFrame) -> DataFrame:
     """Every delivery of session ids whose deliveries disagree."""
     return quarantined_rows(sessions, "session_id")
