@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from voltlake.operators.dedupe import split_consistent
 from voltlake.operators.keys import with_dense_key, with_ordinal
-from voltlake.plans import marts, warehouse
+from voltlake.plans import marts, quality, warehouse
 from voltlake.sources.schemas import CHARGE_SESSIONS, FAILURE_EVENTS, QUEUE_EVENTS
 
 
@@ -84,6 +84,8 @@ def test_measures_and_checks_agree_with_whole_sessions(spark):
     fact = warehouse.fact_charging_sessions(clean)
     got = warehouse.session_measures(df)
     assert sorted(got.collect(), key=str) == sorted(fact.select(got.columns).collect(), key=str) and got.count() == 4
+    failed = [[c.first().failed_rows for c in quality.session_value_checks(s)] for s in (clean, fact)]
+    assert failed[0] == failed[1] and failed[0][0] > 0 and failed[0][1] == 1
 
 
 def test_dense_keys_ignore_partitioning(spark):

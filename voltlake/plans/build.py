@@ -93,7 +93,7 @@ def build_warehouse(spark: SparkSession, raw_root: str, out_base: str) -> DataFr
     put("gold", "gold_ml_station_day_features", marts.station_day_features(
         sessions, registry, pub["fact_queue_events"], pub["fact_failure_events"], wd, gd), csv=True)
     put("quality", "dq_results", quality.quality_report(
-        L.raw.site_profiles, L.clean_sessions, L.raw.vehicles, L.raw.maintenance_tickets,
+        L.raw.site_profiles, sessions, L.raw.vehicles, L.raw.maintenance_tickets,
         L.raw.maintenance_notes.dropDuplicates(), daily), csv=True)
 
     rows = [(layer, name, spark.read.parquet(path).count()) for layer, name, path in published]

@@ -8,8 +8,9 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
 from voltlake.functions import parse_instant
 
@@ -42,9 +43,14 @@ def check_non_negative(df: DataFrame, column: str, name: str = "negative_energy_
     return g.select(*_row(name, "warehouse", F.col("_c"), f"{column} below zero"))
 
 
+def _instant(df: DataFrame, name: str) -> Column:
+    """The column as an instant, parsed if it is text."""
+    return F.col(name) if isinstance(df.schema[name].dataType, TimestampType) else parse_instant(name)
+
+
 def session_value_checks(sessions: DataFrame) -> list[DataFrame]:
     """Bad time order and negative energy, from one scan of the sessions."""
-    start, end = parse_instant("session_start_utc"), parse_instant("session_end_utc")
+    start, end = _instant(sessions, "session_start_utc"), _instant(sessions, "session_end_utc")
     g = sessions.agg(
         F.count_if(end <= start).alias("_bad_time"),
         F.count_if(F.col("energy_kwh") < 0).alias("_neg"),
@@ -59,7 +65,10 @@ def quality_report(
     sites: DataFrame, clean_sessions: DataFrame, vehicles: DataFrame, tickets: DataFrame, notes: DataFrame,
     station_daily: DataFrame,
 ) -> DataFrame:
-    """The seven checks as (check_name, check_level, status, failed_rows, detail)."""
+    """The seven checks as (check_name, check_level, status, failed_rows, detail).
+
+    ``clean_sessions`` may be the cleaned deliveries or the session fact made of them.
+    """
     parts = [
         check_nonempty(sites, "dim_station_nonzero", "warehouse"),
         check_nonempty(station_daily, "gold_station_daily_metrics_nonzero", "gold"),
