@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from frames import data_dir
 from voltlake.operators import dedupe
@@ -38,6 +39,13 @@ def test_marts_exchange_only_what_they_sum_up(spark, name):
     assert carried and not any(c in text for text in carried for c in ("vehicle_id", "session_end_utc", "driver_segment"))
 
 
+def test_large_tables_in_small_files_are_not_broadcast(spark, scratch):
+    spark.range(300_000).select(F.xxhash64("id").alias("k")).write.parquet(f"{scratch}/keys")
+    Layers(spark, scratch)
+    keys = spark.read.parquet(f"{scratch}/keys")
+    assert "BroadcastHashJoin" not in plan_text(keys.join(spark.read.parquet(f"{scratch}/keys"), "k"))
+
+
 def test_newest_snapshot_filter_reaches_scan(spark):
     df = jobs.ingest_grid_feed(spark, data_dir("sf0.001"))
     df.collect()

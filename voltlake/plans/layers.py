@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from voltlake.plans import marts, warehouse
-from voltlake.session import use_utc
+from voltlake.session import use_utc, weigh_scans
 from voltlake.sources import feeds
 from voltlake.sources.tables import Tables
 
@@ -20,6 +20,7 @@ from voltlake.sources.tables import Tables
 class Layers:
     def __init__(self, spark: SparkSession, root: str):
         use_utc(spark)
+        weigh_scans(spark)
         self.spark = spark
         self.root = root
         self.raw = Tables(spark, root)
