@@ -98,3 +98,25 @@ def test_medians_with_a_dominant_value(spark):
     xs = [v for v in vals if v is not None]
     assert got["x"] == statistics.median(xs)
     assert got["y"] == statistics.median([1.0 if v is None else v * 2 for v in vals])
+
+
+def test_medians_sort_only_values_near_the_middle(spark, monkeypatch):
+    """Many different values, infinite and NaN ones among them: exact, with a fraction of them ranked."""
+    import math
+    import statistics
+
+    from voltlake.operators import keys
+
+    ranked = []
+    running = keys.with_running_sum
+    monkeypatch.setattr(keys, "with_running_sum", lambda df, *rest: ranked.append(df.count()) or running(df, *rest))
+    df = spark.range(20_000).select(
+        F.expr("double(id * 7919 % 20011) / 8").alias("x"),
+        F.expr("CASE WHEN id % 3 = 0 THEN double('NaN') WHEN id % 3 = 1 THEN double('Infinity') ELSE -double(id) END").alias("y"),
+        F.expr("CASE WHEN id % 3 > 0 THEN double('NaN') ELSE 1.0D END").alias("z"),
+        F.lit(None).cast("double").alias("none"),
+    ).repartition(6)
+    got = {r.feature: r.median for r in exact_medians(df, ["x", "y", "z", "none"]).collect()}
+    assert got["x"] == statistics.median(i * 7919 % 20011 / 8 for i in range(20_000))
+    assert got["y"] == math.inf and math.isnan(got["z"]) and "none" not in got
+    assert ranked[0] < 1_000

@@ -9,6 +9,8 @@ partition).
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -82,31 +84,40 @@ def with_running_sum(df: DataFrame, order: list, value: str, name: str) -> DataF
     return out.drop("_pid", "_mid", "_in", "_off")
 
 
+#: Share of a column's values on either side of the middle that are ranked one by one; sketches are ten times as precise.
+MIDDLE, SKETCH = 0.01, 1000
+
+
 def exact_medians(df: DataFrame, columns: list[str]) -> DataFrame:
     """(feature, median) of each column's non-null values, exactly.
 
     The middle value, or the mean of the two middle values for an even count.
-    Values are ranked by a distributed sort, so no group is gathered in one task.
+    Sketches give a narrow range around each middle. Values outside it are only counted,
+    so a small part of them is sorted, and equal ones travel as one row.
     """
+    none = df.sparkSession.createDataFrame([], "feature string, median double")
     if not columns:
-        return df.sparkSession.createDataFrame([], "feature string, median double")
-    pairs = F.explode(
-        F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in columns])
-    )
-    long = df.select(pairs.alias("kv")).select("kv.*").filter(F.col("value").isNotNull())
-    # equal values are interchangeable for a median; a hashed tie-breaker spreads a
-    # heavily repeated value over many range partitions instead of one
-    long = long.withColumn("_tie", F.xxhash64(F.monotonically_increasing_id()))
-    ranked = with_ordinal(long, ["feature", "value", "_tie"], "_pos")
-    stats = ranked.groupBy("feature").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_p0"))
-    targets = stats.select(
+        return none
+    values = df.select(*[F.col(c).cast("double").alias(f"v{k}") for k, c in enumerate(columns)])
+    size = lambda v: F.when(F.isnan(v), F.lit(math.inf)).otherwise(F.col(v))  # NaN comes last in a sort
+    around = F.array(F.lit(0.5 - MIDDLE), F.lit(0.5 + MIDDLE))
+    ranges = values.agg(*[F.percentile_approx(size(v), around, SKETCH).alias(v) for v in values.columns]).first()
+    sorted_in = []
+    for c, v in zip(columns, values.columns):
+        if ranges[v]:
+            low, high = map(F.lit, ranges[v])
+            side = F.when(size(v) < low, -1).when(size(v) > high, 1).otherwise(0)
+            sorted_in.append(F.when(F.col(v).isNotNull(), F.struct(F.lit(c).alias("feature"), side.alias("side"), F.when(side == 0, F.col(v)).alias("value"))))
+    if not sorted_in:
+        return none
+    counts = values.select(F.explode(F.array(*sorted_in)).alias("kv")).where("kv IS NOT NULL").groupBy("kv.feature", "kv.side", "kv.value").agg(F.count(F.lit(1)).alias("_n"))
+    ranked = with_running_sum(counts, ["feature", "side", "value"], "_n", "_below")
+    middles = ranked.groupBy("feature").agg(F.min("_below").alias("_first"), F.sum("_n").alias("_all")).select(
         "feature",
-        (F.col("_p0") + F.floor((F.col("_n") - 1) / 2)).cast("long").alias("_lo"),
-        (F.col("_p0") + F.floor(F.col("_n") / 2)).cast("long").alias("_hi"),
-    )
-    picked = ranked.join(F.broadcast(targets), "feature").filter(
-        (F.col("_pos") == F.col("_lo")) | (F.col("_pos") == F.col("_hi"))
+        (F.col("_first") + F.floor((F.col("_all") - 1) / 2)).alias("_lo"),
+        (F.col("_first") + F.floor(F.col("_all") / 2)).alias("_hi"),
     )
+    picked = ranked.join(F.broadcast(middles), "feature").where("_below <= _hi AND _below + _n > _lo")
     return picked.groupBy("feature").agg(F.avg("value").alias("median"))
 
 
