@@ -20,6 +20,15 @@ def test_reloaded_failure_model_scores_like_training(spark):
     assert all(0.0 <= v <= 1.0 for v in (m.accuracy, m.precision, m.recall, m.f1, m.test_positive_rate, m.roc_auc))
 
 
+def test_scoring_reads_the_feature_rows_saved_with_the_model(spark, monkeypatch):
+    root = data_dir("sf0.01")
+    derived = []
+    features = jobs.feat.failure_features
+    monkeypatch.setattr(jobs.feat, "failure_features", lambda *a: derived.append(1) or features(*a))
+    jobs.train_failure_model(spark, root)
+    assert jobs.score_failure_risk(spark, root).count() > 0 and len(derived) == 1
+
+
 def test_demand_forest_stays_within_training_range(spark):
     root = data_dir("sf0.01")
     preds = jobs.train_demand_model(spark, root)

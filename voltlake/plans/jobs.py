@@ -225,11 +225,14 @@ def demand_holdout_split(spark: SparkSession, root: str) -> DataFrame:
     return _demand_rows(Layers(spark, root)).select("state", "metric_date", "split")
 
 
-def _failure_rows(layers: Layers) -> DataFrame:
-    rows = feat.failure_features(layers.station_day_features, layers.health).cache()
+def _split_failures(rows: DataFrame) -> DataFrame:
     return feat.class_aware_split(rows, "metric_date", "failure_target", FAILURE_HOLDOUT_DAYS, ["station_id", "metric_date"])
 
 
+def _failure_rows(layers: Layers) -> DataFrame:
+    return _split_failures(feat.failure_features(layers.station_day_features, layers.health).cache())
+
+
 def failure_holdout_split(spark: SparkSession, root: str) -> DataFrame:
     """Failure rows split by the last ten dates, or a seeded random split when classes are missing."""
     return _failure_rows(Layers(spark, root)).select("station_id", "metric_date", "split", "fallback")
@@ -290,8 +293,10 @@ def _predictions(spark: SparkSession, path: str) -> DataFrame:
 
 
 def fit_failure_model(layers: Layers, path: str) -> None:
-    """Fits the failure-risk model and saves it with metadata, holdout metrics and holdout predictions."""
-    rows = _failure_rows(layers)
+    """Fits the failure-risk model and saves it with its feature rows, metadata, holdout metrics and holdout predictions."""
+    features = os.path.join(path, "features")
+    feat.failure_features(layers.station_day_features, layers.health).write.mode("overwrite").parquet(features)
+    rows = _split_failures(layers.spark.read.parquet(features))
     feat.require_training_rows(rows)
     fitted, usable, fills, _ = models.train_failure_model(rows, feat.FAILURE_CANDIDATES)
     model = models.save_bundle(layers.spark, fitted, path, usable, fills, "failure_target")
@@ -316,11 +321,11 @@ def failure_model_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 
 def score_failure_risk(spark: SparkSession, root: str) -> DataFrame:
-    """Reloads the saved failure model and scores every feature row in one batch."""
+    """Reloads the saved failure model and scores every feature row, saved beside it, in one batch."""
     path = _run(spark, root, "failure", fit_failure_model)
     model, _ = models.load_bundle(spark, path)
     out = os.path.join(path, "scored_station_days")
-    models.failure_scores(model, failure_features(spark, root), ["station_id", "metric_date"]).write.mode("overwrite").parquet(out)
+    models.failure_scores(model, spark.read.parquet(os.path.join(path, "features")), ["station_id", "metric_date"]).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
 

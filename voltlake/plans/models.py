@@ -112,7 +112,8 @@ def train_failure_model(rows: DataFrame, candidates: list[str], label: str = "fa
         standardization=False, maxIter=max_iter, fitIntercept=True, probabilityCol="_prob",
         rawPredictionCol="_raw", predictionCol="_pred",
     )
-    fit_input = placed_rows(weighted.withColumn(label, F.col(label).cast("double")), partitions)
+    needed = [c for c in weighted.columns if c in (*usable, "station_id", "state", "metric_date", "_weight")]
+    fit_input = placed_rows(weighted.select(*needed, F.col(label).cast("double").alias(label)), partitions)
     model = Pipeline(stages=[*preprocessing_stages(usable, fills), lr]).fit(fit_input)
     train.unpersist()
     return model, usable, fills, n
